@@ -140,8 +140,10 @@ def _evaluate(histogram: DataFrame, group_cols: Sequence[str], points: dict, pen
     trial = params_table(spark, values, keys, schema + "__point int")
     # Each histogram row meets every point of its group: a fixed, small multiple.
     cols = [*group_cols, "__point"]
-    points_df = F.broadcast(trial.select(*cols))
-    hist = histogram.join(points_df, list(group_cols)) if group_cols else histogram.crossJoin(points_df)
+    if group_cols:
+        hist = histogram.join(F.broadcast(trial.select(*cols)), list(group_cols))
+    else:
+        hist = histogram.withColumn("__point", F.explode(F.sequence(F.lit(0), F.lit(len(keys) - 1))))
     scored = pattern_likelihood(hist, trial, max_n, cols, gradient=True, n_groups=len(keys))
     rows = {tuple(r[c] for c in cols): r for r in _sum_likelihood(scored, count_col, cols).collect()}
     out = {}
