@@ -208,7 +208,22 @@ def score_clients(spark, tables_dir):
     """All eight scores on the R/F/N table with dimensions, published names."""
     w = Windows(SCORING_HOLDOUT_START, 120, 0)
     rfn = _rfn(spark, tables_dir, w, act.DEFAULT_DIMENSIONS, with_holdout=False)
-    return scoring.score_clients(rfn, EXAMPLE_PARAMS, window_days=120)
+    return scoring.score_clients(rfn, EXAMPLE_PARAMS, window_days=120).select(
+        "client_id",
+        "sample_id",
+        "recency",
+        "frequency",
+        "num_opportunities",
+        "max_day",
+        "min_day",
+        "country",
+        "prob_active",
+        "e_total_days_in_next_7_days",
+        "e_total_days_in_next_28_days",
+        "prob_daily_usage",
+        "prob_daily_leave",
+        "prob_mau",
+    )
 
 
 def _params_as_of(spark, tables_dir, run_date) -> ModelParams:

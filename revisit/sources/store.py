@@ -73,10 +73,14 @@ def params_frame(spark: SparkSession, params, day=None) -> DataFrame:
 
 
 def write_params(params: DataFrame, root: str, day) -> str:
-    """Save parameter rows as one file under ``<root>/submission_date_s3=<day>``, replacing only that day."""
+    """Save parameter rows as one file under ``<root>/submission_date_s3=<day>``, replacing only that day.
+
+    Columns beyond the four parameters (such as the fit's client count) are kept.
+    """
     path = date_dir(root, day)
+    extra = [c for c in params.columns if c not in PARAM_NAMES and c != DATE_COLUMN]
     (
-        params.select(*[F.col(c).cast("double") for c in PARAM_NAMES])
+        params.select(*[F.col(c).cast("double") for c in PARAM_NAMES], *extra)
         .coalesce(1)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
