@@ -312,3 +312,24 @@ def predict_backfill(
         ran.append(day)
     rows = read_predictions(spark, pred_root).where(F.col(DATE_COLUMN).isin(days))
     return BackfillResult(rows, ran, skipped, {})
+
+
+def score_client_days(
+    client_days: DataFrame,
+    run_date,
+    params,
+    model_days: int = 120,
+    horizons: Iterable[int] = DEFAULT_HORIZONS,
+) -> DataFrame:
+    """Scores as of ``run_date`` from a curated client-day table (one row per active client-day).
+
+    ``params`` is a parameter table; the newest row dated on or before the run date is used.
+    """
+    spark = client_days.sparkSession
+    table, store = _params_source(spark, params)
+    values = latest_param_values(table, run_date, store)
+    windows = Windows.ending_on(run_date, model_days, 0)
+    rows = client_days.where(
+        (F.col("submission_date") >= F.lit(windows.model_start)) & (F.col("submission_date") < F.lit(windows.holdout_start))
+    ).select("client_id", "sample_id", "submission_date")
+    return scored_summary(rfn_table(rows, windows, (), with_holdout=False), values, model_days, horizons)
