@@ -55,3 +55,22 @@ def lgamma(z: str) -> Column:
 def digamma(z: str) -> Column:
     """psi of a SQL expression, as a column."""
     return F.expr(digamma_sql(z))
+
+
+def digamma_value(z: float) -> float:
+    """psi(z) for a positive float, with the same shift and series as ``digamma_sql``."""
+    recip = sum(1.0 / (z + i) for i in range(_SHIFT))
+    y = z + _SHIFT
+    inv2 = 1.0 / (y * y)
+    series = inv2 * (1.0 / 12 - inv2 * (1.0 / 120 - inv2 * (1.0 / 252 - inv2 * (1.0 / 240 - inv2 * (5.0 / 660)))))
+    return math.log(y) - 0.5 / y - series - recip
+
+
+def offset_table(base: float, count: int) -> tuple[list[float], list[float]]:
+    """ln Gamma(base + m) and psi(base + m) for m = 0 .. count - 1."""
+    return [math.lgamma(base + m) for m in range(count)], [digamma_value(base + m) for m in range(count)]
+
+
+def array_sql(rows: list[list[float]]) -> str:
+    """SQL text of a nested array literal of doubles (one inner array per row)."""
+    return "array(" + ", ".join("array(" + ", ".join(f"{v!r}D" for v in row) + ")" for row in rows) + ")"

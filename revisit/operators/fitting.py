@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revisit.functions.model import ModelParams
-from revisit.operators.likelihood import GRAD, params_table, pattern_likelihood
+from revisit.operators.likelihood import GRAD, pattern_likelihood
 from revisit.sources.session import reliable_checkpoint
 
 HIST_KEYS = ("recency", "frequency", "n")
@@ -94,8 +94,7 @@ def max_opportunities(histogram: DataFrame) -> int:
 def pattern_log_likelihood(histogram: DataFrame, params, count_col: str = "n_custs", max_n: int | None = None) -> DataFrame:
     """``ln L`` of each pattern (``ln_l``) and its count-weighted value (``weighted``)."""
     max_n = max_opportunities(histogram) if max_n is None else max_n
-    table = params_table(histogram.sparkSession, params)
-    out = pattern_likelihood(histogram, table, max_n, gradient=False)
+    out = pattern_likelihood(histogram, [params], max_n, gradient=False)
     return out.withColumn("weighted", F.col(count_col) * F.col("ln_l"))
 
 
@@ -111,8 +110,7 @@ def _sum_likelihood(scored: DataFrame, count_col: str, group_cols: Sequence[str]
 def log_likelihood(histogram: DataFrame, params, count_col: str = "n_custs", max_n: int | None = None) -> DataFrame:
     """One row: count-weighted log-likelihood ``ll``, ``n_users`` and the gradient of ``ll``."""
     max_n = max_opportunities(histogram) if max_n is None else max_n
-    table = params_table(histogram.sparkSession, params)
-    out = _sum_likelihood(pattern_likelihood(histogram, table, max_n), count_col, ())
+    out = _sum_likelihood(pattern_likelihood(histogram, [params], max_n), count_col, ())
     return out.select(
         F.coalesce("ll", F.lit(0.0)).alias("ll"),
         F.coalesce("n_users", F.lit(0).cast("long")).alias("n_users"),
@@ -130,27 +128,33 @@ def _evaluate(histogram: DataFrame, group_cols: Sequence[str], points: dict, pen
     a list of ``(value, gradient, n_users, ll)`` (objective and gradient taken in
     log-parameters and divided by the client count), or ``None`` for an empty group.
     """
-    spark = histogram.sparkSession
-    schema = "".join(f"`{c}` {histogram.schema[c].dataType.simpleString()}, " for c in group_cols)
-    keys, values = [], []
-    for key, thetas in points.items():
-        for i, theta in enumerate(thetas):
-            keys.append((*key, i))
-            values.append(np.exp(theta).tolist())
-    trial = params_table(spark, values, keys, schema + "__point int")
-    # Each histogram row meets every point of its group: a fixed, small multiple.
-    cols = [*group_cols, "__point"]
+    keys = list(points)
+    flat, base = [], {}
+    for key in keys:
+        base[key] = len(flat)
+        flat.extend(np.exp(theta).tolist() for theta in points[key])
+    # Every histogram row meets each point of its group: a fixed, small multiple.
     if group_cols:
-        hist = histogram.join(F.broadcast(trial.select(*cols)), list(group_cols))
+        first = None
+        for key in keys:
+            cond = F.lit(True)
+            for c, v in zip(group_cols, key):
+                cond = cond & (F.col(c) == F.lit(v))
+            first = F.when(cond, F.lit(base[key])) if first is None else first.when(cond, F.lit(base[key]))
+        start = first
     else:
-        hist = histogram.withColumn("__point", F.explode(F.sequence(F.lit(0), F.lit(len(keys) - 1))))
-    scored = pattern_likelihood(hist, trial, max_n, cols, gradient=True, n_groups=len(keys))
-    rows = {tuple(r[c] for c in cols): r for r in _sum_likelihood(scored, count_col, cols).collect()}
+        start = F.lit(0)
+    width = len(points[keys[0]])
+    hist = histogram.withColumn("__first", start).where(F.col("__first").isNotNull()).withColumn(
+        "__pid", F.explode(F.sequence(F.col("__first"), F.col("__first") + (width - 1)))
+    ).drop("__first")
+    scored = pattern_likelihood(hist, flat, max_n, gradient=True)
+    rows = {r["__pid"]: r for r in _sum_likelihood(scored, count_col, ["__pid"]).collect()}
     out = {}
     for key, thetas in points.items():
         res = []
         for i, theta in enumerate(thetas):
-            row = rows.get((*key, i))
+            row = rows.get(base[key] + i)
             if row is None or not row["n_users"]:
                 res = None
                 break

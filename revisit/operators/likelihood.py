@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revisit.functions.model import ModelParams
-from revisit.functions.special import digamma_sql, lgamma_sql
+from revisit.functions.special import array_sql, offset_table
 
 PARAMS = ("alpha", "beta", "gamma", "delta")
 GRAD = ("d_alpha", "d_beta", "d_gamma", "d_delta")
@@ -42,90 +42,92 @@ def table_rows(max_n: int) -> int:
     return (max_n + 1) * (max_n + 2) // 2
 
 
-def _sql_literal(value, type_name: str) -> str:
-    if value is None:
-        return f"CAST(NULL AS {type_name})"
-    if isinstance(value, str):
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-        return f"CAST('{escaped}' AS {type_name})"
-    return f"CAST('{value!r}' AS {type_name})"
+def _families(points: Sequence[ModelParams], top: int) -> dict[str, list[list[float]]]:
+    """Per point, ln Gamma and psi at alpha+m, beta+m, alpha+beta+m, delta+m, gamma+delta+m (m = 0..top)."""
+    out: dict[str, list[list[float]]] = {}
+    for p in points:
+        a, b, g, d = p.as_tuple()
+        for name, base in (("a", a), ("b", b), ("ab", a + b), ("d", d), ("gd", g + d)):
+            lg, dg = offset_table(base, top + 1)
+            out.setdefault(f"lg_{name}", []).append(lg)
+            out.setdefault(f"dg_{name}", []).append(dg)
+    out["par"] = [list(p.as_tuple()) for p in points]
+    return out
 
 
-def params_table(spark, params, groups: Sequence[tuple] = (), group_schema: str = "") -> DataFrame:
-    """Parameter rows as an inline table.
+def history_table(
+    spark, points: Sequence, max_n: int, gradient: bool = True, partitions: int | None = None
+) -> DataFrame:
+    """The ``(__pid, x, k)`` table for parameter points ``__pid = 0..P-1`` and ``x <= k <= max_n``.
 
-    The values are data rows rather than literals inside expressions, so plans built
-    for successive parameter values generate the same code and reuse it.  With
-    ``groups``, ``params`` is a list of parameter sets, one per group key tuple, and
-    ``group_schema`` names and types the key columns (``"cohort string"``).
-    """
-    names, types = [], []
-    for part in [p for p in group_schema.split(",") if p.strip()]:
-        name, type_name = part.strip().split(None, 1)
-        names.append(name.strip("`"))
-        types.append(type_name.strip())
-    if not groups:
-        groups, params = [()], [params]
-    rows = []
-    for key, values in zip(groups, params):
-        p = ModelParams.of(values)
-        cells = [_sql_literal(v, t) for v, t in zip(key, types)]
-        cells += [_sql_literal(float(v), "DOUBLE") for v in p.as_tuple()]
-        rows.append("(" + ", ".join(cells) + ")")
-    columns = ", ".join([f"`{n}`" for n in names] + list(PARAMS))
-    return spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS params({columns})")
-
-
-def history_table(params: DataFrame, max_n: int, group_cols: Sequence[str] = (), gradient: bool = True) -> DataFrame:
-    """The ``(x, k)`` table for each parameter row (one per group) and ``x <= k <= max_n``.
-
-    Columns: ``*group_cols, x, k, scale`` (= ln A(x, x)), ``a`` (= A(x, k) / A(x, x)),
-    ``u`` (scaled suffix sum of D) and, with ``gradient``, ``ag_*`` and ``ug_*`` (the
-    same weighted by the gradient of the log of each term).
+    Columns: ``__pid, x, k, scale`` (= ln A(x, x)), ``a`` (= A(x, k) / A(x, x)), ``u``
+    (scaled suffix sum of D) and, with ``gradient``, ``ag_*`` and ``ug_*`` (the same
+    weighted by the gradient of the log of each term).
+
+    Log-gamma and digamma values at the few offsets a table needs (``m = 0..max_n``
+    per parameter) are passed in as array literals, so the plan and its generated
+    code are the same for every parameter value and are reused across fit steps.
     """
-    group_cols = list(group_cols)
+    points = [ModelParams.of(p) for p in points]
     top = int(max_n)
-    grid = params.select(
-        *group_cols, *PARAMS, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(top).cast("long"))).alias("x")
-    ).select(*group_cols, *PARAMS, "x", F.explode(F.sequence(F.col("x"), F.lit(top).cast("long"))).alias("k"))
-    # Spread the grid so the special functions run in parallel.
-    parallelism = params.sparkSession.sparkContext.defaultParallelism
-    grid = grid.repartition(parallelism, *group_cols, "x")
-    lg, dg = lgamma_sql, digamma_sql
-    a, b, g, d, x, k = "alpha", "beta", "gamma", "delta", "CAST(x AS DOUBLE)", "CAST(k AS DOUBLE)"
+    fam = {name: F.expr(array_sql(rows)) for name, rows in _families(points, top).items()}
+
+    def at(name: str, index) -> F.Column:
+        return F.element_at(F.element_at(fam[name], F.col("__pid") + 1), (index + 1).cast("int"))
+
+    x, k = F.col("x"), F.col("k")
+    a, b, g, d = (F.element_at(F.element_at(fam["par"], F.col("__pid") + 1), i) for i in (1, 2, 3, 4))
+    grid = (
+        spark.range(len(points))
+        .select(F.col("id").cast("int").alias("__pid"))
+        .withColumn("x", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(top).cast("long"))))
+        .withColumn("k", F.explode(F.sequence(F.col("x"), F.lit(top).cast("long"))))
+        .repartition(partitions or spark.sparkContext.defaultParallelism, "__pid", "x")
+    )
+    zero = F.lit(0)
     scale = (
-        f"{lg(f'{a} + {x}')} - {lg(a)} - {lg(f'{a} + {b} + {x}')} + {lg(f'{a} + {b}')}"
-        f" + {lg(f'{d} + {x}')} - {lg(d)} - {lg(f'{g} + {d} + {x}')} + {lg(f'{g} + {d}')}"
+        at("lg_a", x) - at("lg_a", zero) - at("lg_ab", x) + at("lg_ab", zero)
+        + at("lg_d", x) - at("lg_d", zero) - at("lg_gd", x) + at("lg_gd", zero)
     )
     rel = (
-        f"{lg(f'{b} + {k} - {x}')} - {lg(b)} - {lg(f'{a} + {b} + {k}')} + {lg(f'{a} + {b} + {x}')}"
-        f" + {lg(f'{d} + {k}')} - {lg(f'{d} + {x}')} - {lg(f'{g} + {d} + {k}')} + {lg(f'{g} + {d} + {x}')}"
+        at("lg_b", k - x) - at("lg_b", zero) - at("lg_ab", k) + at("lg_ab", x)
+        + at("lg_d", k) - at("lg_d", x) - at("lg_gd", k) + at("lg_gd", x)
     )
-    exprs = [f"{scale} AS scale", f"exp({rel}) AS a", f"{g} / ({g} + {d} + {k}) AS leave"]
+    cols = {"scale": scale, "a": F.exp(rel), "leave": g / (g + d + k)}
     if gradient:
-        exprs += [
-            f"{dg(f'{a} + {x}')} - {dg(a)} - {dg(f'{a} + {b} + {k}')} + {dg(f'{a} + {b}')} AS g_d_alpha",
-            f"{dg(f'{b} + {k} - {x}')} - {dg(b)} - {dg(f'{a} + {b} + {k}')} + {dg(f'{a} + {b}')} AS g_d_beta",
-            f"{dg(f'{g} + {d}')} - {dg(f'{g} + {d} + {k}')} + 1D / {g} - 1D / ({g} + {d} + {k}) AS e_d_gamma",
-            f"{dg(f'{g} + {d}')} - {dg(f'{g} + {d} + {k}')} AS g_d_gamma",
-            f"{dg(f'{d} + {k}')} - {dg(d)} - {dg(f'{g} + {d} + {k}')} + {dg(f'{g} + {d}')} AS g_d_delta",
-            f"{dg(f'{d} + {k}')} - {dg(d)} - {dg(f'{g} + {d} + {k}')} + {dg(f'{g} + {d}')} - 1D / ({g} + {d} + {k}) AS e_d_delta",
-        ]
-    out = grid.selectExpr(*group_cols, "x", "k", *exprs).withColumn("dterm", F.col("a") * F.col("leave"))
+        cols.update(
+            {
+                "g_d_alpha": at("dg_a", x) - at("dg_a", zero) - at("dg_ab", k) + at("dg_ab", zero),
+                "g_d_beta": at("dg_b", k - x) - at("dg_b", zero) - at("dg_ab", k) + at("dg_ab", zero),
+                "g_d_gamma": at("dg_gd", zero) - at("dg_gd", k),
+                "g_d_delta": at("dg_d", k) - at("dg_d", zero) - at("dg_gd", k) + at("dg_gd", zero),
+                "inv_g": 1.0 / g,
+                "inv_gdk": 1.0 / (g + d + k),
+            }
+        )
+    out = grid.withColumns(cols).withColumn("dterm", F.col("a") * F.col("leave"))
     if gradient:
-        # Leaving right after day k adds d/dgamma ln(gamma/(gamma+delta+k)) and the
-        # matching delta term to the leave branch.
-        out = out.withColumns({f"ag_{n}": F.col("a") * F.col(f"g_{n}") for n in GRAD})
-        weights = {"d_alpha": "g_d_alpha", "d_beta": "g_d_beta", "d_gamma": "e_d_gamma", "d_delta": "e_d_delta"}
-        out = out.withColumns({f"dg_{n}": F.col("dterm") * F.col(w) for n, w in weights.items()})
-    suffix = Window.partitionBy(*group_cols, "x").orderBy(F.col("k").desc()).rowsBetween(
+        # Leaving right after day k adds d/dgamma and d/ddelta of ln(gamma / (gamma + delta + k)).
+        weights = {
+            "d_alpha": F.col("g_d_alpha"),
+            "d_beta": F.col("g_d_beta"),
+            "d_gamma": F.col("g_d_gamma") + F.col("inv_g") - F.col("inv_gdk"),
+            "d_delta": F.col("g_d_delta") - F.col("inv_gdk"),
+        }
+        out = out.withColumns(
+            {
+                **{f"ag_{n}": F.col("a") * F.col(f"g_{n}") for n in GRAD},
+                **{f"dg_{n}": F.col("dterm") * w for n, w in weights.items()},
+            }
+        )
+    suffix = Window.partitionBy("__pid", "x").orderBy(F.col("k").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     sums = {"u": F.sum("dterm").over(suffix)}
     if gradient:
         sums.update({f"ug_{n}": F.sum(f"dg_{n}").over(suffix) for n in GRAD})
     keep = ["scale", "a", "u"] + ([f"ag_{n}" for n in GRAD] + [f"ug_{n}" for n in GRAD] if gradient else [])
-    return out.withColumns(sums).select(*group_cols, "x", "k", *keep)
+    return out.withColumns(sums).select("__pid", "x", "k", *keep)
 
 
 def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
@@ -134,36 +136,34 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
 
 def pattern_likelihood(
     histogram: DataFrame,
-    params: DataFrame,
+    points: Sequence,
     max_n: int,
-    group_cols: Sequence[str] = (),
     gradient: bool = True,
-    n_groups: int = 1,
 ) -> DataFrame:
     """Add ``ln_l`` (and ``d_alpha .. d_delta``, the gradient of ``ln L``) to each histogram row.
 
-    ``params`` has one row of ``alpha, beta, gamma, delta`` per group.  Every
+    ``points`` are parameter sets; a histogram row is evaluated at the point named by
+    its ``__pid`` column (all at point 0 when the column is absent).  Every
     ``recency``, ``frequency`` and ``n`` must form a valid pattern with ``n <= max_n``.
     """
-    group_cols = list(group_cols)
-    table = history_table(params, max_n, group_cols, gradient)
-    rows = table_rows(max_n) * max(1, n_groups)
+    spark = histogram.sparkSession
+    points = list(points)
+    hist = histogram if "__pid" in histogram.columns else histogram.withColumn("__pid", F.lit(0))
+    table = history_table(spark, points, max_n, gradient)
+    rows = table_rows(max_n) * len(points)
     at_n_cols = ["scale", "a", "u"] + ([f"ag_{n}" for n in GRAD] + [f"ug_{n}" for n in GRAD] if gradient else [])
     at_n = table.select(
-        *group_cols,
-        F.col("x").alias("frequency"),
-        F.col("k").alias("n"),
-        *[F.col(c).alias(f"{c}__n") for c in at_n_cols],
+        "__pid", F.col("x").alias("frequency"), F.col("k").alias("n"), *[F.col(c).alias(f"{c}__n") for c in at_n_cols]
     )
     at_t = table.select(
-        *group_cols,
+        "__pid",
         F.col("x").alias("frequency"),
         F.col("k").alias("recency"),
         F.col("u").alias("u__t"),
         *([F.col(f"ug_{n}").alias(f"ug_{n}__t") for n in GRAD] if gradient else []),
     )
-    joined = histogram.join(_maybe_broadcast(at_n, rows), [*group_cols, "frequency", "n"]).join(
-        _maybe_broadcast(at_t, rows), [*group_cols, "frequency", "recency"]
+    joined = hist.join(_maybe_broadcast(at_n, rows), ["__pid", "frequency", "n"]).join(
+        _maybe_broadcast(at_t, rows), ["__pid", "frequency", "recency"]
     )
     total = F.col("a__n") + F.col("u__t") - F.col("u__n")
     out = {"ln_l": F.col("scale__n") + F.log(total)}

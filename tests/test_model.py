@@ -4,7 +4,7 @@ import math
 
 import pytest
 from revisit.functions.model import ModelParams, add_scores, likelihood_fold, pattern_count_bound
-from revisit.operators.likelihood import params_table, pattern_likelihood
+from revisit.operators.likelihood import pattern_likelihood
 from revisit.operators.scoring import all_patterns, score_grid
 
 P = ModelParams(0.825, 0.68, 0.0876, 1.385)
@@ -106,7 +106,7 @@ def test_table_likelihood_and_gradient(spark):
     params = ModelParams(0.62, 0.85, 0.28, 5.5)
     patterns = [(t, x, n, 1) for n in (0, 1, 7, 30) for t in range(n + 1) for x in ([0] if t == 0 else range(1, t + 1))]
     hist = spark.createDataFrame(patterns, "recency long, frequency long, n long, n_custs long")
-    out = pattern_likelihood(hist, params_table(spark, params), 30).collect()
+    out = pattern_likelihood(hist, [params], 30).collect()
     assert len(out) == len(patterns)
     h = 1e-6
     for r in out[:: max(1, len(out) // 25)]:
