@@ -171,3 +171,103 @@ def pattern_likelihood(
         for n in GRAD:
             out[n] = (F.col(f"ag_{n}__n") + F.col(f"ug_{n}__t") - F.col(f"ug_{n}__n")) / total
     return joined.withColumns(out).select(*histogram.columns, *out.keys())
+
+
+def all_patterns(spark, window_days: int) -> DataFrame:
+    """Every valid (frequency, recency, n) of a W-day window: ``0 <= x <= t <= n <= W-1``, x = 0 iff t = 0."""
+    n = F.col("n")
+    t = F.col("recency")
+    return (
+        spark.range(window_days)
+        .select(F.col("id").alias("n"))
+        .withColumn("recency", F.explode(F.sequence(F.lit(0).cast("long"), n)))
+        .withColumn(
+            "frequency",
+            F.explode(F.when(t == 0, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(F.lit(1).cast("long"), t))),
+        )
+        .select("frequency", "recency", "n")
+    )
+
+
+def score_table(spark, params, window_days: int, horizons=(7, 14, 21, 28), mau_days: int = 28, days_later: int = 0) -> DataFrame:
+    """Every pattern of a ``window_days``-day window with ``ln_l`` and all scores, by table lookups.
+
+    The ``(x, k)`` table is extended to ``k <= W - 1 + mau_days`` and carries scaled
+    suffix sums for the likelihood (``u``), the usage and leave posteriors (``uq``,
+    ``ul``) and the chance of a return within the next days (``um``).  Survival sums
+    over the horizons depend on ``n`` only and come from a table over ``n``.  Every
+    pattern then needs four broadcast lookups; the work depends on the window length,
+    not on the number of clients.
+    """
+    p = ModelParams.of(params)
+    alpha, beta, gamma, delta = p.as_tuple()
+    horizons = tuple(int(h) for h in horizons)
+    top = int(window_days) - 1
+    reach = max([mau_days, days_later, *horizons])
+    kmax = top + reach
+    fam = {name: F.expr(array_sql(rows)) for name, rows in _families([p], kmax).items() if name.startswith("lg_")}
+
+    def at(name: str, index) -> F.Column:
+        return F.element_at(F.element_at(fam[name], F.lit(1)), (index + 1).cast("int"))
+
+    def log_stay(index) -> F.Column:
+        # ln of the chance of staying through days 0 .. index - 1.
+        return at("lg_d", index) - at("lg_d", F.lit(0)) - at("lg_gd", index) + at("lg_gd", F.lit(0))
+
+    x, k, zero = F.col("x"), F.col("k"), F.lit(0)
+    a, b, g, d = (F.lit(v) for v in (alpha, beta, gamma, delta))
+    grid = (
+        spark.range(top + 1)
+        .select(F.col("id").alias("x"))
+        .withColumn("k", F.explode(F.sequence(F.col("x"), F.lit(kmax).cast("long"))))
+        .repartition(spark.sparkContext.defaultParallelism, "x")
+    )
+    rel = (
+        at("lg_b", k - x) - at("lg_b", zero) - at("lg_ab", k) + at("lg_ab", x)
+        + at("lg_d", k) - at("lg_d", x) - at("lg_gd", k) + at("lg_gd", x)
+    )
+    scale = (
+        at("lg_a", x) - at("lg_a", zero) - at("lg_ab", x) + at("lg_ab", zero)
+        + at("lg_d", x) - at("lg_d", zero) - at("lg_gd", x) + at("lg_gd", zero)
+    )
+    q = (a + x) / (a + b + k)
+    stay = (d + k) / (g + d + k)
+    cells = grid.withColumns({"scale": scale, "a": F.exp(rel), "q": q, "stay": stay}).withColumn(
+        "dterm", F.col("a") * g / (g + d + k)
+    )
+    suffix = Window.partitionBy("x").orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    table = cells.withColumns(
+        {
+            "u": F.sum("dterm").over(suffix),
+            "uq": F.sum(F.col("dterm") * F.col("q")).over(suffix),
+            "ul": F.sum(F.col("dterm") * (g + 1.0) / (g + d + k + 1.0)).over(suffix),
+            "um": F.sum(F.col("a") * F.col("stay") * F.col("q")).over(suffix),
+        }
+    ).select("x", "k", "scale", "a", "q", "u", "uq", "ul", "um")
+    rows = table_rows(kmax)
+    at_n = _maybe_broadcast(
+        table.select(F.col("x").alias("frequency"), F.col("k").alias("n"), *[F.col(c).alias(f"{c}__n") for c in ("scale", "a", "q", "u", "uq", "ul", "um")]),
+        rows,
+    )
+    at_t = _maybe_broadcast(
+        table.select(F.col("x").alias("frequency"), F.col("k").alias("recency"), *[F.col(c).alias(f"{c}__t") for c in ("u", "uq", "ul")]),
+        rows,
+    )
+    at_h = _maybe_broadcast(
+        table.select(F.col("x").alias("frequency"), (F.col("k") - mau_days).alias("n"), F.col("um").alias("um__h")), rows
+    )
+    n = F.col("n")
+    survival = {f"c{h}": F.aggregate(F.sequence(F.lit(1), F.lit(h)), F.lit(0.0), lambda acc, m: acc + F.exp(log_stay(n + m) - log_stay(n))) for h in horizons}
+    survival["later"] = F.exp(log_stay(n + days_later) - log_stay(n))
+    by_n = F.broadcast(spark.range(top + 1).select(F.col("id").alias("n")).withColumns(survival))
+    patterns = all_patterns(spark, window_days).repartition(spark.sparkContext.defaultParallelism)
+    joined = patterns.join(at_n, ["frequency", "n"]).join(at_t, ["frequency", "recency"]).join(at_h, ["frequency", "n"]).join(by_n, "n")
+    total = F.col("a__n") + F.col("u__t") - F.col("u__n")
+    alive = F.col("a__n") / total
+    out = {"ln_l": F.col("scale__n") + F.log(total), "prob_active": alive * F.col("later")}
+    for h in horizons:
+        out[f"e_total_days_in_next_{h}_days"] = F.col("q__n") * alive * F.col(f"c{h}")
+    out["prob_daily_usage"] = (F.col("a__n") * F.col("q__n") + F.col("uq__t") - F.col("uq__n")) / total
+    out["prob_daily_leave"] = (F.col("a__n") * g / (g + d + n) + F.col("ul__t") - F.col("ul__n")) / total
+    out["prob_mau"] = (F.col("um__n") - F.col("um__h")) / total
+    return joined.select("frequency", "recency", "n", *[e.alias(name) for name, e in out.items()])

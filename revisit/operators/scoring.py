@@ -2,11 +2,12 @@
 
 Scores depend only on a client's ``(frequency, recency, n)`` pattern, and a W-day
 window has at most ``(W^3 - W)/6 + W`` patterns (288,100 for W = 120) however many
-clients there are.  So a population is scored by counting its distinct patterns
-(a partial-then-final aggregation), scoring each pattern once, and joining the
-scores back.  The pattern table is broadcast only when that bound, times a
-generous row size, fits under ``max_broadcast_bytes``; otherwise the join is left
-to the planner.
+clients there are.  So a population is scored by scoring every pattern of its
+window once (``likelihood.score_table``) and broadcast-joining the clients to it: a
+single pass over the client table with no shuffle of it.  The pattern table is
+broadcast only when that bound, times a generous row size, fits under
+``max_broadcast_bytes``; otherwise the distinct patterns present are counted,
+scored with the per-pattern folds of ``functions.model`` and joined back.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from revisit.functions.model import (
     ModelParams,
     add_scores,
     expected_days_column,
-    likelihood_fold,
     pattern_count_bound,
 )
+from revisit.operators.likelihood import score_table
 
 PATTERN_KEYS = ("frequency", "recency", "n")
 
@@ -56,14 +57,6 @@ def score_patterns(
     return add_scores(patterns, params, horizons, mau_days, days_later, scores=scores)
 
 
-def _pattern_side(scored: DataFrame, window_days: int | None, max_broadcast_bytes: int) -> DataFrame:
-    if window_days is None:
-        return scored
-    if pattern_count_bound(window_days) * SCORED_PATTERN_ROW_BYTES <= max_broadcast_bytes:
-        return F.broadcast(scored)
-    return scored
-
-
 def score_clients(
     rfn: DataFrame,
     params,
@@ -77,17 +70,25 @@ def score_clients(
 ) -> DataFrame:
     """Add the model's scores to an R/F/N table.
 
-    Each distinct pattern is scored once and joined back; ``window_days`` (the W the
-    table was built with) proves the size of the pattern table so it can be broadcast.
-    With ``publish``, ``n`` becomes ``num_opportunities``, names are lower case and
-    ``n_holdout`` is dropped.
+    With ``window_days`` (the W the table was built with), every possible pattern of
+    the window is scored once, independently of the data, and the clients are joined
+    to that broadcast table: one pass over the clients, whatever their number.  The
+    table has ``(W^3 - W)/6 + W`` rows and is broadcast only when that many rows fit
+    under ``max_broadcast_bytes``.  Otherwise the distinct patterns present are
+    scored and joined back.  With ``publish``, ``n`` becomes ``num_opportunities``,
+    names are lower case and ``n_holdout`` is dropped.
     """
     horizons = tuple(horizons)
     ModelParams.of(params)
-    scored = score_patterns(rfn, params, horizons, mau_days, days_later, scores).drop("n_users")
-    joined = rfn.join(_pattern_side(scored, window_days, max_broadcast_bytes), list(PATTERN_KEYS), "inner")
-    added = [c for c in scored.columns if c not in PATTERN_KEYS]
-    out = joined.select(*rfn.columns, *added)
+    wanted = list(scores) if scores is not None else score_names(horizons)
+    fits = window_days is not None and pattern_count_bound(window_days) * SCORED_PATTERN_ROW_BYTES <= max_broadcast_bytes
+    if fits:
+        table = score_table(rfn.sparkSession, params, window_days, horizons, mau_days, days_later)
+        side = F.broadcast(table.select(*PATTERN_KEYS, *wanted))
+    else:
+        side = score_patterns(rfn, params, horizons, mau_days, days_later, wanted).drop("n_users")
+    joined = rfn.join(side, list(PATTERN_KEYS), "inner")
+    out = joined.select(*rfn.columns, *wanted)
     return publish_columns(out) if publish else out
 
 
@@ -102,29 +103,6 @@ def publish_columns(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def all_patterns(spark: SparkSession, window_days: int) -> DataFrame:
-    """Every valid (frequency, recency, n) of a W-day window: ``0 <= x <= t <= n <= W-1``, x = 0 iff t = 0."""
-    n = F.col("n")
-    t = F.col("recency")
-    return (
-        spark.range(window_days)
-        .select(F.col("id").alias("n"))
-        .withColumn("recency", F.explode(F.sequence(F.lit(0).cast("long"), n)))
-        .withColumn(
-            "frequency",
-            F.explode(F.when(t == 0, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(F.lit(1).cast("long"), t))),
-        )
-        .select("frequency", "recency", "n")
-    )
-
-
 def score_grid(spark: SparkSession, params, window_days: int = 120, horizons=DEFAULT_HORIZONS) -> DataFrame:
-    """Log-likelihood and all scores for every possible pattern of a window.
-
-    Generated from ``spark.range`` and spread over the session's default parallelism.
-    """
-    grid = all_patterns(spark, window_days).repartition(spark.sparkContext.defaultParallelism)
-    grid = grid.withColumn(
-        "ln_l", likelihood_fold("frequency", "recency", "n", params, gradient=False)["ln_l"]
-    )
-    return add_scores(grid, params, horizons)
+    """Log-likelihood and all scores for every possible pattern of a window."""
+    return score_table(spark, params, window_days, horizons)

@@ -3,9 +3,11 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 from revisit.functions.model import ModelParams, add_scores, likelihood_fold, pattern_count_bound
 from revisit.operators.likelihood import pattern_likelihood
-from revisit.operators.scoring import all_patterns, score_grid
+from revisit.operators.likelihood import all_patterns
+from revisit.operators.scoring import score_grid
 
 P = ModelParams(0.825, 0.68, 0.0876, 1.385)
 
@@ -153,3 +155,17 @@ def test_gamma_equal_one_is_finite(spark):
     df = spark.createDataFrame([(3, 5, 9)], "frequency long, recency long, n long")
     r = add_scores(df, ModelParams(0.8, 0.7, 1.0, 1.4)).first()
     assert all(math.isfinite(r[name]) for name in SCORES)
+
+
+def test_pattern_table_matches_per_pattern_folds(spark):
+    from revisit.operators.likelihood import score_table
+
+    w = 30
+    table = score_table(spark, P, w, days_later=2).alias("t")
+    folds = add_scores(all_patterns(spark, w), P, days_later=2).withColumn(
+        "ln_l", likelihood_fold("frequency", "recency", "n", P, gradient=False)["ln_l"]
+    ).alias("f")
+    joined = table.join(folds, ["frequency", "recency", "n"])
+    assert joined.count() == pattern_count_bound(w)
+    worst = joined.select(*[F.max(F.abs(F.col(f"t.{c}") - F.col(f"f.{c}"))).alias(c) for c in SCORES + ["ln_l"]]).first()
+    assert max(worst) < 1e-9
