@@ -213,7 +213,7 @@ def fit_histograms(
     start=START_VALUES,
     count_col: str = "n_custs",
     max_iter: int = 100,
-    gtol: float = 1e-10,
+    gtol: float = 1e-7,
     log_bound: float = 25.0,
 ) -> list[dict]:
     """Penalised maximum likelihood per group by damped Newton steps over log-parameters.
@@ -271,7 +271,7 @@ def fit_histograms(
             ok = (
                 res is not None
                 and all(math.isfinite(r[0]) and np.all(np.isfinite(r[1])) for r in res)
-                and res[0][0] <= s.value + 1e-4 * steps[k] * min(slope, 0.0)
+                and res[0][0] <= s.value + 1e-4 * steps[k] * min(slope, 0.0) + 1e-13 * max(1.0, abs(s.value))
             )
             if not ok:
                 steps[k] *= 0.5
@@ -301,7 +301,7 @@ def fit_histograms(
             ll=s.ll,
             n_users=s.n_users,
             iterations=s.iterations,
-            converged=bool(float(np.max(np.abs(s.grad))) < 1e-7),
+            converged=bool(float(np.max(np.abs(s.grad))) < gtol),
         )
         results.append(row)
     hist.unpersist()

@@ -70,19 +70,20 @@ def history_table(
     """
     points = [ModelParams.of(p) for p in points]
     top = int(max_n)
-    fam = {name: F.expr(array_sql(rows)) for name, rows in _families(points, top).items()}
+    families = _families(points, top)
 
     def at(name: str, index) -> F.Column:
-        return F.element_at(F.element_at(fam[name], F.col("__pid") + 1), (index + 1).cast("int"))
+        return F.element_at(F.element_at(F.col(f"__{name}"), F.col("__pid") + 1), (index + 1).cast("int"))
 
     x, k = F.col("x"), F.col("k")
-    a, b, g, d = (F.element_at(F.element_at(fam["par"], F.col("__pid") + 1), i) for i in (1, 2, 3, 4))
+    a, b, g, d = (F.element_at(F.element_at(F.col("__par"), F.col("__pid") + 1), i) for i in (1, 2, 3, 4))
     grid = (
         spark.range(len(points))
         .select(F.col("id").cast("int").alias("__pid"))
         .withColumn("x", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(top).cast("long"))))
         .withColumn("k", F.explode(F.sequence(F.col("x"), F.lit(top).cast("long"))))
         .repartition(partitions or spark.sparkContext.defaultParallelism, "__pid", "x")
+        .selectExpr("*", *[f"{array_sql(rows)} AS __{name}" for name, rows in families.items()])
     )
     zero = F.lit(0)
     scale = (
@@ -134,6 +135,23 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows * TABLE_ROW_BYTES <= MAX_BROADCAST_BYTES else df
 
 
+_TERMS = {
+    "scale": "lg(lg_a, x) - lg(lg_a, 0) - lg(lg_ab, x) + lg(lg_ab, 0) + lg(lg_d, x) - lg(lg_d, 0) - lg(lg_gd, x) + lg(lg_gd, 0)",
+    "rel": "lg(lg_b, k - x) - lg(lg_b, 0) - lg(lg_ab, k) + lg(lg_ab, x) + lg(lg_d, k) - lg(lg_d, x) - lg(lg_gd, k) + lg(lg_gd, x)",
+    "g_d_alpha": "lg(dg_a, x) - lg(dg_a, 0) - lg(dg_ab, k) + lg(dg_ab, 0)",
+    "g_d_beta": "lg(dg_b, k - x) - lg(dg_b, 0) - lg(dg_ab, k) + lg(dg_ab, 0)",
+    "g_d_gamma": "lg(dg_gd, 0) - lg(dg_gd, k)",
+    "g_d_delta": "lg(dg_d, k) - lg(dg_d, 0) - lg(dg_gd, k) + lg(dg_gd, 0)",
+}
+
+
+def _lookup_sql(text: str) -> str:
+    # lg(name, i): value of family ``name`` at offset i for the row's parameter point.
+    import re
+
+    return re.sub(r"lg\((\w+), ([^,()]+|k - x)\)", r"element_at(element_at(\1, __pid + 1), CAST((\2) + 1 AS INT))", text)
+
+
 def pattern_likelihood(
     histogram: DataFrame,
     points: Sequence,
@@ -145,32 +163,72 @@ def pattern_likelihood(
     ``points`` are parameter sets; a histogram row is evaluated at the point named by
     its ``__pid`` column (all at point 0 when the column is absent).  Every
     ``recency``, ``frequency`` and ``n`` must form a valid pattern with ``n <= max_n``.
+
+    The whole evaluation is one SQL statement over the histogram, so it is parsed
+    and analysed once; the ``(x, k)`` table is built once and broadcast to both of
+    its lookups.
     """
     spark = histogram.sparkSession
-    points = list(points)
+    points = [ModelParams.of(p) for p in points]
+    top = int(max_n)
     hist = histogram if "__pid" in histogram.columns else histogram.withColumn("__pid", F.lit(0))
-    table = history_table(spark, points, max_n, gradient)
-    rows = table_rows(max_n) * len(points)
-    at_n_cols = ["scale", "a", "u"] + ([f"ag_{n}" for n in GRAD] + [f"ug_{n}" for n in GRAD] if gradient else [])
-    at_n = table.select(
-        "__pid", F.col("x").alias("frequency"), F.col("k").alias("n"), *[F.col(c).alias(f"{c}__n") for c in at_n_cols]
-    )
-    at_t = table.select(
-        "__pid",
-        F.col("x").alias("frequency"),
-        F.col("k").alias("recency"),
-        F.col("u").alias("u__t"),
-        *([F.col(f"ug_{n}").alias(f"ug_{n}__t") for n in GRAD] if gradient else []),
-    )
-    joined = hist.join(_maybe_broadcast(at_n, rows), ["__pid", "frequency", "n"]).join(
-        _maybe_broadcast(at_t, rows), ["__pid", "frequency", "recency"]
-    )
-    total = F.col("a__n") + F.col("u__t") - F.col("u__n")
-    out = {"ln_l": F.col("scale__n") + F.log(total)}
+    families = _families(points, top)
+    arrays = ", ".join(f"{array_sql(rows)} AS {name}" for name, rows in families.items() if name != "par")
+    par = "element_at(element_at({par}, __pid + 1), {i})"
+    par_sql = array_sql(families["par"])
+    g = par.format(par=par_sql, i=3)
+    d = par.format(par=par_sql, i=4)
+    grad_cols = ""
+    grad_sums = ""
+    grad_at_n = ""
+    grad_at_t = ""
+    grad_out = ""
     if gradient:
-        for n in GRAD:
-            out[n] = (F.col(f"ag_{n}__n") + F.col(f"ug_{n}__t") - F.col(f"ug_{n}__n")) / total
-    return joined.withColumns(out).select(*histogram.columns, *out.keys())
+        grad_cols = ", " + ", ".join(f"{_lookup_sql(_TERMS[f'g_{n}'])} AS g_{n}" for n in GRAD)
+        weights = {
+            "d_alpha": "g_d_alpha",
+            "d_beta": "g_d_beta",
+            "d_gamma": f"g_d_gamma + 1D / {g} - 1D / ({g} + {d} + k)",
+            "d_delta": f"g_d_delta - 1D / ({g} + {d} + k)",
+        }
+        grad_sums = ", " + ", ".join(
+            f"a * g_{n} AS ag_{n}, sum(dterm * ({w})) OVER suffix AS ug_{n}" for n, w in weights.items()
+        )
+        grad_at_n = ", " + ", ".join(f"tn.ag_{n} AS ag_n_{n}, tn.ug_{n} AS ug_n_{n}" for n in GRAD)
+        grad_at_t = ", " + ", ".join(f"tt.ug_{n} AS ug_t_{n}" for n in GRAD)
+        grad_out = ", " + ", ".join(f"(ag_n_{n} + ug_t_{n} - ug_n_{n}) / total AS {n}" for n in GRAD)
+    keep = ", ".join(f"h.`{c}`" for c in histogram.columns)
+    out_cols = ", ".join(f"`{c}`" for c in histogram.columns)
+    sql = f"""
+    WITH grid AS (
+        SELECT /*+ REPARTITION({spark.sparkContext.defaultParallelism}, __pid, x) */ __pid, x, k, {arrays}
+        FROM (SELECT __pid, x, explode(sequence(x, {top}L)) AS k
+              FROM (SELECT CAST(id AS INT) AS __pid, explode(sequence(0L, {top}L)) AS x FROM range({len(points)})))
+    ),
+    cells AS (
+        SELECT __pid, x, k,
+            {_lookup_sql(_TERMS['scale'])} AS scale,
+            exp({_lookup_sql(_TERMS['rel'])}) AS a,
+            exp({_lookup_sql(_TERMS['rel'])}) * {g} / ({g} + {d} + k) AS dterm
+            {grad_cols}
+        FROM grid
+    ),
+    tbl AS (
+        SELECT __pid, x, k, scale, a, sum(dterm) OVER suffix AS u {grad_sums}
+        FROM cells
+        WINDOW suffix AS (PARTITION BY __pid, x ORDER BY k DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    ),
+    joined AS (
+        SELECT /*+ BROADCAST(tn), BROADCAST(tt) */ {keep}, tn.scale AS scale_n, tn.a AS a_n, tn.u AS u_n, tt.u AS u_t
+            {grad_at_n} {grad_at_t}
+        FROM {{hist}} h
+        JOIN tbl tn ON tn.__pid = h.__pid AND tn.x = h.frequency AND tn.k = h.n
+        JOIN tbl tt ON tt.__pid = h.__pid AND tt.x = h.frequency AND tt.k = h.recency
+    )
+    SELECT {out_cols}, scale_n + ln(total) AS ln_l {grad_out}
+    FROM (SELECT *, a_n + u_t - u_n AS total FROM joined)
+    """
+    return spark.sql(sql, hist=hist)
 
 
 def all_patterns(spark, window_days: int) -> DataFrame:
@@ -205,10 +263,13 @@ def score_table(spark, params, window_days: int, horizons=(7, 14, 21, 28), mau_d
     top = int(window_days) - 1
     reach = max([mau_days, days_later, *horizons])
     kmax = top + reach
-    fam = {name: F.expr(array_sql(rows)) for name, rows in _families([p], kmax).items() if name.startswith("lg_")}
+    families = {name: rows[0] for name, rows in _families([p], kmax).items() if name.startswith("lg_")}
 
     def at(name: str, index) -> F.Column:
-        return F.element_at(F.element_at(fam[name], F.lit(1)), (index + 1).cast("int"))
+        return F.element_at(F.col(f"__{name}"), (index + 1).cast("int"))
+
+    def with_arrays(df: DataFrame) -> DataFrame:
+        return df.selectExpr("*", *[f"{array_sql([rows])}[0] AS __{name}" for name, rows in families.items()])
 
     def log_stay(index) -> F.Column:
         # ln of the chance of staying through days 0 .. index - 1.
@@ -222,6 +283,7 @@ def score_table(spark, params, window_days: int, horizons=(7, 14, 21, 28), mau_d
         .withColumn("k", F.explode(F.sequence(F.col("x"), F.lit(kmax).cast("long"))))
         .repartition(spark.sparkContext.defaultParallelism, "x")
     )
+    grid = with_arrays(grid)
     rel = (
         at("lg_b", k - x) - at("lg_b", zero) - at("lg_ab", k) + at("lg_ab", x)
         + at("lg_d", k) - at("lg_d", x) - at("lg_gd", k) + at("lg_gd", x)
@@ -259,7 +321,7 @@ def score_table(spark, params, window_days: int, horizons=(7, 14, 21, 28), mau_d
     n = F.col("n")
     survival = {f"c{h}": F.aggregate(F.sequence(F.lit(1), F.lit(h)), F.lit(0.0), lambda acc, m: acc + F.exp(log_stay(n + m) - log_stay(n))) for h in horizons}
     survival["later"] = F.exp(log_stay(n + days_later) - log_stay(n))
-    by_n = F.broadcast(spark.range(top + 1).select(F.col("id").alias("n")).withColumns(survival))
+    by_n = F.broadcast(with_arrays(spark.range(top + 1).select(F.col("id").alias("n"))).withColumns(survival).select("n", *survival))
     patterns = all_patterns(spark, window_days).repartition(spark.sparkContext.defaultParallelism)
     joined = patterns.join(at_n, ["frequency", "n"]).join(at_t, ["frequency", "recency"]).join(at_h, ["frequency", "n"]).join(by_n, "n")
     total = F.col("a__n") + F.col("u__t") - F.col("u__n")
