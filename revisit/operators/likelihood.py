@@ -196,7 +196,7 @@ def pattern_likelihood(
         )
         grad_at_n = ", " + ", ".join(f"tn.ag_{n} AS ag_n_{n}, tn.ug_{n} AS ug_n_{n}" for n in GRAD)
         grad_at_t = ", " + ", ".join(f"tt.ug_{n} AS ug_t_{n}" for n in GRAD)
-        grad_out = ", " + ", ".join(f"(ag_n_{n} + ug_t_{n} - ug_n_{n}) / total AS {n}" for n in GRAD)
+        grad_out = ", " + ", ".join(f"(ag_n_{n} + (ug_t_{n} - ug_n_{n})) / total AS {n}" for n in GRAD)
     keep = ", ".join(f"h.`{c}`" for c in histogram.columns)
     out_cols = ", ".join(f"`{c}`" for c in histogram.columns)
     sql = f"""
@@ -226,7 +226,7 @@ def pattern_likelihood(
         JOIN tbl tt ON tt.__pid = h.__pid AND tt.x = h.frequency AND tt.k = h.recency
     )
     SELECT {out_cols}, scale_n + ln(total) AS ln_l {grad_out}
-    FROM (SELECT *, a_n + u_t - u_n AS total FROM joined)
+    FROM (SELECT *, a_n + (u_t - u_n) AS total FROM joined)
     """
     return spark.sql(sql, hist=hist)
 
@@ -324,12 +324,12 @@ def score_table(spark, params, window_days: int, horizons=(7, 14, 21, 28), mau_d
     by_n = F.broadcast(with_arrays(spark.range(top + 1).select(F.col("id").alias("n"))).withColumns(survival).select("n", *survival))
     patterns = all_patterns(spark, window_days).repartition(spark.sparkContext.defaultParallelism)
     joined = patterns.join(at_n, ["frequency", "n"]).join(at_t, ["frequency", "recency"]).join(at_h, ["frequency", "n"]).join(by_n, "n")
-    total = F.col("a__n") + F.col("u__t") - F.col("u__n")
+    total = F.col("a__n") + (F.col("u__t") - F.col("u__n"))
     alive = F.col("a__n") / total
     out = {"ln_l": F.col("scale__n") + F.log(total), "prob_active": alive * F.col("later")}
     for h in horizons:
         out[f"e_total_days_in_next_{h}_days"] = F.col("q__n") * alive * F.col(f"c{h}")
-    out["prob_daily_usage"] = (F.col("a__n") * F.col("q__n") + F.col("uq__t") - F.col("uq__n")) / total
-    out["prob_daily_leave"] = (F.col("a__n") * g / (g + d + n) + F.col("ul__t") - F.col("ul__n")) / total
+    out["prob_daily_usage"] = (F.col("a__n") * F.col("q__n") + (F.col("uq__t") - F.col("uq__n"))) / total
+    out["prob_daily_leave"] = (F.col("a__n") * g / (g + d + n) + (F.col("ul__t") - F.col("ul__n"))) / total
     out["prob_mau"] = (F.col("um__n") - F.col("um__h")) / total
     return joined.select("frequency", "recency", "n", *[e.alias(name) for name, e in out.items()])
