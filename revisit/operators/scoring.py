@@ -67,6 +67,7 @@ def score_clients(
     scores: Iterable[str] | None = None,
     publish: bool = True,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+    pattern_scores: DataFrame | None = None,
 ) -> DataFrame:
     """Add the model's scores to an R/F/N table.
 
@@ -75,14 +76,18 @@ def score_clients(
     to that broadcast table: one pass over the clients, whatever their number.  The
     table has ``(W^3 - W)/6 + W`` rows and is broadcast only when that many rows fit
     under ``max_broadcast_bytes``.  Otherwise the distinct patterns present are
-    scored and joined back.  With ``publish``, ``n`` becomes ``num_opportunities``,
-    names are lower case and ``n_holdout`` is dropped.
+    scored and joined back.  ``pattern_scores`` may pass in a table already built by
+    ``window_score_table`` for the same parameters, so runs that share parameters
+    share it.  With ``publish``, ``n`` becomes ``num_opportunities``, names are lower
+    case and ``n_holdout`` is dropped.
     """
     horizons = tuple(horizons)
     ModelParams.of(params)
     wanted = list(scores) if scores is not None else score_names(horizons)
     fits = window_days is not None and pattern_count_bound(window_days) * SCORED_PATTERN_ROW_BYTES <= max_broadcast_bytes
-    if fits:
+    if pattern_scores is not None:
+        side = F.broadcast(pattern_scores.select(*PATTERN_KEYS, *wanted))
+    elif fits:
         table = score_table(rfn.sparkSession, params, window_days, horizons, mau_days, days_later)
         side = F.broadcast(table.select(*PATTERN_KEYS, *wanted))
     else:
@@ -106,3 +111,10 @@ def publish_columns(df: DataFrame) -> DataFrame:
 def score_grid(spark: SparkSession, params, window_days: int = 120, horizons=DEFAULT_HORIZONS) -> DataFrame:
     """Log-likelihood and all scores for every possible pattern of a window."""
     return score_table(spark, params, window_days, horizons)
+
+
+def window_score_table(spark: SparkSession, params, window_days: int, horizons=DEFAULT_HORIZONS, mau_days: int = MAU_DAYS) -> DataFrame:
+    """The scores of every pattern of a window, computed once and checkpointed for reuse."""
+    from revisit.sources.session import reliable_checkpoint
+
+    return reliable_checkpoint(score_table(spark, params, window_days, tuple(horizons), mau_days))

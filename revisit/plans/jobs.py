@@ -30,7 +30,7 @@ from revisit.operators.fitting import (
     fit_histograms,
     sample_clients,
 )
-from revisit.operators.scoring import score_clients, score_names
+from revisit.operators.scoring import score_clients, score_names, window_score_table
 from revisit.operators.summary import pattern_histogram, rfn_table
 from revisit.sources.activity import (
     DEFAULT_DIMENSIONS,
@@ -169,6 +169,19 @@ def read_fit(spark: SparkSession, param_root: str, days: Iterable) -> DataFrame:
     return df.where(F.col(DATE_COLUMN).isin(wanted)).select(DATE_COLUMN, *PARAM_NAMES, "n_users")
 
 
+class ScoreTables:
+    """Pattern score tables by parameter set, so dates scored with the same parameters share one."""
+
+    def __init__(self):
+        self._tables: dict[tuple, DataFrame] = {}
+
+    def get(self, spark: SparkSession, params, model_days: int, horizons: Iterable[int] = DEFAULT_HORIZONS) -> DataFrame:
+        key = (ModelParams.of(params).as_tuple(), int(model_days), tuple(horizons))
+        if key not in self._tables:
+            self._tables[key] = window_score_table(spark, params, model_days, tuple(horizons))
+        return self._tables[key]
+
+
 @dataclass
 class BackfillResult:
     rows: DataFrame
@@ -240,23 +253,33 @@ def predictions(
     buckets=None,
     dimensions: Iterable[str] = DEFAULT_DIMENSIONS,
     horizons: Iterable[int] = DEFAULT_HORIZONS,
+    score_tables: ScoreTables | None = None,
 ) -> DataFrame:
     """Scores for every client as of ``run_date``, without writing them.
 
     ``params`` is a parameter store root or a DataFrame with the store's columns; the
-    newest row dated on or before the run date is used.
+    newest row dated on or before the run date is used.  ``score_tables`` shares
+    pattern score tables between runs with the same parameters.
     """
     activity.validate()
     normalize_buckets(buckets)
     table, store = _params_source(spark, params)
     values = latest_param_values(table, run_date, store)
-    return scored_summary(client_summary(spark, run_date, activity, model_days, buckets, dimensions), values, model_days, horizons)
+    shared = score_tables.get(spark, values, model_days, horizons) if score_tables is not None else None
+    rfn = client_summary(spark, run_date, activity, model_days, buckets, dimensions)
+    return scored_summary(rfn, values, model_days, horizons, shared)
 
 
-def scored_summary(rfn: DataFrame, params, model_days: int, horizons: Iterable[int] = DEFAULT_HORIZONS) -> DataFrame:
+def scored_summary(
+    rfn: DataFrame,
+    params,
+    model_days: int,
+    horizons: Iterable[int] = DEFAULT_HORIZONS,
+    pattern_scores: DataFrame | None = None,
+) -> DataFrame:
     """Published scores for an R/F/N table built with a ``model_days`` window."""
     horizons = tuple(horizons)
-    scored = score_clients(rfn, ModelParams.of(params), horizons, window_days=model_days)
+    scored = score_clients(rfn, ModelParams.of(params), horizons, window_days=model_days, pattern_scores=pattern_scores)
     dims = [c for c in scored.columns if c not in PREDICTION_KEYS and c not in score_names(horizons)]
     return scored.select(*PREDICTION_KEYS, *dims, *score_names(horizons))
 
@@ -272,13 +295,14 @@ def predict_job(
     dimensions: Iterable[str] = DEFAULT_DIMENSIONS,
     horizons: Iterable[int] = DEFAULT_HORIZONS,
     preview_rows: int = 5,
+    score_tables: ScoreTables | None = None,
 ) -> DataFrame:
     """Score every client as of ``run_date`` and write ``<pred_root>/submission_date_s3=R/sample_id=k``.
 
     Rerunning a date replaces its whole directory and leaves other dates alone.
     Returns the rows read back from the written output, and logs a short preview.
     """
-    scored = predictions(spark, run_date, params, activity, model_days, buckets, dimensions, horizons)
+    scored = predictions(spark, run_date, params, activity, model_days, buckets, dimensions, horizons, score_tables)
     columns = scored.columns
     write_predictions(scored, pred_root, run_date)
     back = read_predictions(spark, pred_root, run_date).select(*columns)
@@ -304,11 +328,12 @@ def predict_backfill(
     """
     ran, skipped = [], []
     days = dates_between(start, end)
+    tables = ScoreTables()
     for day in days:
         if not force and is_complete(spark, date_dir(pred_root, day)):
             skipped.append(day)
             continue
-        predict_job(spark, day, params, pred_root, activity, preview_rows=0, **predict_options)
+        predict_job(spark, day, params, pred_root, activity, preview_rows=0, score_tables=tables, **predict_options)
         ran.append(day)
     rows = read_predictions(spark, pred_root).where(F.col(DATE_COLUMN).isin(days))
     return BackfillResult(rows, ran, skipped, {})
@@ -320,6 +345,7 @@ def score_client_days(
     params,
     model_days: int = 120,
     horizons: Iterable[int] = DEFAULT_HORIZONS,
+    score_tables: ScoreTables | None = None,
 ) -> DataFrame:
     """Scores as of ``run_date`` from a curated client-day table (one row per active client-day).
 
@@ -332,4 +358,5 @@ def score_client_days(
     rows = client_days.where(
         (F.col("submission_date") >= F.lit(windows.model_start)) & (F.col("submission_date") < F.lit(windows.holdout_start))
     ).select("client_id", "sample_id", "submission_date")
-    return scored_summary(rfn_table(rows, windows, (), with_holdout=False), values, model_days, horizons)
+    shared = score_tables.get(spark, values, model_days, horizons) if score_tables is not None else None
+    return scored_summary(rfn_table(rows, windows, (), with_holdout=False), values, model_days, horizons, shared)
