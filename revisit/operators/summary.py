@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revisit.functions.dates import Windows
@@ -78,7 +78,8 @@ def holdout_counts(activity: DataFrame, windows: Windows) -> DataFrame:
 
 
 def recency_frequency(span: DataFrame, windows: Windows, dimensions: Iterable[str] = ()) -> DataFrame:
-    """Turn a span table into R/F/N columns, keeping the days and dimensions."""
+    """Turn a span table into R/F/N columns, keeping the days, dimensions and any holdout count."""
+    extra = ["n_holdout"] if "n_holdout" in span.columns else []
     return span.select(
         *KEYS,
         F.datediff("max_day", "min_day").cast("long").alias("recency"),
@@ -87,6 +88,7 @@ def recency_frequency(span: DataFrame, windows: Windows, dimensions: Iterable[st
         "max_day",
         "min_day",
         *dimensions,
+        *extra,
     )
 
 
@@ -110,12 +112,48 @@ def rfn_table(
     without joining.  Laws: ``0 <= frequency <= recency <= n <= W-1``.
     """
     dims = list(dimensions)
-    rfn = recency_frequency(client_activity_span(activity, windows, dims), windows, dims)
-    if not with_holdout:
-        return rfn
-    if windows.holdout_days == 0:
-        return rfn.withColumn("n_holdout", F.lit(0).cast("long"))
-    return attach_holdout(rfn, holdout_counts(activity, windows))
+    if not with_holdout or windows.holdout_days == 0:
+        rfn = recency_frequency(client_activity_span(activity, windows, dims), windows, dims)
+        return rfn.withColumn("n_holdout", F.lit(0).cast("long")) if with_holdout else rfn
+    return recency_frequency(span_with_holdout(activity, windows, dims), windows, dims).select(
+        *KEYS, *PATTERN, "max_day", "min_day", *dims, "n_holdout"
+    )
+
+
+def span_with_holdout(activity: DataFrame, windows: Windows, dimensions: Iterable[str] = ()) -> DataFrame:
+    """``client_activity_span`` plus ``n_holdout``, from a single pass over the activity.
+
+    Holdout days are collected per (client_id, sample_id) with the model-window
+    statistics (at most ``K`` days each), then merged over the client's buckets with a
+    window on client_id, whose partitions hold one row per bucket of a client.
+    Clients seen only in the holdout are dropped.
+    """
+    dims = list(dimensions)
+    day = F.col("submission_date")
+    in_model = windows.in_model(day)
+    in_holdout = windows.in_holdout(day)
+
+    def first_value(dim: str):
+        return F.min(F.when(in_model, F.struct(day, F.col(dim).alias("v"))))["v"].alias(dim)
+
+    per_bucket = (
+        activity.where(in_model | in_holdout)
+        .groupBy(*KEYS)
+        .agg(
+            F.min(F.when(in_model, day)).alias("min_day"),
+            F.max(F.when(in_model, day)).alias("max_day"),
+            F.size(F.collect_set(F.when(in_model, day))).cast("long").alias("n_days"),
+            *[first_value(d) for d in dims],
+            F.collect_set(F.when(in_holdout, day)).alias("holdout_days"),
+        )
+    )
+    client = Window.partitionBy("client_id")
+    merged = F.size(F.array_distinct(F.flatten(F.collect_list("holdout_days").over(client))))
+    return (
+        per_bucket.withColumn("n_holdout", merged.cast("long"))
+        .where(F.col("min_day").isNotNull())
+        .drop("holdout_days")
+    )
 
 
 def pattern_histogram(rfn: DataFrame, columns: Sequence[str] = PATTERN) -> DataFrame:
