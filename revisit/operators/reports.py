@@ -55,9 +55,9 @@ def holdout_error_summary(evaluation: DataFrame) -> DataFrame:
     )
 
 
-def conditional_expectations(evaluation: DataFrame) -> DataFrame:
-    """Mean predicted and mean actual holdout activity per past frequency."""
-    return evaluation.groupBy("frequency").agg(
+def conditional_expectations(evaluation: DataFrame, by: str = "frequency") -> DataFrame:
+    """Mean predicted and mean actual holdout activity per past frequency (or another column)."""
+    return evaluation.groupBy(by).agg(
         F.count(F.lit(1)).cast("long").alias("n_clients"),
         F.avg("predicted").alias("mean_predicted"),
         F.avg("actual").alias("mean_actual"),

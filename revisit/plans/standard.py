@@ -445,6 +445,11 @@ def conditional_expectations(spark, tables_dir):
     return reports.conditional_expectations(holdout_evaluation(spark, tables_dir))
 
 
+def recency_calibration(spark, tables_dir):
+    """Mean predicted against mean actual holdout days per recency, after 2026-02-14."""
+    return reports.conditional_expectations(holdout_evaluation(spark, tables_dir), "recency")
+
+
 def mau_forecast_vs_actual(spark, tables_dir):
     """Expected against actual 28-day actives per first-day country after 2026-02-14."""
     params = _params_as_of(spark, tables_dir, EVALUATION_RUN_DATE)
@@ -557,6 +562,12 @@ def _whole_span(spark, tables_dir) -> DataFrame:
     )
 
 
+def bucket_balance(spark, tables_dir):
+    """Rows, clients and client share per sample bucket in the 120 days before 2026-03-01."""
+    w = Windows(SCORING_HOLDOUT_START, 120, 0)
+    return quality.bucket_balance(_activity(spark, tables_dir, w))
+
+
 def daily_active_clients(spark, tables_dir):
     """Daily and trailing 28-day distinct active clients of the population."""
     return quality.daily_active_clients(_whole_span(spark, tables_dir))
