@@ -15,7 +15,7 @@ largest mark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -58,14 +58,14 @@ def merge_batch(batch: DataFrame, path: str) -> None:
         days = incoming.select("submission_date").distinct()
         old = target.join(F.broadcast(days), "submission_date", "left_semi").select(*COLUMNS)
         incoming = incoming.unionByName(old)
-    latest = F.max("ingested_at").over(Window.partitionBy(*KEY))
+    # The latest delivery wins, ties going to the smallest values (nulls first): the
+    # minimum of (-arrival time, values...).  One partial-then-final aggregation, so a
+    # key with very many deliveries never reaches one task whole.
+    arrival = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ingested_at)")
     merged = (
-        incoming.withColumn("__latest", latest)
-        .groupBy(*KEY)
+        incoming.groupBy(*KEY)
         .agg(
-            F.min(
-                F.when(F.col("ingested_at") == F.col("__latest"), F.struct(*[F.col(c) for c in VALUES], F.col("ingested_at")))
-            ).alias("__row"),
+            F.min(F.struct((-arrival).alias("__order"), *[F.col(c) for c in VALUES], F.col("ingested_at"))).alias("__row"),
             F.sum("n_versions").cast("long").alias("n_versions"),
         )
         .select(*KEY, *[F.col("__row")[c].alias(c) for c in VALUES], F.col("__row")["ingested_at"].alias("ingested_at"), "n_versions")
@@ -74,7 +74,7 @@ def merge_batch(batch: DataFrame, path: str) -> None:
     if merged.isEmpty():
         return
     (
-        merged.repartition("submission_date")
+        merged.hint("rebalance", "submission_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("submission_date")
