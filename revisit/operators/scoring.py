@@ -51,10 +51,20 @@ def score_patterns(
     mau_days: int = MAU_DAYS,
     days_later: int = 0,
     scores: Iterable[str] | None = None,
+    window_days: int | None = None,
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """One row per distinct (frequency, recency, n) with ``n_users`` and the scores."""
+    """One row per distinct (frequency, recency, n) with ``n_users`` and the scores.
+
+    With ``window_days``, the scores come from the window's pattern table; otherwise
+    each distinct pattern is scored with the per-pattern folds.
+    """
     patterns = rfn.groupBy(*PATTERN_KEYS).agg(F.count(F.lit(1)).alias("n_users"))
-    return add_scores(patterns, params, horizons, mau_days, days_later, scores=scores)
+    wanted = list(scores) if scores is not None else score_names(horizons)
+    if window_days is not None and pattern_count_bound(window_days) * SCORED_PATTERN_ROW_BYTES <= max_broadcast_bytes:
+        table = score_table(rfn.sparkSession, params, window_days, tuple(horizons), mau_days, days_later)
+        return patterns.join(F.broadcast(table.select(*PATTERN_KEYS, *wanted)), list(PATTERN_KEYS))
+    return add_scores(patterns, params, horizons, mau_days, days_later, scores=wanted)
 
 
 def score_clients(

@@ -234,7 +234,7 @@ def score_distinct_patterns(spark, tables_dir):
     """Each distinct pattern of the 2026-02-28 summary with its count and scores, at that date's parameters."""
     params = _params_as_of(spark, tables_dir, PREDICT_RUN_DATE)
     w = Windows.ending_on(PREDICT_RUN_DATE, 120, 0)
-    return scoring.score_patterns(_rfn(spark, tables_dir, w, with_holdout=False), params).select(
+    return scoring.score_patterns(_rfn(spark, tables_dir, w, with_holdout=False), params, window_days=120).select(
         "frequency", "recency", "n", "n_users", *scoring.score_names()
     )
 

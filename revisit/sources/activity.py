@@ -95,11 +95,14 @@ def scan_compact_dates(
     dims = list(dimensions)
     # Valid days are 8 digits, whose text order is date order, so this text range
     # keeps every valid in-range row and is pushed down to the scan.
-    df = raw.where(
+    cond = (
         (F.col("submission_date_s3") >= F.lit(compact(lo)))
         & (F.col("submission_date_s3") < F.lit(compact(hi)))
         & population_filter(population)
     )
+    if ids is not None:
+        cond = cond & raw_bucket_filter(ids)
+    df = raw.where(cond)
     df = df.select(
         F.col("client_id"),
         parse_bucket(F.col("sample_id")).alias("sample_id"),
@@ -117,6 +120,17 @@ def scan_compact_dates(
     return df
 
 
+def raw_bucket_filter(ids) -> Column:
+    """Text filter on the raw bucket column keeping every row a bucket selection could keep.
+
+    Canonical texts (``"0"`` .. ``"99"``) must be listed; any other text is left for
+    the exact parse.  On a table partitioned by bucket this prunes the other buckets'
+    partitions.
+    """
+    raw = F.col("sample_id")
+    return raw.isin([str(i) for i in ids]) | ~raw.rlike("^(0|[1-9][0-9]?)$")
+
+
 def scan_typed_dates(
     raw: DataFrame,
     lo,

@@ -67,3 +67,18 @@ def test_pruned_columns(spark, tables):
     df.collect()
     text = plan_text(df)
     assert "ReadSchema: struct<client_id:string,sample_id:string,submission_date_s3:string,app_name:string,channel:string>" in text
+
+
+def test_bucket_filter_prunes_bucket_partitions(spark, tables, workdir):
+    import datetime as dt
+
+    from revisit.sources.activity import scan_compact_dates
+
+    path = f"{workdir}/by_bucket"
+    spark.read.parquet(f"{tables}/clients_daily.parquet").write.partitionBy("sample_id").parquet(path)
+    rows = scan_compact_dates(spark.read.parquet(path), dt.date(2025, 11, 1), dt.date(2026, 3, 1), [42], ())
+    text = plan_text(rows)
+    partition_filters = [line for line in text.splitlines() if line.startswith("PartitionFilters")]
+    assert partition_filters and all("sample_id" in line for line in partition_filters)
+    whole = scan_compact_dates(spark.read.parquet(f"{tables}/clients_daily.parquet"), dt.date(2025, 11, 1), dt.date(2026, 3, 1), [42], ())
+    assert sorted(rows.collect()) == sorted(whole.collect())
