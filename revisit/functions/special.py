@@ -1,24 +1,22 @@
-"""Log-gamma and digamma as Spark SQL expressions (Spark SQL has neither).
+"""Log-gamma and digamma for the model (Spark SQL has neither).
 
 Both shift the argument up by eight with the recurrences
 ``lnG(z) = lnG(z + 8) - ln(z (z+1) ... (z+7))`` and
 ``psi(z) = psi(z + 8) - sum 1/(z + i)``, then use the asymptotic (Stirling) series,
 whose truncation error is below 1e-12 for arguments of at least eight.  Arguments
-must be positive.  The expressions are plain arithmetic, so they stay inside
-whole-stage code generation.
+must be positive.
 
-They are produced as SQL text over an argument expression, because a large
-expression is far cheaper to hand to Spark as one parsed string than as thousands
-of separate column operations.
+``lgamma_sql`` produces SQL text over an argument expression (plain arithmetic that
+stays inside whole-stage code generation); a large expression is far cheaper to hand
+to Spark as one parsed string than as thousands of separate column operations.
+``offset_table`` gives the values at the few offsets a likelihood table needs for one
+parameter value, which plans take in as array literals.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _SHIFT = 8
 _HALF_LOG_TWO_PI = repr(0.5 * math.log(2.0 * math.pi))
 
@@ -36,29 +34,8 @@ def lgamma_sql(z: str) -> str:
     return f"(({y} - 0.5D) * ln({y}) - {y} + {_HALF_LOG_TWO_PI}D + {series} - ln({prod}))"
 
 
-def digamma_sql(z: str) -> str:
-    """SQL for psi(z) = d/dz ln Gamma(z), z > 0, where ``z`` is SQL text."""
-    z = f"({z})"
-    recip = " + ".join([f"1D / {z}"] + [f"1D / ({z} + {i}D)" for i in range(1, _SHIFT)])
-    y = f"({z} + {_SHIFT}D)"
-    inv = f"(1D / {y})"
-    inv2 = f"({inv} * {inv})"
-    series = f"{inv2} * (1D/12 - {inv2} * (1D/120 - {inv2} * (1D/252 - {inv2} * (1D/240 - {inv2} * (5D/660)))))"
-    return f"(ln({y}) - 0.5D * {inv} - {series} - ({recip}))"
-
-
-def lgamma(z: str) -> Column:
-    """ln Gamma of a SQL expression, as a column."""
-    return F.expr(lgamma_sql(z))
-
-
-def digamma(z: str) -> Column:
-    """psi of a SQL expression, as a column."""
-    return F.expr(digamma_sql(z))
-
-
 def digamma_value(z: float) -> float:
-    """psi(z) for a positive float, with the same shift and series as ``digamma_sql``."""
+    """psi(z) = d/dz ln Gamma(z) for a positive float (shift by eight, then the asymptotic series)."""
     recip = sum(1.0 / (z + i) for i in range(_SHIFT))
     y = z + _SHIFT
     inv2 = 1.0 / (y * y)

@@ -55,82 +55,6 @@ def _families(points: Sequence[ModelParams], top: int) -> dict[str, list[list[fl
     return out
 
 
-def history_table(
-    spark, points: Sequence, max_n: int, gradient: bool = True, partitions: int | None = None
-) -> DataFrame:
-    """The ``(__pid, x, k)`` table for parameter points ``__pid = 0..P-1`` and ``x <= k <= max_n``.
-
-    Columns: ``__pid, x, k, scale`` (= ln A(x, x)), ``a`` (= A(x, k) / A(x, x)), ``u``
-    (scaled suffix sum of D) and, with ``gradient``, ``ag_*`` and ``ug_*`` (the same
-    weighted by the gradient of the log of each term).
-
-    Log-gamma and digamma values at the few offsets a table needs (``m = 0..max_n``
-    per parameter) are passed in as array literals, so the plan and its generated
-    code are the same for every parameter value and are reused across fit steps.
-    """
-    points = [ModelParams.of(p) for p in points]
-    top = int(max_n)
-    families = _families(points, top)
-
-    def at(name: str, index) -> F.Column:
-        return F.element_at(F.element_at(F.col(f"__{name}"), F.col("__pid") + 1), (index + 1).cast("int"))
-
-    x, k = F.col("x"), F.col("k")
-    a, b, g, d = (F.element_at(F.element_at(F.col("__par"), F.col("__pid") + 1), i) for i in (1, 2, 3, 4))
-    grid = (
-        spark.range(len(points))
-        .select(F.col("id").cast("int").alias("__pid"))
-        .withColumn("x", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(top).cast("long"))))
-        .withColumn("k", F.explode(F.sequence(F.col("x"), F.lit(top).cast("long"))))
-        .repartition(partitions or spark.sparkContext.defaultParallelism, "__pid", "x")
-        .selectExpr("*", *[f"{array_sql(rows)} AS __{name}" for name, rows in families.items()])
-    )
-    zero = F.lit(0)
-    scale = (
-        at("lg_a", x) - at("lg_a", zero) - at("lg_ab", x) + at("lg_ab", zero)
-        + at("lg_d", x) - at("lg_d", zero) - at("lg_gd", x) + at("lg_gd", zero)
-    )
-    rel = (
-        at("lg_b", k - x) - at("lg_b", zero) - at("lg_ab", k) + at("lg_ab", x)
-        + at("lg_d", k) - at("lg_d", x) - at("lg_gd", k) + at("lg_gd", x)
-    )
-    cols = {"scale": scale, "a": F.exp(rel), "leave": g / (g + d + k)}
-    if gradient:
-        cols.update(
-            {
-                "g_d_alpha": at("dg_a", x) - at("dg_a", zero) - at("dg_ab", k) + at("dg_ab", zero),
-                "g_d_beta": at("dg_b", k - x) - at("dg_b", zero) - at("dg_ab", k) + at("dg_ab", zero),
-                "g_d_gamma": at("dg_gd", zero) - at("dg_gd", k),
-                "g_d_delta": at("dg_d", k) - at("dg_d", zero) - at("dg_gd", k) + at("dg_gd", zero),
-                "inv_g": 1.0 / g,
-                "inv_gdk": 1.0 / (g + d + k),
-            }
-        )
-    out = grid.withColumns(cols).withColumn("dterm", F.col("a") * F.col("leave"))
-    if gradient:
-        # Leaving right after day k adds d/dgamma and d/ddelta of ln(gamma / (gamma + delta + k)).
-        weights = {
-            "d_alpha": F.col("g_d_alpha"),
-            "d_beta": F.col("g_d_beta"),
-            "d_gamma": F.col("g_d_gamma") + F.col("inv_g") - F.col("inv_gdk"),
-            "d_delta": F.col("g_d_delta") - F.col("inv_gdk"),
-        }
-        out = out.withColumns(
-            {
-                **{f"ag_{n}": F.col("a") * F.col(f"g_{n}") for n in GRAD},
-                **{f"dg_{n}": F.col("dterm") * w for n, w in weights.items()},
-            }
-        )
-    suffix = Window.partitionBy("__pid", "x").orderBy(F.col("k").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    sums = {"u": F.sum("dterm").over(suffix)}
-    if gradient:
-        sums.update({f"ug_{n}": F.sum(f"dg_{n}").over(suffix) for n in GRAD})
-    keep = ["scale", "a", "u"] + ([f"ag_{n}" for n in GRAD] + [f"ug_{n}" for n in GRAD] if gradient else [])
-    return out.withColumns(sums).select("__pid", "x", "k", *keep)
-
-
 def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows * TABLE_ROW_BYTES <= MAX_BROADCAST_BYTES else df
 
