@@ -53,7 +53,11 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     in memory and on disk, and recomputed from lineage if lost.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        # Persist first: writing a checkpoint reruns the plan unless its blocks are cached.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
