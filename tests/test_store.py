@@ -132,3 +132,41 @@ def test_predict_backfill_resumes(spark, workdir):
     forced = jobs.predict_backfill(spark, D(2026, 2, 1), D(2026, 2, 1), params, root, src, model_days=30, force=True)
     assert forced.ran == [D(2026, 2, 1)]
     assert forced.rows.count() == day_one
+
+
+def _typed_file(spark, workdir):
+    # Made-up warehouse rows: one landing on time, one a week late, one without a bucket.
+    path = os.path.join(workdir, "clients_daily_typed.parquet")
+    rows = []
+    for i in range(40):
+        cid = f"{i:08x}-0000-4000-8000-000000000000"
+        for d in range(0, 30, 1 + i % 4):
+            day = D(2026, 1, 1) + dt.timedelta(days=d)
+            late = dt.timedelta(days=7 if (i + d) % 9 == 0 else 0, hours=5)
+            rows.append((cid, i % 4, day, "Lumen", "release", "en", "release", "Linux", "6", "US", dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1) + late))
+    rows.append(("ffffffff-0000-4000-8000-000000000000", None, D(2026, 1, 5), "Lumen", "release", "en", "release", "Linux", "6", "US", dt.datetime(2026, 1, 6)))
+    schema = (
+        "client_id string, sample_id int, submission_date date, app_name string, channel string, locale string, "
+        "normalized_channel string, os string, normalized_os_version string, country string, ingested_at timestamp_ntz"
+    )
+    spark.createDataFrame(rows, schema).write.parquet(path)
+    return path, rows
+
+
+def test_warehouse_source_with_stage_and_arrival_cutoff(spark, workdir):
+    path, rows = _typed_file(spark, workdir)
+    stage_root = os.path.join(workdir, "stage")
+    params = store.params_frame(spark, (0.8, 0.7, 0.1, 1.4), D(2026, 1, 1))
+    staged = jobs.ActivityInput("warehouse", warehouse=act.WarehouseSource(path, staging_root=stage_root), stage=True)
+    plain = jobs.ActivityInput("warehouse", warehouse=act.WarehouseSource(path))
+    a = sorted(jobs.predictions(spark, D(2026, 1, 30), params, staged, model_days=30, dimensions=()).collect())
+    b = sorted(jobs.predictions(spark, D(2026, 1, 30), params, plain, model_days=30, dimensions=()).collect())
+    assert a == b and len(a) == 40
+    assert os.listdir(stage_root) == ["activity_20260101_20260130"]
+    cutoff = dt.datetime(2026, 1, 31, 6)
+    early = jobs.ActivityInput("warehouse", warehouse=act.WarehouseSource(path), arrived_by=cutoff)
+    seen = jobs.predictions(spark, D(2026, 1, 30), params, early, model_days=30, dimensions=())
+    arrived = {(r[0], r[1]) for r in rows if r[1] is not None and r[10] <= cutoff and r[2] <= D(2026, 1, 30)}
+    assert {(r.client_id, r.sample_id) for r in seen.collect()} == arrived
+    with pytest.raises(ValueError, match="incomplete"):
+        jobs.predictions(spark, D(2026, 1, 30), params, jobs.ActivityInput("warehouse", warehouse=act.WarehouseSource("")))
