@@ -186,3 +186,31 @@ def test_approx_daily_clients_within_tolerance(spark, data_root, rsd):
     assert set(approx) == set(exact)
     for day, n in exact.items():
         assert abs(approx[day] - n) <= (0.05 * n if n >= 1000 else 50), day
+
+
+def test_daily_forecast_matches_per_day_scores(spark, data_root):
+    from revisit.functions.dates import Windows
+    from revisit.functions.model import ModelParams, add_scores
+    from revisit.operators import reports, summary
+    from revisit.sources.activity import scan_compact_dates
+
+    params = ModelParams(0.6, 0.9, 0.3, 5.0)
+    w = Windows.ending_on(D(2026, 2, 14), 120, 28)
+    raw = spark.read.parquet(f"{data_root}/sf0.01/clients_daily.parquet")
+    rows = scan_compact_dates(raw, w.model_start, w.extract_end, dimensions=())
+    rfn = summary.rfn_table(rows, w, (), with_holdout=False)
+    holdout = rows.where(w.in_holdout(F.col("submission_date"))).select("client_id", "submission_date").distinct()
+    got = {r.day_offset: r for r in reports.expected_daily_active_forecast(rfn, holdout, w, params, 28).collect()}
+    clients = rfn.select("client_id", "frequency", "recency", "n").collect()
+    active = {}
+    for r in holdout.collect():
+        active.setdefault(r.submission_date, set()).add(r.client_id)
+    for m in (1, 2, 7, 28):
+        scored = add_scores(rfn, params, days_later=m, scores=["prob_active"])
+        expected = scored.select(
+            F.sum((F.lit(params.alpha) + F.col("frequency")) / (F.lit(params.alpha + params.beta) + F.col("n")) * F.col("prob_active"))
+        ).first()[0]
+        assert got[m].expected_active == pytest.approx(expected, rel=1e-9)
+        day = w.holdout_start + dt.timedelta(days=m - 1)
+        assert got[m].day == day
+        assert got[m].actual_active == sum(1 for c in clients if c.client_id in active.get(day, set()))
