@@ -8,6 +8,7 @@ distinct history pattern, whose number is bounded by the window length.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
@@ -127,56 +128,52 @@ def mau_forecast_vs_actual(rfn_with_holdout: DataFrame, params, days: int = 28,
     )
 
 
-def expected_daily_active_forecast(
-    rfn: DataFrame, holdout_days: DataFrame, windows: Windows, params, days: int = 28
-) -> DataFrame:
+def expected_daily_active_forecast(activity: DataFrame, windows: Windows, params, days: int = 28) -> DataFrame:
     """Expected against observed active clients for each of the ``days`` days after the window.
 
-    ``holdout_days`` holds distinct ``client_id, submission_date`` pairs after the
-    window.  The expectation for day ``m`` is ``sum q(n) P(alive m days later)`` over
-    client rows, computed per distinct pattern with its client count.
+    ``activity`` holds the normalised rows of the model window and the ``days`` days
+    after it.  The expectation for day ``m`` is ``sum q(n) P(alive m days later)`` over
+    client rows; the observation counts client rows whose client_id is active that
+    day.  One pass: clients (with their holdout days, at most ``days`` each) are
+    reduced to distinct patterns with a client count and one observed count per day,
+    and only those patterns are scored.
     """
+    from revisit.operators.summary import span_with_holdout
+
     p = ModelParams.of(params)
-    patterns = rfn.groupBy(*PATTERN_KEYS).agg(F.count(F.lit(1)).alias("n_users"))
+    span = span_with_holdout(activity, windows, (), keep_days=True)
+    rows = span.select(
+        F.datediff("max_day", "min_day").cast("long").alias("recency"),
+        (F.col("n_days") - 1).cast("long").alias("frequency"),
+        (F.datediff(F.lit(windows.holdout_start), F.col("min_day")) - 1).cast("long").alias("n"),
+        "holdout_days",
+    )
+    offsets = list(range(1, days + 1))
+    day_of = {m: windows.holdout_start + dt.timedelta(days=m - 1) for m in offsets}
+    patterns = rows.groupBy(*PATTERN_KEYS).agg(
+        F.count(F.lit(1)).alias("n_users"),
+        *[F.count(F.when(F.array_contains("holdout_days", F.lit(day_of[m])), 1)).alias(f"a{m}") for m in offsets],
+    )
     patterns = add_scores(patterns, p, (), scores=["prob_active"])
     a, b, g, d = (repr(float(v)) + "D" for v in p.as_tuple())
     lg = lgamma_sql
-    per_day = (
-        patterns.withColumn("day_offset", F.explode(F.sequence(F.lit(1), F.lit(days))))
-        .withColumn(
-            "surv",
-            F.expr(
-                f"exp({lg(f'{d} + n + day_offset')} - {lg(f'{d} + n')} - {lg(f'{g} + {d} + n + day_offset')} + {lg(f'{g} + {d} + n')})"
-            ),
-        )
-        .withColumn(
-            "term",
-            F.col("n_users") * F.col("prob_active") * F.col("surv") * (F.lit(p.alpha) + F.col("frequency"))
-            / (F.lit(p.alpha + p.beta) + F.col("n")),
-        )
-        .groupBy("day_offset")
-        .agg(F.sum("term").alias("expected_active"))
-    )
-    start = windows.holdout_start
-    offsets = rfn.sparkSession.range(1, days + 1).select(F.col("id").cast("int").alias("day_offset")).withColumn(
-        "day", F.date_add(F.lit(start), F.col("day_offset") - 1)
-    )
-    # One row per summarised (client_id, sample_id): a client in two buckets counts twice.
-    rows_per_client = rfn.groupBy("client_id").agg(F.count(F.lit(1)).alias("rows"))
-    actual = (
-        holdout_days.join(rows_per_client, "client_id")
-        .groupBy(F.col("submission_date").alias("day"))
-        .agg(F.sum("rows").cast("long").alias("actual_active"))
+    per_offset = patterns.select(
+        "frequency",
+        "n",
+        "n_users",
+        "prob_active",
+        F.explode(F.array(*[F.struct(F.lit(m).alias("day_offset"), F.col(f"a{m}").alias("actual")) for m in offsets])).alias("o"),
+    ).select("frequency", "n", "n_users", "prob_active", "o.day_offset", "o.actual")
+    surv = F.expr(
+        f"exp({lg(f'{d} + n + day_offset')} - {lg(f'{d} + n')} - {lg(f'{g} + {d} + n + day_offset')} + {lg(f'{g} + {d} + n')})"
     )
-    return (
-        offsets.join(F.broadcast(per_day), "day_offset", "left")
-        .join(F.broadcast(actual), "day", "left")
-        .select(
-            "day_offset",
-            "day",
-            F.coalesce("expected_active", F.lit(0.0)).alias("expected_active"),
-            F.coalesce("actual_active", F.lit(0).cast("long")).alias("actual_active"),
-        )
+    term = F.col("n_users") * F.col("prob_active") * surv * (F.lit(p.alpha) + F.col("frequency")) / (F.lit(p.alpha + p.beta) + F.col("n"))
+    per_day = per_offset.groupBy("day_offset").agg(F.sum(term).alias("expected_active"), F.sum("actual").cast("long").alias("actual_active"))
+    return per_day.select(
+        F.col("day_offset").cast("int").alias("day_offset"),
+        F.date_add(F.lit(windows.holdout_start), F.col("day_offset") - 1).alias("day"),
+        "expected_active",
+        "actual_active",
     )
 
 

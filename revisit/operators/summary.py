@@ -120,13 +120,16 @@ def rfn_table(
     )
 
 
-def span_with_holdout(activity: DataFrame, windows: Windows, dimensions: Iterable[str] = ()) -> DataFrame:
+def span_with_holdout(
+    activity: DataFrame, windows: Windows, dimensions: Iterable[str] = (), keep_days: bool = False
+) -> DataFrame:
     """``client_activity_span`` plus ``n_holdout``, from a single pass over the activity.
 
     Holdout days are collected per (client_id, sample_id) with the model-window
     statistics (at most ``K`` days each), then merged over the client's buckets with a
     window on client_id, whose partitions hold one row per bucket of a client.
-    Clients seen only in the holdout are dropped.
+    Clients seen only in the holdout are dropped.  With ``keep_days``, the merged
+    holdout days are kept as ``holdout_days``.
     """
     dims = list(dimensions)
     day = F.col("submission_date")
@@ -148,12 +151,13 @@ def span_with_holdout(activity: DataFrame, windows: Windows, dimensions: Iterabl
         )
     )
     client = Window.partitionBy("client_id")
-    merged = F.size(F.array_distinct(F.flatten(F.collect_list("holdout_days").over(client))))
-    return (
-        per_bucket.withColumn("n_holdout", merged.cast("long"))
+    merged = F.array_distinct(F.flatten(F.collect_list("holdout_days").over(client)))
+    out = (
+        per_bucket.withColumn("holdout_days", merged)
+        .withColumn("n_holdout", F.size("holdout_days").cast("long"))
         .where(F.col("min_day").isNotNull())
-        .drop("holdout_days")
     )
+    return out if keep_days else out.drop("holdout_days")
 
 
 def pattern_histogram(rfn: DataFrame, columns: Sequence[str] = PATTERN) -> DataFrame:

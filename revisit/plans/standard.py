@@ -461,10 +461,7 @@ def expected_daily_active_forecast(spark, tables_dir):
     """Expected against observed active clients on each of the 28 days after 2026-02-14."""
     params = _params_as_of(spark, tables_dir, EVALUATION_RUN_DATE)
     w = Windows.ending_on(EVALUATION_RUN_DATE, 120, 28)
-    rows = _activity(spark, tables_dir, w)
-    rfn = summary.rfn_table(rows, w, (), with_holdout=False)
-    holdout_days = rows.where(w.in_holdout(F.col("submission_date"))).select("client_id", "submission_date").distinct()
-    return reports.expected_daily_active_forecast(rfn, holdout_days, w, params, 28)
+    return reports.expected_daily_active_forecast(_activity(spark, tables_dir, w), w, params, 28)
 
 
 def _predictions(spark, tables_dir) -> DataFrame:

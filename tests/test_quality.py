@@ -200,7 +200,7 @@ def test_daily_forecast_matches_per_day_scores(spark, data_root):
     rows = scan_compact_dates(raw, w.model_start, w.extract_end, dimensions=())
     rfn = summary.rfn_table(rows, w, (), with_holdout=False)
     holdout = rows.where(w.in_holdout(F.col("submission_date"))).select("client_id", "submission_date").distinct()
-    got = {r.day_offset: r for r in reports.expected_daily_active_forecast(rfn, holdout, w, params, 28).collect()}
+    got = {r.day_offset: r for r in reports.expected_daily_active_forecast(rows, w, params, 28).collect()}
     clients = rfn.select("client_id", "frequency", "recency", "n").collect()
     active = {}
     for r in holdout.collect():
