@@ -124,7 +124,13 @@ def score_grid(spark: SparkSession, params, window_days: int = 120, horizons=DEF
 
 
 def window_score_table(spark: SparkSession, params, window_days: int, horizons=DEFAULT_HORIZONS, mau_days: int = MAU_DAYS) -> DataFrame:
-    """The scores of every pattern of a window, computed once and checkpointed for reuse."""
-    from revisit.sources.session import reliable_checkpoint
+    """The scores of every pattern of a window, computed once and kept for reuse.
 
-    return reliable_checkpoint(score_table(spark, params, window_days, tuple(horizons), mau_days))
+    The table derives from the parameters alone, so it is persisted rather than
+    checkpointed: if its blocks are lost, rebuilding it reads no data.
+    """
+    from pyspark import StorageLevel
+
+    table = score_table(spark, params, window_days, tuple(horizons), mau_days).persist(StorageLevel.MEMORY_AND_DISK)
+    table.count()
+    return table

@@ -181,6 +181,12 @@ class ScoreTables:
             self._tables[key] = window_score_table(spark, params, model_days, tuple(horizons))
         return self._tables[key]
 
+    def close(self) -> None:
+        """Release the kept tables."""
+        for table in self._tables.values():
+            table.unpersist()
+        self._tables.clear()
+
 
 @dataclass
 class BackfillResult:
@@ -329,12 +335,15 @@ def predict_backfill(
     ran, skipped = [], []
     days = dates_between(start, end)
     tables = ScoreTables()
-    for day in days:
-        if not force and is_complete(spark, date_dir(pred_root, day)):
-            skipped.append(day)
-            continue
-        predict_job(spark, day, params, pred_root, activity, preview_rows=0, score_tables=tables, **predict_options)
-        ran.append(day)
+    try:
+        for day in days:
+            if not force and is_complete(spark, date_dir(pred_root, day)):
+                skipped.append(day)
+                continue
+            predict_job(spark, day, params, pred_root, activity, preview_rows=0, score_tables=tables, **predict_options)
+            ran.append(day)
+    finally:
+        tables.close()
     rows = read_predictions(spark, pred_root).where(F.col(DATE_COLUMN).isin(days))
     return BackfillResult(rows, ran, skipped, {})
 
