@@ -63,7 +63,7 @@ def score_patterns(
     wanted = list(scores) if scores is not None else score_names(horizons)
     if window_days is not None and pattern_count_bound(window_days) * SCORED_PATTERN_ROW_BYTES <= max_broadcast_bytes:
         table = score_table(rfn.sparkSession, params, window_days, tuple(horizons), mau_days, days_later)
-        return patterns.join(F.broadcast(table.select(*PATTERN_KEYS, *wanted)), list(PATTERN_KEYS))
+        return patterns.join(F.broadcast(table.select(*PATTERN_KEYS, *wanted)), list(PATTERN_KEYS), "left")
     return add_scores(patterns, params, horizons, mau_days, days_later, scores=wanted)
 
 
@@ -102,7 +102,9 @@ def score_clients(
         side = F.broadcast(table.select(*PATTERN_KEYS, *wanted))
     else:
         side = score_patterns(rfn, params, horizons, mau_days, days_later, wanted).drop("n_users")
-    joined = rfn.join(side, list(PATTERN_KEYS), "inner")
+    # A left join keeps every client row: a pattern outside the table (a window given
+    # shorter than the one the summary used) shows as null scores, never as a lost row.
+    joined = rfn.join(side, list(PATTERN_KEYS), "left")
     out = joined.select(*rfn.columns, *wanted)
     return publish_columns(out) if publish else out
 

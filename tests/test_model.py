@@ -169,3 +169,14 @@ def test_pattern_table_matches_per_pattern_folds(spark):
     assert joined.count() == pattern_count_bound(w)
     worst = joined.select(*[F.max(F.abs(F.col(f"t.{c}") - F.col(f"f.{c}"))).alias(c) for c in SCORES + ["ln_l"]]).first()
     assert max(worst) < 1e-9
+
+
+def test_scoring_keeps_rows_outside_the_window(spark):
+    from revisit.operators.scoring import score_clients
+
+    rfn = spark.createDataFrame(
+        [("a", 1, 2, 3, 9), ("b", 1, 1, 1, 40)], "client_id string, sample_id int, frequency long, recency long, n long"
+    )
+    out = {r.client_id: r for r in score_clients(rfn, P, window_days=10, publish=False).collect()}
+    assert set(out) == {"a", "b"}
+    assert out["a"].prob_active is not None and out["b"].prob_active is None
