@@ -1,4 +1,4 @@
-"""Model scores against the closed form (Python lgamma) and fixed reference values."""
+"""Model scores against the closed form (Python lgamma) and fixed expected values."""
 
 import math
 
