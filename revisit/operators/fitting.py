@@ -121,7 +121,15 @@ def log_likelihood(histogram: DataFrame, params, count_col: str = "n_custs", max
 # --- fitting ----------------------------------------------------------------------
 
 
-def _evaluate(histogram: DataFrame, group_cols: Sequence[str], points: dict, penalty: float, count_col: str, max_n: int):
+def _evaluate(
+    histogram: DataFrame,
+    group_cols: Sequence[str],
+    points: dict,
+    penalty: float,
+    count_col: str,
+    max_n: int,
+    group_max_n: dict | None = None,
+):
     """Objective and gradient at several points per group, in one Spark job.
 
     ``points`` maps a group key to a list of log-parameter vectors.  Returns, per key,
@@ -129,10 +137,11 @@ def _evaluate(histogram: DataFrame, group_cols: Sequence[str], points: dict, pen
     log-parameters and divided by the client count), or ``None`` for an empty group.
     """
     keys = list(points)
-    flat, base = [], {}
+    flat, base, bounds = [], {}, []
     for key in keys:
         base[key] = len(flat)
         flat.extend(np.exp(theta).tolist() for theta in points[key])
+        bounds.extend([group_max_n.get(key, max_n) if group_max_n else max_n] * len(points[key]))
     # Every histogram row meets each point of its group: a fixed, small multiple.
     if group_cols:
         first = None
@@ -148,7 +157,7 @@ def _evaluate(histogram: DataFrame, group_cols: Sequence[str], points: dict, pen
     hist = histogram.withColumn("__first", start).where(F.col("__first").isNotNull()).withColumn(
         "__pid", F.explode(F.sequence(F.col("__first"), F.col("__first") + (width - 1)))
     ).drop("__first")
-    scored = pattern_likelihood(hist, flat, max_n, gradient=True)
+    scored = pattern_likelihood(hist, flat, max_n, gradient=True, point_max_n=bounds)
     rows = {r["__pid"]: r for r in _sum_likelihood(scored, count_col, ["__pid"]).collect()}
     out = {}
     for key, thetas in points.items():
@@ -230,13 +239,16 @@ def fit_histograms(
     hist = reliable_checkpoint(histogram.select(*group_cols, *HIST_KEYS, count_col).repartition(parallelism))
     max_n = max_opportunities(hist)
     if group_cols:
-        keys = [tuple(r[c] for c in group_cols) for r in hist.select(*group_cols).distinct().collect()]
+        bounds = hist.groupBy(*group_cols).agg(F.max("n").alias("top")).collect()
+        group_max_n = {tuple(r[c] for c in group_cols): int(r["top"]) for r in bounds}
+        keys = list(group_max_n)
     else:
+        group_max_n = None
         keys = [()]
     theta0 = np.log(np.array(ModelParams.of(start).as_tuple(), dtype=float))
     states = {k: _FitState(theta=theta0.copy()) for k in keys}
     first = _evaluate(
-        hist, group_cols, {k: _with_hessian_points(s.theta) for k, s in states.items()}, penalty, count_col, max_n
+        hist, group_cols, {k: _with_hessian_points(s.theta) for k, s in states.items()}, penalty, count_col, max_n, group_max_n
     )
     for k, res in first.items():
         if res is None:
@@ -262,7 +274,7 @@ def fit_histograms(
                 steps[k] = 1.0
             trial[k] = np.clip(s.theta + steps[k] * directions[k], -log_bound, log_bound)
         results = _evaluate(
-            hist, group_cols, {k: _with_hessian_points(t) for k, t in trial.items()}, penalty, count_col, max_n
+            hist, group_cols, {k: _with_hessian_points(t) for k, t in trial.items()}, penalty, count_col, max_n, group_max_n
         )
         for k in active:
             s = states[k]

@@ -81,12 +81,15 @@ def pattern_likelihood(
     points: Sequence,
     max_n: int,
     gradient: bool = True,
+    point_max_n: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add ``ln_l`` (and ``d_alpha .. d_delta``, the gradient of ``ln L``) to each histogram row.
 
     ``points`` are parameter sets; a histogram row is evaluated at the point named by
     its ``__pid`` column (all at point 0 when the column is absent).  Every
-    ``recency``, ``frequency`` and ``n`` must form a valid pattern with ``n <= max_n``.
+    ``recency``, ``frequency`` and ``n`` must form a valid pattern with ``n <= max_n``;
+    ``point_max_n`` may give a smaller bound per point, so each point's table is only
+    as large as its own histogram needs.
 
     The whole evaluation is one SQL statement over the histogram, so it is parsed
     and analysed once; the ``(x, k)`` table is built once and broadcast to both of
@@ -97,6 +100,8 @@ def pattern_likelihood(
     top = int(max_n)
     hist = histogram if "__pid" in histogram.columns else histogram.withColumn("__pid", F.lit(0))
     families = _families(points, top)
+    bounds = list(point_max_n) if point_max_n is not None else [top] * len(points)
+    tops = "array(" + ", ".join(f"{min(int(b), top)}L" for b in bounds) + ")"
     arrays = ", ".join(f"{array_sql(rows)} AS {name}" for name, rows in families.items() if name != "par")
     par = "element_at(element_at({par}, __pid + 1), {i})"
     par_sql = array_sql(families["par"])
@@ -126,8 +131,9 @@ def pattern_likelihood(
     sql = f"""
     WITH grid AS (
         SELECT /*+ REPARTITION({spark.sparkContext.defaultParallelism}, __pid, x) */ __pid, x, k, {arrays}
-        FROM (SELECT __pid, x, explode(sequence(x, {top}L)) AS k
-              FROM (SELECT CAST(id AS INT) AS __pid, explode(sequence(0L, {top}L)) AS x FROM range({len(points)})))
+        FROM (SELECT __pid, x, explode(sequence(x, __top)) AS k
+              FROM (SELECT __pid, __top, explode(sequence(0L, __top)) AS x
+                    FROM (SELECT CAST(id AS INT) AS __pid, element_at({tops}, CAST(id AS INT) + 1) AS __top FROM range({len(points)}))))
     ),
     cells AS (
         SELECT __pid, x, k,
