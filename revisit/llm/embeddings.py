@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revisit.llm.graph import components
+from revisit.llm.graph import components, spanning_links
 from revisit.llm.texts import saved
 
 STORED_BLOCK, SEARCH_BLOCK = 1000, 4000
@@ -75,17 +75,6 @@ def _unit(column: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(-1, width)
 
 
-def _rooted(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row and column of a link matrix, the smallest id it is joined to through the matrix."""
-    top = np.iinfo(np.int64).max
-    while True:
-        columns_new = np.minimum(columns, np.where(linked, rows[:, None], top).min(0))
-        rows_new = np.minimum(rows, np.where(linked, columns_new[None], top).min(1))
-        if (columns_new == columns).all() and (rows_new == rows).all():
-            return rows, columns
-        rows, columns = rows_new, columns_new
-
-
 def linked_vectors(vectors: DataFrame, similarity: float = 0.93, sample_rows: int = 20_000) -> DataFrame:
     """Links between ``vectors(vec_id, embedding, label)`` of one label with at least the cosine ``similarity``.
 
@@ -148,12 +137,10 @@ def linked_vectors(vectors: DataFrame, similarity: float = 0.93, sample_rows: in
         v = _unit(table.column("v"), width)
         q, s = ids[search], ids[~search]
         linked = (v[search] @ v[~search].T >= similarity) & (q[:, None] != s[None])
-        rows, columns = linked.any(1), linked.any(0)
-        q, s, linked = q[rows], s[columns], linked[np.ix_(rows, columns)]
-        if not len(q):
-            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-        q_root, s_root = _rooted(linked, q, s)
-        return pa.table({"a": np.concatenate([q, s]), "b": np.concatenate([q_root, s_root]), "n": np.concatenate([linked.sum(1), np.zeros(len(s), np.int64)])})
+        a, b = spanning_links(linked, q, s)
+        n = np.zeros(len(a), np.int64)
+        n[: linked.any(1).sum()] = linked.sum(1)[linked.any(1)]
+        return pa.table({"a": a, "b": b, "n": n})
 
     found = saved(both.groupBy(*keys).applyInArrow(compare, "a bigint, b bigint, n bigint"), "found")
     groups = components(found.select("a", "b"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +47,21 @@ def components(links: DataFrame) -> DataFrame:
             .distinct(),
             "small",
         )
+
+
+def spanning_links(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same ids as the matrix ``linked``: one for each linked row, then column.
+
+    Each is paired with the smallest id it reaches through the matrix.
+    """
+    has_row, has_column = linked.any(1), linked.any(0)
+    linked, rows, columns = linked[np.ix_(has_row, has_column)], rows[has_row].astype(np.int64), columns[has_column].astype(np.int64)
+    ids = np.concatenate([rows, columns])
+    top = np.iinfo(np.int64).max
+    while len(ids):
+        columns_new = np.minimum(columns, np.where(linked, rows[:, None], top).min(0))
+        rows_new = np.minimum(rows, np.where(linked, columns_new[None], top).min(1))
+        if (columns_new == columns).all() and (rows_new == rows).all():
+            break
+        rows, columns = rows_new, columns_new
+    return ids, np.concatenate([rows, columns])

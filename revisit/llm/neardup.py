@@ -9,7 +9,7 @@ a chance equal to their weighted Jaccard similarity, whatever the counts.
 Bands of the signature bring likely pairs together, and the multiset overlap of the
 shingles then decides.  Texts with the same words are one text throughout, so a page
 copied a million times costs one signature.  Within a band, members are first compared
-with the smallest id only; pairs that these links leave in different groups follow.
+with the smallest id only; texts that these links leave in different groups follow in blocks.
 """
 
 from __future__ import annotations
@@ -20,12 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revisit.llm.graph import components
+from revisit.llm.graph import components, spanning_links
 from revisit.llm.texts import add_columns, lists, mixed, per_text, saved, words
 
 SHINGLE, BANDS, ROWS = 5, 24, 5
 PLACES = BANDS * ROWS
 
+#: The most texts, and shingles, of one block when a cluster is compared.
+BLOCK_TEXTS, BLOCK_ITEMS = 256, 4_000_000
+
 _STEP, _PLACE, _ORDER, _NEXT = (np.uint64(x) for x in (0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3))
 
 
@@ -131,6 +134,71 @@ def _overlapping(pairs: DataFrame, items: DataFrame, similarity: float) -> DataF
     return pairs.where(both >= similarity * (F.size("items_a") + F.size("items_b") - both) - 1e-9).select("a", "b")
 
 
+def _links_between_groups(members: DataFrame, groups: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` that join texts of one band which ``groups`` has apart; enough of them to connect all that are linked.
+
+    Texts with a likely partner in another group are gathered with all they might be
+    linked to.  Such a cluster is cut into blocks, and each pair of blocks is compared at
+    once, so neither a task nor the output grows with the square of a cluster.
+    """
+    labelled = members.join(groups.withColumnRenamed("id", "text_id"), "text_id", "left").select(
+        "band", "text_id", "bits0", "bits1", F.coalesce("component", "text_id").alias("label")
+    )
+    split = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
+    apart = saved(labelled.join(split, "band"), "apart")
+    other = apart.select(*(F.col(c).alias(f"other_{c}") for c in ("band", "bits0", "bits1", "label")))
+    likely = (F.col("band") == F.col("other_band")) & (F.col("label") != F.col("other_label")) & _likely("bits", "other_bits", similarity)
+    active = saved(apart.join(other, likely, "left_semi").select("band", "text_id", "label"), "active")
+    least = saved(active.groupBy("band").agg(F.min("label").alias("least")), "least")
+    clusters = components(active.join(least, "band").select(F.col("label").alias("a"), F.col("least").alias("b")))
+    rows = active.select("text_id", "label").distinct().join(clusters.withColumnRenamed("id", "label"), "label")
+    rows = saved(rows.join(items.withColumnRenamed("id", "text_id"), "text_id").select("text_id", "label", "component", "items"), "clustered")
+    enough = F.greatest(F.count("label") / BLOCK_TEXTS, F.sum(F.size("items")) / BLOCK_ITEMS)
+    blocks = saved(rows.groupBy("component").agg(F.ceil(enough).cast("int").alias("blocks")), "blocks")
+    rows = rows.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int"))
+    rows = rows.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.select("component", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"), "own", "text_id", "label", "items")
+
+    def compare(table: pa.Table) -> pa.Table:
+        left = np.array(table.column("own")) == table.column("i")[0].as_py()
+        right = np.array(table.column("own")) == table.column("j")[0].as_py()
+        ids, label = np.array(table.column("text_id")), np.array(table.column("label"))
+        column = table.column("items").combine_chunks()
+        size = np.diff(np.array(column.offsets))
+        both = shared_items(np.array(column.flatten()), size, left, right)
+        linked = both >= similarity * (size[left][:, None] + size[right][None] - both) - 1e-6
+        linked &= label[left][:, None] != label[right][None]
+        return pa.table(dict(zip("ab", spanning_links(linked, ids[left], ids[right]))))
+
+    return rows.groupBy("component", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+
+
+def shared_items(items: np.ndarray, size: np.ndarray, left: np.ndarray, right: np.ndarray, width: int = 4000) -> np.ndarray:
+    """The number of items that each ``left`` list shares with each ``right`` one.
+
+    ``items`` holds the lists end to end.  Only items on both sides are laid out as a
+    matrix, ``width`` of them at a time.
+    """
+    owner = np.repeat(np.arange(len(size)), size)
+    row = [np.cumsum(side) - 1 for side in (left, right)]
+    known = np.intersect1d(items[left[owner]], items[right[owner]])
+    at = np.searchsorted(known, items).clip(0, max(0, len(known) - 1))
+    out = np.zeros((left.sum(), right.sum()), np.float32)
+    if not len(known):
+        return out
+    hit = known[at] == items
+    for low in range(0, len(known), width):
+        some = hit & (at >= low) & (at < low + width)
+        sides = []
+        for side, n in zip((left, right), row):
+            mine = some & side[owner]
+            matrix = np.zeros((side.sum(), min(width, len(known) - low)), np.float32)
+            matrix[n[owner[mine]], at[mine] - low] = 1
+            sides.append(matrix)
+        out += sides[0] @ sides[1].T
+    return out
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of near copies.
 
@@ -169,19 +237,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     first = first.groupBy(F.col("text_id").alias("b")).agg(F.min("top").alias("a"))
     links = saved(_overlapping(first, items, similarity), "links")
     groups = components(links)
-    labelled = members.join(groups.withColumnRenamed("id", "text_id"), "text_id", "left").select(
-        "band", "text_id", "bits0", "bits1", F.coalesce("component", "text_id").alias("label")
-    )
-    split = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
-    open_ = saved(labelled.join(split, "band"), "open")
-    other = open_.select("band", *(F.col(c).alias(f"other_{c}") for c in ("text_id", "bits0", "bits1", "label")))
-    rest = (
-        open_.join(other, "band")
-        .where((F.col("label") < F.col("other_label")) & _likely("bits", "other_bits", similarity))
-        .select(F.col("text_id").alias("a"), F.col("other_text_id").alias("b"))
-        .distinct()
-    )
-    more = saved(_overlapping(rest, items, similarity), "links")
+    more = saved(_links_between_groups(members, groups, items, similarity), "links")
     if not more.isEmpty():
         groups = components(links.unionByName(more))
     copied = texts.where("copies > 1").select("same0", "same1", "text_id")
