@@ -1,96 +1,78 @@
 """Merging arriving warehouse rows into a curated client-day table, latest delivery wins.
 
-The target holds one row per ``(client_id, sample_id, submission_date)``: the row
+The curated table holds one row per ``(client_id, sample_id, submission_date)``: the row
 with the latest ``ingested_at`` (ties broken by the smallest product, channel and
 dimensions, nulls first) and ``n_versions``, the rows received for the key.
 
-The target is partitioned by day and each merge rewrites only the days its batch
-touches (dynamic partition overwrite), so late rows for old days cost a rewrite of
-those days only.  Every row carries ``merged_through``, the arrival high-water mark
-of the batch that last rewrote its day.  A batch row already at or below its day's
-mark was merged before and is skipped, so re-applying a batch, or resuming after a
-stop between batches, changes nothing.  The table's last merged arrival time is the
-largest mark.
+Each batch has an id and is stored on its own, reduced to one row per key, under
+``<path>/batch=<id>``.  Applying a batch again replaces that folder, and only committed
+folders count, so neither a repeat nor a stop can lose or double a row, whatever the
+arrival times.  The curated table is the merge of all committed batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from revisit.sources.store import committed_folders, is_complete
 
 KEY = ("client_id", "sample_id", "submission_date")
 VALUES = ("app_name", "channel", "locale", "normalized_channel", "os", "normalized_os_version", "country")
 COLUMNS = (*KEY, *VALUES, "ingested_at", "n_versions")
+SCHEMA = (
+    "client_id string, sample_id int, submission_date date, app_name string, channel string, locale string, normalized_channel string, "
+    "os string, normalized_os_version string, country string, ingested_at timestamp_ntz, n_versions bigint"
+)
+
 
+def latest_deliveries(rows: DataFrame) -> DataFrame:
+    """One row per key of ``rows``, which have ``COLUMNS``.
 
-def _read_target(spark, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def last_merged(spark, path: str):
-    """The latest arrival time merged into the target, or None for a new target."""
-    target = _read_target(spark, path)
-    if target is None:
-        return None
-    return target.agg(F.max("merged_through")).first()[0]
-
-
-def merge_batch(batch: DataFrame, path: str) -> None:
-    """Merge one batch of warehouse rows (any products; rows without a bucket are ignored)."""
-    spark = batch.sparkSession
-    rows = batch.where(F.col("sample_id").isNotNull()).select(*KEY, *VALUES, "ingested_at")
-    mark = rows.agg(F.max("ingested_at")).first()[0]
-    if mark is None:
-        return
-    target = _read_target(spark, path)
-    incoming = rows.withColumn("n_versions", F.lit(1).cast("long"))
-    if target is not None:
-        seen = target.groupBy("submission_date").agg(F.max("merged_through").alias("seen"))
-        incoming = (
-            incoming.join(F.broadcast(seen), "submission_date", "left")
-            .where(F.col("seen").isNull() | (F.col("ingested_at") > F.col("seen")))
-            .select(*COLUMNS)
-        )
-        days = incoming.select("submission_date").distinct()
-        old = target.join(F.broadcast(days), "submission_date", "left_semi").select(*COLUMNS)
-        incoming = incoming.unionByName(old)
-    # The latest delivery wins, ties going to the smallest values (nulls first): the
-    # minimum of (-arrival time, values...).  One partial-then-final aggregation, so a
-    # key with very many deliveries never reaches one task whole.
+    The minimum of (-arrival time, values...) is one partial-then-final aggregation, so a
+    key with very many deliveries never reaches one task whole.
+    """
     arrival = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ingested_at)")
-    merged = (
-        incoming.groupBy(*KEY)
-        .agg(
-            F.min(F.struct((-arrival).alias("__order"), *[F.col(c) for c in VALUES], F.col("ingested_at"))).alias("__row"),
-            F.sum("n_versions").cast("long").alias("n_versions"),
-        )
-        .select(*KEY, *[F.col("__row")[c].alias(c) for c in VALUES], F.col("__row")["ingested_at"].alias("ingested_at"), "n_versions")
-        .withColumn("merged_through", F.lit(mark).cast("timestamp_ntz"))
-    )
-    if merged.isEmpty():
-        return
-    (
-        merged.hint("rebalance", "submission_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("submission_date")
-        .parquet(path)
-    )
+    latest = F.min(F.struct((-arrival).alias("order"), *VALUES, "ingested_at")).alias("latest")
+    merged = rows.groupBy(*KEY).agg(latest, F.sum("n_versions").cast("long").alias("n_versions"))
+    return merged.select(*KEY, *(F.col("latest")[c].alias(c) for c in (*VALUES, "ingested_at")), "n_versions")
+
+
+def merge_batch(batch: DataFrame, path: str, batch_id: str) -> None:
+    """Add one batch of warehouse rows (any products; rows without a bucket are ignored)."""
+    rows = batch.where(F.col("sample_id").isNotNull()).withColumn("n_versions", F.lit(1).cast("long")).select(*COLUMNS)
+    latest_deliveries(rows).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/batch={batch_id}")
+
+
+def merged_client_days(spark: SparkSession, path: str) -> DataFrame:
+    """The curated table: the latest delivery of every key over all committed batches."""
+    folders = committed_folders(spark, path)
+    return latest_deliveries(spark.read.schema(SCHEMA).parquet(*folders)) if folders else spark.createDataFrame([], SCHEMA)
+
+
+def last_merged(spark: SparkSession, path: str):
+    """The latest arrival time in the committed batches, or None without any."""
+    return merged_client_days(spark, path).agg(F.max("ingested_at")).first()[0]
 
 
 def merge_in_batches(typed: DataFrame, path: str, unit: str = "month") -> DataFrame:
     """Apply the warehouse table in arrival order, one batch per ``unit`` of ``ingested_at``.
 
-    Resumes after the last merged arrival time; returns the merged table.
+    Committed batches are skipped, except for the newest, in whose period more rows may
+    have arrived since.  Returns the merged table.
     """
     spark = typed.sparkSession
-    start = last_merged(spark, path)
-    rows = typed if start is None else typed.where(F.col("ingested_at") > F.lit(start))
-    periods = [r[0] for r in rows.select(F.date_trunc(unit, "ingested_at").alias("p")).distinct().orderBy("p").collect()]
+    begin = F.date_trunc(unit, "ingested_at").cast("timestamp_ntz")
+    periods = typed.select(begin.alias("begin")).distinct().where("begin is not null").select(
+        F.date_format("begin", "yyyyMMddHHmmss").alias("id"),
+        F.col("begin").cast("string").alias("begin"),
+        F.expr(f"timestampadd({unit}, 1, begin)").cast("string").alias("end"),
+    )
+    periods = periods.orderBy("id").collect()
+    done = [p.id for p in periods if is_complete(spark, f"{path}/batch={unit}{p.id}")]
+    arrived = F.col("ingested_at")
     for period in periods:
-        merge_batch(rows.where(F.date_trunc(unit, "ingested_at") == F.lit(period)), path)
-    return spark.read.parquet(path).select(*COLUMNS)
+        if period.id not in done[:-1]:
+            within = (arrived >= F.lit(period.begin).cast("timestamp_ntz")) & (arrived < F.lit(period.end).cast("timestamp_ntz"))
+            merge_batch(typed.where(within), path, f"{unit}{period.id}")
+    return merged_client_days(spark, path)

@@ -19,6 +19,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from revisit.functions.dates import to_date
@@ -61,6 +62,14 @@ def is_complete(spark: SparkSession, directory: str) -> bool:
     return path_exists(spark, f"{directory.rstrip('/')}/_SUCCESS")
 
 
+def committed_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders directly below ``root`` whose write committed, by name; none if there is no ``root``."""
+    if not path_exists(spark, root):
+        return []
+    fs, hpath = _fs_path(spark, root)
+    return [p for p in sorted(str(f.getPath()) for f in fs.listStatus(hpath) if f.isDirectory()) if is_complete(spark, p)]
+
+
 # --- parameters -----------------------------------------------------------------
 
 
@@ -164,12 +173,17 @@ def write_predictions(predictions: DataFrame, root: str, day) -> str:
     return path
 
 
-def read_predictions(spark: SparkSession, root: str, day=None) -> DataFrame:
-    """Read back a prediction store, or one date of it, with the date and bucket from directory names."""
+def read_predictions(spark: SparkSession, root: str, day=None, schema: StructType | None = None) -> DataFrame:
+    """Read back a prediction store, or one date of it, with the date and bucket from directory names.
+
+    A date written without rows can only be read with the ``schema`` it was written with.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, StructField(DATE_COLUMN, DateType())]))
     if day is None:
-        return spark.read.parquet(root)
-    path = date_dir(root, day)
-    return spark.read.option("basePath", root).parquet(path)
+        return reader.parquet(root)
+    return reader.option("basePath", root).parquet(date_dir(root, day))
 
 
 def preview_predictions(spark: SparkSession, root: str, day, rows: int = 5) -> DataFrame:

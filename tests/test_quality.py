@@ -114,13 +114,29 @@ def test_merge_keeps_latest_delivery_for_any_batching(spark, workdir):
 def test_merge_is_idempotent_and_resumes(spark, workdir):
     path = os.path.join(workdir, "target")
     typed = spark.createDataFrame(_typed_rows(), TYPED_SCHEMA)
-    early = typed.where(F.col("ingested_at") < T(2026, 2, 1))
-    merge.merge_batch(early, path)
-    merge.merge_batch(early, path)
-    assert merge.last_merged(spark, path) == T(2026, 1, 21, 2)
+    merge.merge_in_batches(typed.where(F.col("ingested_at") < T(2026, 1, 21)), path, "month")
     final = merge.merge_in_batches(typed, path, "month").collect()
+    again = merge.merge_in_batches(typed, path, "month").collect()
     fresh = merge.merge_in_batches(typed, os.path.join(workdir, "fresh"), "month").collect()
-    assert sorted(final) == sorted(fresh)
+    assert sorted(final) == sorted(again) == sorted(fresh)
+    assert merge.last_merged(spark, path) == max(r.ingested_at for r in fresh)
+
+
+def test_merge_keeps_rows_that_share_an_arrival_time_over_two_batches(spark, workdir):
+    rows = [(c, 1, D(2026, 1, 5), *["x"] * 7, T(2026, 1, 6)) for c in ("a", "b")]
+    for i, row in enumerate([*rows, rows[1]]):
+        merge.merge_batch(spark.createDataFrame([row], TYPED_SCHEMA), workdir, f"delivery{min(i, 1)}")
+    assert {(r.client_id, r.n_versions) for r in merge.merged_client_days(spark, workdir).collect()} == {("a", 1), ("b", 1)}
+
+
+def test_merge_counts_only_committed_batches(spark, workdir):
+    typed = spark.createDataFrame(_typed_rows(), TYPED_SCHEMA)
+    whole = merge.merge_in_batches(typed, workdir, "month").collect()
+    stopped = sorted(d for d in os.listdir(workdir) if d.startswith("batch="))[0]
+    os.rename(os.path.join(workdir, stopped, "_SUCCESS"), os.path.join(workdir, stopped, "_stopped"))
+    received = sum(r.n_versions for r in whole)
+    assert sum(r.n_versions for r in merge.merged_client_days(spark, workdir).collect()) < received
+    assert sorted(merge.merge_in_batches(typed, workdir, "month").collect()) == sorted(whole)
 
 
 def test_tie_on_arrival_takes_smallest_values(spark, workdir):
