@@ -9,31 +9,32 @@ from revisit.functions.dates import Windows
 from revisit.operators import summary
 from revisit.sources import activity as act
 
-DAY1 = dt.date(2018, 6, 1)
+DAY1 = dt.date(2026, 1, 1)
 POP = {"app_name": "Lumen", "channel": "release"}
 CATALOG_SCHEMA = (
     "client_id string, sample_id string, submission_date_s3 string, app_name string, channel string, "
     "locale string, normalized_channel string, os string, normalized_os_version string, country string"
 )
-SEVEN = {
-    "Beginning_end": [1, 3, 10],
-    "Beginning_end_extra": [0, 1, 3, 10, 11],
-    "Before_beginning": [0],
-    "Halfway_start": [5, 6, 11],
-    "Every_day": list(range(11)),
-    "One_time_returner": [3, 4],
-    "No_returns": [3],
+# Active days of made-up clients; the model window has days 1 to 12, the holdout days 13 and 14.
+CLIENTS = {
+    "single_visit": [6],
+    "first_and_last_day": [1, 12],
+    "also_outside": [0, 2, 5, 12, 15],
+    "gap_then_holdout": [4, 5, 9, 13, 14],
+    "last_day_then_holdout": [12, 14],
+    "short_stay": [7, 8],
+    "holdout_only": [13],
 }
 # client: frequency, recency, n, min day, max day, holdout days
 EXPECTED = {
-    "Beginning_end": (2, 9, 9, 1, 10, 0),
-    "Beginning_end_extra": (2, 9, 9, 1, 10, 1),
-    "Halfway_start": (1, 1, 5, 5, 6, 1),
-    "Every_day": (9, 9, 9, 1, 10, 0),
-    "One_time_returner": (1, 1, 7, 3, 4, 0),
-    "No_returns": (0, 0, 7, 3, 3, 0),
+    "single_visit": (0, 0, 6, 6, 6, 0),
+    "first_and_last_day": (1, 11, 11, 1, 12, 0),
+    "also_outside": (2, 10, 10, 2, 12, 0),
+    "gap_then_holdout": (2, 5, 8, 4, 9, 2),
+    "last_day_then_holdout": (0, 0, 0, 12, 12, 1),
+    "short_stay": (1, 1, 5, 7, 8, 0),
 }
-WINDOWS = Windows(dt.date(2018, 6, 11), 10, 1)
+WINDOWS = Windows(dt.date(2026, 1, 13), 12, 2)
 
 
 def day(i):
@@ -49,8 +50,8 @@ def catalog_rows(spark, rows):
     return spark.createDataFrame(rows, CATALOG_SCHEMA)
 
 
-def seven(spark, extra=()):
-    rows = [row(c, i) for c, days in SEVEN.items() for i in days] + list(extra)
+def clients(spark, extra=()):
+    rows = [row(c, i) for c, days in CLIENTS.items() for i in days] + list(extra)
     return catalog_rows(spark, rows)
 
 
@@ -62,8 +63,8 @@ def as_dict(df):
     return {r.client_id: r for r in df.collect()}
 
 
-def test_seven_clients_exact(spark):
-    got = as_dict(summary.rfn_table(extract(seven(spark)), WINDOWS))
+def test_clients_exact(spark):
+    got = as_dict(summary.rfn_table(extract(clients(spark)), WINDOWS))
     assert set(got) == set(EXPECTED)
     for client, (x, t, n, lo, hi, ho) in EXPECTED.items():
         r = got[client]
@@ -72,25 +73,25 @@ def test_seven_clients_exact(spark):
 
 
 def test_repeats_and_other_populations_do_not_count(spark):
-    extra = [row("No_returns", 3)] * 3 + [row("One_time_returner", 4)] * 2
-    extra += [row("No_returns", 5, app="lumen"), row("No_returns", 6, channel="beta"), row("No_returns", 7, app=None)]
-    got = as_dict(summary.rfn_table(extract(seven(spark, extra)), WINDOWS))
-    assert (got["No_returns"].frequency, got["No_returns"].recency) == (0, 0)
-    assert got["One_time_returner"].frequency == 1
+    extra = [row("single_visit", 6)] * 3 + [row("short_stay", 8)] * 2
+    extra += [row("single_visit", 5, app="lumen"), row("single_visit", 6, channel="beta"), row("single_visit", 7, app=None)]
+    got = as_dict(summary.rfn_table(extract(clients(spark, extra)), WINDOWS))
+    assert (got["single_visit"].frequency, got["single_visit"].recency) == (0, 0)
+    assert got["short_stay"].frequency == 1
 
 
 def test_malformed_days_and_buckets_are_dropped(spark):
     extra = [
-        row("No_returns", 5, text="2018-06-05"),
-        row("No_returns", 5, text="20181301"),
-        row("No_returns", 5, text="2O180605"),
-        row("No_returns", 5, text=""),
-        row("No_returns", 6, bucket=None),
-        row("No_returns", 6, bucket="100"),
-        row("No_returns", 6, bucket="x"),
+        row("single_visit", 5, text="2026-01-05"),
+        row("single_visit", 5, text="20261301"),
+        row("single_visit", 5, text="2O260105"),
+        row("single_visit", 5, text=""),
+        row("single_visit", 8, bucket=None),
+        row("single_visit", 8, bucket="100"),
+        row("single_visit", 8, bucket="x"),
     ]
-    got = as_dict(summary.rfn_table(extract(seven(spark, extra)), WINDOWS))
-    assert (got["No_returns"].frequency, got["No_returns"].n) == (0, 7)
+    got = as_dict(summary.rfn_table(extract(clients(spark, extra)), WINDOWS))
+    assert (got["single_visit"].frequency, got["single_visit"].n) == (0, 6)
 
 
 def test_first_day_dimension_rule(spark):
@@ -107,20 +108,20 @@ def test_first_day_dimension_rule(spark):
 
 
 def test_client_in_two_buckets_gets_two_rows_with_shared_holdout(spark):
-    rows = [row("c", 2, bucket="3"), row("c", 4, bucket="7"), row("c", 11, bucket="3"), row("only_holdout", 11)]
+    rows = [row("c", 2, bucket="3"), row("c", 4, bucket="7"), row("c", 13, bucket="3"), row("only_holdout", 13)]
     out = summary.rfn_table(extract(catalog_rows(spark, rows)), WINDOWS).collect()
     assert sorted((r.sample_id, r.n_holdout) for r in out) == [(3, 1), (7, 1)]
 
 
 def test_full_holdout_is_counted(spark):
-    w = Windows(dt.date(2018, 6, 11), 10, 3)
+    w = Windows(day(11), 10, 3)
     rows = [row("d", 5), row("d", 11), row("d", 12), row("d", 13), row("d", 14)]
     out = summary.rfn_table(extract(catalog_rows(spark, rows), w), w).first()
     assert out.n_holdout == 3
 
 
 def test_result_does_not_depend_on_partitioning(spark):
-    raw = seven(spark)
+    raw = clients(spark)
     a = sorted(summary.rfn_table(extract(raw), WINDOWS).collect())
     b = sorted(summary.rfn_table(extract(raw.repartition(7).sortWithinPartitions(F.rand(3))), WINDOWS).collect())
     assert a == b
@@ -136,9 +137,9 @@ def test_windows():
 
 
 def test_split_windows_without_holdout(spark):
-    w = Windows(dt.date(2018, 6, 11), 10, 0)
-    out = {r.window: r for r in summary.split_windows(extract(seven(spark), w), w).collect()}
-    assert out["holdout"].last_day == dt.date(2018, 6, 10)
+    w = Windows(day(13), 12, 0)
+    out = {r.window: r for r in summary.split_windows(extract(clients(spark), w), w).collect()}
+    assert out["holdout"].last_day == day(12)
     assert (out["holdout"].n_rows, out["holdout"].n_clients) == (0, 0)
     assert out["model"].n_clients == 6
 
