@@ -55,11 +55,15 @@ def training_population(histogram: DataFrame, minimum: int = 50000, count_col: s
     ).withColumn("passed", F.col("n_users") > F.lit(int(minimum)))
 
 
+class TooFewClients(ValueError):
+    """The sampled population does not exceed the minimum of a fit."""
+
+
 def check_population(histogram: DataFrame, minimum: int = 50000, count_col: str = "n_users") -> int:
-    """Raise ``ValueError`` naming both numbers unless the population exceeds ``minimum``."""
+    """Raise ``TooFewClients`` naming both numbers unless the population exceeds ``minimum``."""
     row = training_population(histogram, minimum, count_col).first()
     if not row["passed"]:
-        raise ValueError(
+        raise TooFewClients(
             f"not enough clients to fit: {row['n_users']} sampled clients, need more than {int(minimum)}"
         )
     return int(row["n_users"])

@@ -1,4 +1,4 @@
--- Bucket 42 R/F/N over the 120 days before 2026-02-23 with the 7-day holdout count of the client.
+-- R/F/N over the 120 days before 2026-02-23 with the 7-day holdout count of the client over all its buckets.
 WITH parsed AS (
     SELECT client_id,
         CASE WHEN regexp_full_match(sample_id, '[0-9]{1,9}') AND TRY_CAST(sample_id AS INTEGER) BETWEEN 0 AND 99
@@ -14,12 +14,12 @@ rows AS (
 ),
 model AS (
     SELECT client_id, bucket, min(day) AS min_day, max(day) AS max_day, count(DISTINCT day) AS n_days
-    FROM rows WHERE day >= DATE '2025-10-26' AND day < DATE '2026-02-23' AND bucket = 42
+    FROM rows WHERE day >= DATE '2025-10-26' AND day < DATE '2026-02-23'
     GROUP BY client_id, bucket
 ),
 holdout AS (
     SELECT client_id, count(DISTINCT day) AS n_holdout FROM rows
-    WHERE day BETWEEN DATE '2026-02-23' AND DATE '2026-03-01' AND bucket = 42 GROUP BY client_id
+    WHERE day BETWEEN DATE '2026-02-23' AND DATE '2026-03-01' GROUP BY client_id
 )
 SELECT m.client_id, m.bucket AS sample_id,
     CAST(date_diff('day', min_day, max_day) AS BIGINT) AS recency,

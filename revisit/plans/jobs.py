@@ -26,6 +26,7 @@ from revisit.functions.model import DEFAULT_HORIZONS, ModelParams
 from revisit.operators.fitting import (
     DEFAULT_PENALTY,
     START_VALUES,
+    TooFewClients,
     check_population,
     fit_histograms,
     sample_clients,
@@ -220,7 +221,7 @@ def fit_backfill(
         try:
             fit_job(spark, day, param_root, activity, **fit_options)
             ran.append(day)
-        except ValueError as exc:
+        except TooFewClients as exc:
             failed[day] = str(exc)
             log.warning("fit for %s skipped: %s", day, exc)
     if not ran and not skipped:
@@ -306,14 +307,16 @@ def predict_job(
     """Score every client as of ``run_date`` and write ``<pred_root>/submission_date_s3=R/sample_id=k``.
 
     Rerunning a date replaces its whole directory and leaves other dates alone.
-    Returns the rows read back from the written output, and logs a short preview.
+    Returns the rows read back from the written output (none if no client matched), and
+    logs a short preview.
     """
     scored = predictions(spark, run_date, params, activity, model_days, buckets, dimensions, horizons, score_tables)
     columns = scored.columns
     write_predictions(scored, pred_root, run_date)
-    back = read_predictions(spark, pred_root, run_date).select(*columns)
-    if preview_rows and log.isEnabledFor(logging.INFO):
-        log.info("written %s:\n%s", date_dir(pred_root, run_date), back.orderBy("client_id", "sample_id").limit(preview_rows).toPandas())
+    back = read_predictions(spark, pred_root, run_date, scored.schema).select(*columns)
+    if preview_rows:
+        first = back.orderBy("client_id", "sample_id").limit(preview_rows).collect()
+        log.info("written %s:\n%s", date_dir(pred_root, run_date), "\n".join(map(str, first)))
     return back
 
 

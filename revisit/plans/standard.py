@@ -136,9 +136,9 @@ def holdout_counts(spark, tables_dir):
 
 
 def attach_holdout(spark, tables_dir):
-    """R/F/N of bucket 42 before 2026-02-23 with its 7-day holdout count."""
+    """R/F/N before 2026-02-23 with each client's 7-day holdout count over all its buckets."""
     w = Windows(FIT_RUN_DATE, 120, 7)
-    return _rfn(spark, tables_dir, w, (), [42]).select(
+    return _rfn(spark, tables_dir, w).select(
         "client_id", "sample_id", "recency", "frequency", "n", "n_holdout"
     )
 
@@ -209,20 +209,7 @@ def score_clients(spark, tables_dir):
     w = Windows(SCORING_HOLDOUT_START, 120, 0)
     rfn = _rfn(spark, tables_dir, w, act.DEFAULT_DIMENSIONS, with_holdout=False)
     return scoring.score_clients(rfn, EXAMPLE_PARAMS, window_days=120).select(
-        "client_id",
-        "sample_id",
-        "recency",
-        "frequency",
-        "num_opportunities",
-        "max_day",
-        "min_day",
-        "country",
-        "prob_active",
-        "e_total_days_in_next_7_days",
-        "e_total_days_in_next_28_days",
-        "prob_daily_usage",
-        "prob_daily_leave",
-        "prob_mau",
+        *summary.KEYS, "recency", "frequency", "num_opportunities", "max_day", "min_day", *act.DEFAULT_DIMENSIONS, *scoring.score_names()
     )
 
 
@@ -332,22 +319,28 @@ def order_client_scores(spark, tables_dir):
 # --- jobs and stores -------------------------------------------------------------------------
 
 
+#: Fits on every client of every bucket instead of the nightly job's small sample.
+WHOLE_POPULATION = {"buckets": range(100), "fraction": 1.0, "minimum": 1}
+
+
 def fit_job(spark, tables_dir):
-    """Nightly fit for 2026-02-23 on bucket 42 (raises when the population guard fails)."""
+    """Fit for 2026-02-23 on all clients, saved under its date."""
     root = scratch_root(spark, "params")
-    return jobs.fit_job(spark, FIT_RUN_DATE, root, catalog_input(tables_dir))
+    return jobs.fit_job(spark, FIT_RUN_DATE, root, catalog_input(tables_dir), **WHOLE_POPULATION)
 
 
 def fit_job_typed(spark, tables_dir):
-    """Nightly fit for 2026-02-23 reading the warehouse form (raises when the guard fails)."""
+    """The same fit reading the warehouse form."""
     root = scratch_root(spark, "params")
-    return jobs.fit_job(spark, FIT_RUN_DATE, root, warehouse_input(tables_dir))
+    return jobs.fit_job(spark, FIT_RUN_DATE, root, warehouse_input(tables_dir), **WHOLE_POPULATION)
 
 
 def fit_backfill(spark, tables_dir):
     """Weekly fits 2026-01-05..2026-02-23; dates failing the population guard give no row."""
     root = scratch_root(spark, "params")
-    return jobs.fit_backfill(spark, dt.date(2026, 1, 5), FIT_RUN_DATE, root, catalog_input(tables_dir)).rows
+    return jobs.fit_backfill(
+        spark, dt.date(2026, 1, 5), FIT_RUN_DATE, root, catalog_input(tables_dir), **WHOLE_POPULATION
+    ).rows
 
 
 def _predict(spark, tables_dir, src: jobs.ActivityInput, run_date=PREDICT_RUN_DATE, root=None) -> DataFrame:
@@ -464,8 +457,8 @@ def expected_daily_active_forecast(spark, tables_dir):
     return reports.expected_daily_active_forecast(_activity(spark, tables_dir, w), w, params, 28)
 
 
-def _predictions(spark, tables_dir) -> DataFrame:
-    return jobs.predictions(spark, PREDICT_RUN_DATE, table(spark, tables_dir, "model_params"), catalog_input(tables_dir))
+def _predictions(spark, tables_dir, run_date=PREDICT_RUN_DATE) -> DataFrame:
+    return jobs.predictions(spark, run_date, table(spark, tables_dir, "model_params"), catalog_input(tables_dir))
 
 
 def segment_retention_summary(spark, tables_dir):
