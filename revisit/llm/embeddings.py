@@ -8,7 +8,7 @@ and compares the vector with everything stored there.
 The number of visits is measured on vectors at just the wanted similarity, the hardest to
 find.  Large cells are cut into blocks, and so are the searches that visit them; each pair
 of blocks is one bounded matrix product, which returns counts and a spanning set of links
-instead of pairs.
+instead of pairs.  Equal vectors are one vector throughout, with its number of copies.
 """
 
 from __future__ import annotations
@@ -87,11 +87,17 @@ def linked_vectors(vectors: DataFrame, similarity: float = 0.93, sample_rows: in
     usable = vectors.where("vec_id is not null and label is not null and embedding is not null")
     usable = usable.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("v")).dropDuplicates(["vec_id"])
     usable = usable.withColumn("norm", norm).where("norm > 0 and norm < double('infinity')")
-    usable = saved(usable.select("vec_id", "label", F.transform("v", lambda x: x / F.col("norm")).alias("v")), "vectors")
-    sample = usable.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("v").collect()
+    usable = usable.select("vec_id", "label", F.transform("v", lambda x: x / F.col("norm")).alias("v"))
+    same = [F.xxhash64(F.lit(i), "label", "v").alias(f"same{i}") for i in (0, 1)]
+    usable = saved(usable.select("*", *same), "vectors")
+    distinct = usable.groupBy("same0", "same1").agg(
+        F.min("vec_id").alias("vec_id"), F.count("vec_id").alias("copies"), F.first("label").alias("label"), F.first("v").alias("v")
+    )
+    distinct = saved(distinct, "distinct")
+    sample = distinct.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("v").collect()
     lengths = np.array([len(r.v) for r in sample], np.int64)
     width = int(np.bincount(lengths).argmax()) if len(lengths) else 1
-    total = usable.count()
+    total = distinct.count()
     index = fit_index(
         np.array([r.v for r in sample if len(r.v) == width]).reshape(-1, width), int(np.clip(np.sqrt(total / 1000), 4, 256)), similarity
     )
@@ -105,20 +111,21 @@ def linked_vectors(vectors: DataFrame, similarity: float = 0.93, sample_rows: in
                 near = np.argpartition(grid, min(index.visits, grid.shape[1]) - 1, axis=1)[:, : index.visits]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("vec_id").slice(at, len(part)), batch.column("label").slice(at, len(part)),
+                        *(batch.column(c).slice(at, len(part)) for c in ("vec_id", "label", "copies")),
                         pa.array([row.tobytes() for row in part], pa.binary()),
                         pa.array(grid.argmin(1), pa.int32()),
                         pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1) * near.shape[1], pa.int32()), pa.array(near.ravel(), pa.int32())),
                     ],
-                    names=["vec_id", "label", "v", "home", "near"],
+                    names=["vec_id", "label", "copies", "v", "home", "near"],
                 )
 
     label = vectors.schema["label"].dataType.simpleString()
     placed = saved(
-        usable.where(F.size("v") == width).mapInArrow(place, f"vec_id bigint, label {label}, v binary, home int, near array<int>"), "placed"
+        distinct.where(F.size("v") == width).mapInArrow(place, f"vec_id bigint, label {label}, copies bigint, v binary, home int, near array<int>"),
+        "placed",
     )
-    searches = placed.select("vec_id", "label", "v", F.explode("near").alias("cell"))
-    stored = placed.select("vec_id", "label", "v", F.col("home").alias("cell"))
+    searches = placed.select("vec_id", "label", "copies", "v", F.explode("near").alias("cell"))
+    stored = placed.select("vec_id", "label", "copies", "v", F.col("home").alias("cell"))
     blocks = lambda n, size: F.ceil(F.count("cell") / size).cast("int").alias(n)
     sizes = saved(
         stored.groupBy("label", "cell").agg(blocks("stored_blocks", STORED_BLOCK))
@@ -129,7 +136,9 @@ def linked_vectors(vectors: DataFrame, similarity: float = 0.93, sample_rows: in
     searches = searches.join(sizes, ["label", "cell"]).withColumn("q", slot("search_blocks")).withColumn("s", every("stored_blocks"))
     stored = stored.join(sizes, ["label", "cell"]).withColumn("s", slot("stored_blocks")).withColumn("q", every("search_blocks"))
     keys = ["label", "cell", "s", "q"]
-    both = searches.select(*keys, "vec_id", "v", F.lit(True).alias("search")).unionByName(stored.select(*keys, "vec_id", "v", F.lit(False).alias("search")))
+    both = searches.select(*keys, "vec_id", "copies", "v", F.lit(True).alias("search")).unionByName(
+        stored.select(*keys, "vec_id", "copies", "v", F.lit(False).alias("search"))
+    )
 
     def compare(table: pa.Table) -> pa.Table:
         search = np.array(table.column("search"))
@@ -139,17 +148,25 @@ def linked_vectors(vectors: DataFrame, similarity: float = 0.93, sample_rows: in
         linked = (v[search] @ v[~search].T >= similarity) & (q[:, None] != s[None])
         a, b = spanning_links(linked, q, s)
         n = np.zeros(len(a), np.int64)
-        n[: linked.any(1).sum()] = linked.sum(1)[linked.any(1)]
+        n[: linked.any(1).sum()] = (linked @ np.array(table.column("copies"))[~search])[linked.any(1)]
         return pa.table({"a": a, "b": b, "n": n})
 
     found = saved(both.groupBy(*keys).applyInArrow(compare, "a bigint, b bigint, n bigint"), "found")
     groups = components(found.select("a", "b"))
-    counts = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n"))
+    counts = found.groupBy(F.col("a").alias("least")).agg(F.sum("n").alias("n"))
+    copied = distinct.where("copies > 1 and size(v) = " + str(width)).select("same0", "same1", F.col("vec_id").alias("least"), "copies")
+    least = usable.select("vec_id", "same0", "same1").join(copied, ["same0", "same1"], "inner").select("vec_id", "least", "copies")
     return (
         vectors.select("vec_id")
-        .join(counts, "vec_id", "left")
-        .join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
-        .select("vec_id", F.coalesce("n", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+        .join(least, "vec_id", "left")
+        .withColumn("least", F.coalesce("least", "vec_id"))
+        .join(counts, "least", "left")
+        .join(groups.withColumnRenamed("id", "least"), "least", "left")
+        .select(
+            "vec_id",
+            (F.coalesce("n", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+            F.coalesce("component", "least").alias("component_id"),
+        )
         .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
     )
 
