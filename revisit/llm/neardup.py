@@ -21,23 +21,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revisit.llm.graph import components, spanning_links
-from revisit.llm.texts import add_columns, lists, mixed, per_text, saved, words
+from revisit.llm.texts import Words, add_columns, lists, mixed, per_text, saved, words
 
 SHINGLE, BANDS, ROWS = 5, 24, 5
 PLACES = BANDS * ROWS
 
+#: About how many points of the Poisson processes are drawn in one step.
+POINTS = 1 << 15
+
 #: The most texts, and shingles, of one block when a cluster is compared.
 BLOCK_TEXTS, BLOCK_ITEMS = 256, 4_000_000
 
 _STEP, _PLACE, _ORDER, _NEXT = (np.uint64(x) for x in (0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3))
 
 
-def shingles(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingles(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(text number, hash, count)`` of the distinct shingles, by text.
 
     Case and punctuation do not count.  A text of fewer than five words is one shingle.
     """
-    found = words(data, starts)
     text, n = found.texts(), len(found.hash)
     last = found.starts[1:][text]
     at = np.arange(n)
@@ -72,17 +74,24 @@ def signatures(text: np.ndarray, value: np.ndarray, count: np.ndarray, n: int, p
     todo = np.ones(len(element), bool)
     while todo.any():
         k, t, o, w, b, c = key[todo], np.zeros(todo.sum()), owner[todo], width[todo], low[todo], top[todo]
-        seen = []
+        seen, drawn = [], 0
         while len(k):
-            k = mixed(k + _STEP)
-            t = t - np.log(((k >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53) / (places * w)
-            keep = t <= horizon[o]
-            k, t, o, w, b, c = (x[keep] for x in (k, t, o, w, b, c))
-            h = mixed(k ^ _PLACE)
-            below = b + w * ((h & np.uint64(0xFFFFFFFF)).astype(np.float64) * 2.0**-32) < c
-            slot = o[below] * places + ((h[below] >> np.uint64(32)) % np.uint64(places)).astype(np.int64)
-            np.minimum.at(best, slot, t[below])
-            seen.append((slot, t[below], h[below]))
+            # The fewer processes are still open, the more points of each are drawn at once.
+            several = max(1, min(64, POINTS // len(k)))
+            point = mixed(k[:, None] + np.arange(drawn + 1, drawn + several + 1, dtype=np.uint64) * _STEP)
+            time = -np.log(((point >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53) / (places * w)[:, None]
+            time[:, 0] += t
+            np.cumsum(time, axis=1, out=time)
+            row, column = np.nonzero(time <= horizon[o][:, None])
+            h, when = mixed(point[row, column] ^ _PLACE), time[row, column]
+            below = b[row] + w[row] * ((h & np.uint64(0xFFFFFFFF)).astype(np.float64) * 2.0**-32) < c[row]
+            h, when = h[below], when[below]
+            slot = o[row[below]] * places + ((h >> np.uint64(32)) % np.uint64(places)).astype(np.int64)
+            np.minimum.at(best, slot, when)
+            seen.append((slot, when, h))
+            drawn += several
+            keep = time[:, -1] <= horizon[o]
+            k, t, o, w, b, c = (x[keep] for x in (k, time[:, -1], o, w, b, c))
         for slot, t, h in seen:
             first = best[slot] == t
             out[slot[first]] = h[first]
@@ -101,7 +110,7 @@ def _sketch(data: np.ndarray, starts: np.ndarray) -> list:
     place = np.arange(len(found.hash)) - found.starts[:-1][found.texts()]
     ordered = mixed(found.hash + (place.astype(np.uint64) + np.uint64(1)) * _ORDER)
     same = [per_text(x, found.starts).view(np.int64) for x in (ordered, mixed(ordered ^ _NEXT))]
-    sign = signatures(*shingles(data, starts), n)
+    sign = signatures(*shingles(found), n)
     bits = np.packbits((sign & np.uint64(1)).astype(np.uint8), axis=1)
     bits = np.pad(bits, ((0, 0), (0, 16 - bits.shape[1]))).copy().view(np.int64)
     band = np.zeros((n, BANDS), np.uint64)
@@ -113,7 +122,7 @@ def _sketch(data: np.ndarray, starts: np.ndarray) -> list:
 
 def _multiset(data: np.ndarray, starts: np.ndarray) -> list:
     """Each text's shingles as a set of ints: the i-th repeat of a shingle is an item of its own."""
-    text, value, count = shingles(data, starts)
+    text, value, count = shingles(words(data, starts))
     repeat = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     items = (mixed(np.repeat(value, count) + repeat.astype(np.uint64) * _STEP) >> np.uint64(32)).astype(np.uint32).view(np.int32)
     return [lists(items, np.concatenate([[0], np.cumsum(np.bincount(text, count, len(starts) - 1))]).astype(np.int64), pa.int32())]
