@@ -296,3 +296,32 @@ def param_history_changes(params: DataFrame) -> DataFrame:
             "change_delta",
         )
     )
+
+
+def score_drift(before: DataFrame, after: DataFrame, scores: Iterable[str], segments: Iterable[str] = ("country", "os")) -> DataFrame:
+    """Mean of every score per segment on two prediction dates, and their ratio.
+
+    A null segment value is a value of its own.  Segments found on one date only are kept,
+    with a count of 0 and null means for the other.
+    """
+    names, keys = list(scores), list(segments)
+    rows = before.select(*keys, *names, F.lit(False).alias("later")).unionByName(
+        after.select(*keys, *names, F.lit(True).alias("later"))
+    )
+    later = F.col("later")
+    means = [
+        F.struct(
+            F.lit(name).alias("score"),
+            F.avg(F.when(~later, F.col(name))).alias("mean_before"),
+            F.avg(F.when(later, F.col(name))).alias("mean_after"),
+        )
+        for name in names
+    ]
+    wide = rows.groupBy(*keys).agg(
+        F.count_if(~later).alias("n_before"), F.count_if(later).alias("n_after"), F.array(*means).alias("means")
+    )
+    return (
+        wide.select(*keys, "n_before", "n_after", F.inline("means"))
+        .select(*keys, "score", "n_before", "n_after", "mean_before", "mean_after")
+        .withColumn("ratio", F.try_divide("mean_after", "mean_before"))
+    )

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisit.functions.dates import Windows, to_date
-from revisit.functions.model import DEFAULT_HORIZONS, ModelParams
+from revisit.functions.model import DEFAULT_HORIZONS, ModelParams, expected_days_column
 from revisit.operators.fitting import (
     DEFAULT_PENALTY,
     START_VALUES,
@@ -372,3 +372,77 @@ def score_client_days(
     ).select("client_id", "sample_id", "submission_date")
     shared = score_tables.get(spark, values, model_days, horizons) if score_tables is not None else None
     return scored_summary(rfn_table(rows, windows, (), with_holdout=False), values, model_days, horizons, shared)
+
+
+def fit_holdout_check(
+    spark: SparkSession,
+    run_date,
+    activity: ActivityInput,
+    model_days: int = 120,
+    holdout_days: int = 28,
+    penalty: float = DEFAULT_PENALTY,
+) -> DataFrame:
+    """Fit with the last ``holdout_days`` before ``run_date`` held back, and set the activity it implies beside the actual one.
+
+    All clients seen before the holdout count.  Nothing is saved to a parameter store.
+    Raises ``RuntimeError`` when the fit stops before it reaches the minimum.
+    """
+    day = to_date(run_date)
+    windows = Windows(day - dt.timedelta(days=holdout_days), model_days, holdout_days)
+    rfn = rfn_table(activity.extract(spark, windows.model_start, windows.extract_end, None), windows)
+    patterns = reliable_checkpoint(
+        rfn.groupBy("recency", "frequency", "n").agg(
+            F.count("n").alias("n_custs"), F.sum("n_holdout").alias("days"), F.count_if(F.col("n_holdout") >= 1).alias("active")
+        )
+    )
+    check_population(patterns, 0, "n_custs")
+    fit = fit_histograms(patterns.select("recency", "frequency", "n", "n_custs"), (), penalty, START_VALUES, "n_custs")[0]
+    if not fit["converged"]:
+        raise RuntimeError(f"the fit for {day} stopped after {fit['iterations']} steps without reaching the minimum")
+    expected = expected_days_column(holdout_days)
+    scored = score_clients(
+        patterns, [fit[name] for name in PARAM_NAMES], (holdout_days,), holdout_days, model_days,
+        scores=[expected, "prob_mau"], publish=False,
+    )
+    return scored.agg(
+        F.sum("n_custs").alias("n_users"),
+        F.sum(F.col("n_custs") * F.col(expected)).alias("predicted_days"),
+        F.sum("days").alias("actual_days"),
+        F.sum(F.col("n_custs") * F.col("prob_mau")).alias("predicted_active"),
+        F.sum("active").alias("actual_active"),
+    ).select(F.lit(day).alias(DATE_COLUMN), *(F.lit(fit[name]).alias(name) for name in PARAM_NAMES), "*")
+
+
+def roll_last_seen(spark: SparkSession, activity: ActivityInput, root: str, start, end, redo: bool = False) -> DataFrame:
+    """Each client's last 28 days of activity on every day ``start..end``, one saved table per day.
+
+    ``days_seen`` has one bit per day, the lowest for the day itself.  A day is carried
+    forward from the table of the day before and reads only its own activity; the first
+    day, with no such table, reads 28 days.  Finished days are skipped, so a stopped run
+    resumes; with ``redo`` the days given are replaced, and no others.
+    """
+    keys, whole = ["client_id", "sample_id"], (1 << 28) - 1
+    schema = "client_id string, sample_id int, days_seen bigint"
+    days = dates_between(start, end)
+    for day in days:
+        path, previous = date_dir(root, day), date_dir(root, day - dt.timedelta(days=1))
+        if is_complete(spark, path) and not redo:
+            continue
+        carried = is_complete(spark, previous)
+        rows = activity.extract(spark, day if carried else day - dt.timedelta(days=27), day + dt.timedelta(days=1), None)
+        seen = rows.select(*keys, F.expr(f"shiftleft(1L, date_diff(date'{day}', submission_date))").alias("days_seen"))
+        if carried:
+            older = spark.read.schema(schema).parquet(previous)
+            seen = seen.unionByName(older.withColumn("days_seen", F.shiftleft("days_seen", 1).bitwiseAND(F.lit(whole))))
+        seen.groupBy(*keys).agg(F.bit_or("days_seen").alias("days_seen")).where("days_seen <> 0").write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).parquet(path)
+    saved = spark.read.schema(f"{schema}, {DATE_COLUMN} date").option("basePath", root).parquet(*(date_dir(root, d) for d in days))
+    return saved.select(
+        F.col(DATE_COLUMN).alias("submission_date"),
+        *keys,
+        "days_seen",
+        F.expr("bit_count((days_seen & -days_seen) - 1)").alias("days_since_seen"),
+        F.expr("bit_count(days_seen & 127)").alias("active_days_7"),
+        F.expr("bit_count(days_seen)").alias("active_days_28"),
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from revisit.functions.dates import Windows
 from revisit.functions.model import ModelParams
-from revisit.operators import fitting, quality, reports, scoring, summary
+from revisit.operators import fitting, quality, reports, retention, scoring, summary
 from revisit.operators.merge import merge_in_batches
 from revisit.plans import jobs
 from revisit.sources import activity as act
@@ -580,7 +580,41 @@ def approx_country_clients(spark, tables_dir):
     return quality.approx_country_clients(_activity(spark, tables_dir, w, ["country"]))
 
 
-def flagship(spark, tables_dir):
-    """The headline example: purchasers still active and their expected purchase days."""
-    return entry_purchase_scores(spark, tables_dir)
+def fit_holdout_check(spark, tables_dir):
+    """Fit for 2026-02-23 with its last 28 days held back, against the activity of those days."""
+    return jobs.fit_holdout_check(spark, FIT_RUN_DATE, catalog_input(tables_dir))
 
+
+def score_drift(spark, tables_dir):
+    """Change of every mean score per country and OS from the stored scores of 2026-02-27 to those of 2026-02-28."""
+    root = scratch_root(spark, "predictions")
+    dates = PREDICT_RUN_DATE - dt.timedelta(days=1), PREDICT_RUN_DATE
+    for day in dates:
+        _predict(spark, tables_dir, catalog_input(tables_dir), day, root)
+    before, after = (store.stored_predictions(spark, root, day) for day in dates)
+    return reports.score_drift(before, after, scoring.score_names())
+
+
+def roll_last_seen(spark, tables_dir):
+    """The last 28 days of activity of every client on each day 2026-02-22..2026-02-28, rolled forward day by day."""
+    root = scratch_root(spark, "last_seen")
+    return jobs.roll_last_seen(spark, catalog_input(tables_dir), root, dt.date(2026, 2, 22), PREDICT_RUN_DATE)
+
+
+#: The full weeks, Monday to Sunday, that the weekly reports cover.
+FIRST_MONDAY, WEEKS = dt.date(2025, 9, 1), 30
+
+
+def _weekly_activity(spark, tables_dir) -> DataFrame:
+    end = FIRST_MONDAY + dt.timedelta(weeks=WEEKS)
+    return act.scan_compact_dates(table(spark, tables_dir, "clients_daily"), FIRST_MONDAY, end, dimensions=())
+
+
+def cohort_retention(spark, tables_dir):
+    """Share of each week's new clients that is active in every later week, 2025-09-01..2026-03-29."""
+    return retention.cohort_retention(_weekly_activity(spark, tables_dir), FIRST_MONDAY, WEEKS)
+
+
+def weekly_client_flows(spark, tables_dir):
+    """New, retained, returned and lapsed clients of each week, 2025-09-01..2026-03-29."""
+    return retention.weekly_client_flows(_weekly_activity(spark, tables_dir), FIRST_MONDAY, WEEKS)

@@ -186,6 +186,13 @@ def read_predictions(spark: SparkSession, root: str, day=None, schema: StructTyp
     return reader.option("basePath", root).parquet(date_dir(root, day))
 
 
+def stored_predictions(spark: SparkSession, root: str, day) -> DataFrame:
+    """The scores stored for a date; raises ``FileNotFoundError`` when that date was never fully written."""
+    if not is_complete(spark, date_dir(root, day)):
+        raise FileNotFoundError(f"no predictions for {to_date(day)} in {root}")
+    return read_predictions(spark, root, day)
+
+
 def preview_predictions(spark: SparkSession, root: str, day, rows: int = 5) -> DataFrame:
     """The ``rows`` rows of a written date with the smallest (client_id, sample_id), for a quick check."""
     df = read_predictions(spark, root, day).drop(DATE_COLUMN)
