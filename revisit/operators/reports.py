@@ -220,18 +220,16 @@ def at_risk_top_clients(predictions: DataFrame, min_frequency: int = 20, k: int
 def prob_active_distribution(predictions: DataFrame, bins: int = 10) -> DataFrame:
     """Rows and mean prob_mau per bucket and equal-width prob_active bin, empty bins included."""
     bin_col = F.least(F.floor(F.col("prob_active") * bins), F.lit(bins - 1)).cast("int")
-    counts = predictions.groupBy("sample_id", bin_col.alias("bin")).agg(
-        F.count(F.lit(1)).cast("long").alias("n_clients"), F.avg("prob_mau").alias("mean_prob_mau")
-    )
-    grid = predictions.select("sample_id").distinct().withColumn(
-        "bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))
-    )
-    return grid.join(counts, ["sample_id", "bin"], "left").select(
-        "sample_id",
-        "bin",
-        F.coalesce("n_clients", F.lit(0).cast("long")).alias("n_clients"),
-        "mean_prob_mau",
-    )
+    per_bin = [
+        F.struct(
+            F.lit(i).alias("bin"),
+            F.count_if(F.col("bin") == i).alias("n_clients"),
+            F.avg(F.when(F.col("bin") == i, F.col("prob_mau"))).alias("mean_prob_mau"),
+        )
+        for i in range(bins)
+    ]
+    counts = predictions.select("sample_id", "prob_mau", bin_col.alias("bin")).groupBy("sample_id").agg(F.array(*per_bin).alias("bins"))
+    return counts.select("sample_id", F.inline("bins"))
 
 
 def sampled_population_totals(predictions: DataFrame, bucket: int = 42, buckets: int = 100) -> DataFrame:

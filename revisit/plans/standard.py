@@ -547,9 +547,7 @@ def late_rows_rerun(spark, tables_dir):
 
 
 def _whole_span(spark, tables_dir) -> DataFrame:
-    return act.scan_compact_dates(
-        table(spark, tables_dir, "clients_daily"), dt.date(1900, 1, 1), dt.date(9999, 12, 31), dimensions=("country",)
-    )
+    return act.scan_compact_dates(table(spark, tables_dir, "clients_daily"), None, None, dimensions=("country",))
 
 
 def bucket_balance(spark, tables_dir):

@@ -85,21 +85,22 @@ def scan_compact_dates(
     dimensions: Iterable[str] = DEFAULT_DIMENSIONS,
     population: Mapping[str, str] | None = DEFAULT_POPULATION,
 ) -> DataFrame:
-    """Population rows with ``lo <= day < hi`` from the catalog (all-text) form.
+    """Population rows with ``lo <= day < hi`` from the catalog (all-text) form; None leaves that end open.
 
     The day is ``submission_date_s3`` read strictly as ``yyyyMMdd``; rows whose day or
     bucket does not parse are dropped, never an error.  Repeated rows stay repeated.
     """
     ids = normalize_buckets(buckets)
-    lo, hi = to_date(lo), to_date(hi)
     dims = list(dimensions)
     # Valid days are 8 digits, whose text order is date order, so this text range
     # keeps every valid in-range row and is pushed down to the scan.
-    cond = (
-        (F.col("submission_date_s3") >= F.lit(compact(lo)))
-        & (F.col("submission_date_s3") < F.lit(compact(hi)))
-        & population_filter(population)
-    )
+    cond, in_range = population_filter(population), F.lit(True)
+    if lo is not None:
+        cond = cond & (F.col("submission_date_s3") >= F.lit(compact(lo)))
+        in_range = in_range & (F.col("submission_date") >= F.lit(to_date(lo)))
+    if hi is not None:
+        cond = cond & (F.col("submission_date_s3") < F.lit(compact(hi)))
+        in_range = in_range & (F.col("submission_date") < F.lit(to_date(hi)))
     if ids is not None:
         cond = cond & raw_bucket_filter(ids)
     df = raw.where(cond)
@@ -109,12 +110,7 @@ def scan_compact_dates(
         parse_compact_day(F.col("submission_date_s3")).alias("submission_date"),
         *dims,
     )
-    df = df.where(
-        F.col("sample_id").isNotNull()
-        & F.col("submission_date").isNotNull()
-        & (F.col("submission_date") >= F.lit(lo))
-        & (F.col("submission_date") < F.lit(hi))
-    )
+    df = df.where(F.col("sample_id").isNotNull() & F.col("submission_date").isNotNull() & in_range)
     if ids is not None:
         df = df.where(F.col("sample_id").isin(list(ids)))
     return df
