@@ -2,8 +2,9 @@
 
 Words become a template: numbers, names and units of measure are replaced by typed
 placeholders, and a run of one kind counts as one.  A name is a capitalised word inside a
-sentence.  Windows of eight template tokens are hashed and joined between benchmark and
-documents.  A matching window must also be consistent in its slots: values that are equal
+sentence; one that opens a sentence may be a name or not and is read both ways.  Windows of
+eight template tokens are hashed and joined between benchmark and documents, and a window
+is found if any of its readings is.  A matching window must also be consistent in its slots: values that are equal
 in the question are equal in the document, and different ones differ.  A document is
 contaminated by an item if it has at least a given share of the item's windows.
 
@@ -41,15 +42,16 @@ def _word_hashes(listed: tuple[str, ...]) -> np.ndarray:
     return np.unique(words(*next(pieces(pa.array([" ".join(listed)])))).hash)
 
 
-def template_windows(data: np.ndarray, starts: np.ndarray, units: np.ndarray, bitmap: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(text number, template hash, slot hash)`` of each distinct window that is at least half literal words.
+def template_windows(data: np.ndarray, starts: np.ndarray, units: np.ndarray, bitmap: np.ndarray | None = None) -> np.ndarray:
+    """Rows of ``text number, place, template hash, slot hash``, one for each window that is at least half literal words.
 
-    With a ``bitmap``, only of the windows whose bit is set.
+    The place is the window's first word.  Windows with capitalised words that open a
+    sentence have a row for each reading; the first row of a place has them all literal.
+    With a ``bitmap``, only windows whose bit is set are listed.
     """
     found = words(data, starts)
     if not len(found.hash):
-        none = np.zeros(0, np.int64)
-        return none, none, none
+        return np.zeros((0, 4), np.int64)
     text, head = found.texts(), data[found.begin]
     ends = np.concatenate([[0], np.cumsum(_ENDS_SENTENCE[data])])
     opens = np.ones(len(text), bool)
@@ -60,22 +62,35 @@ def template_windows(data: np.ndarray, starts: np.ndarray, units: np.ndarray, bi
     kind[title & ~opens] = _NAME
     kind[np.isin(found.hash, units)] = _UNIT
     kind[(head >= 48) & (head <= 57)] = _NUMBER
+    openers = np.flatnonzero(title & opens & (kind == 0))
+    rows = [_one_reading(found.hash, text, kind, bitmap)]
+    # Every second opener is read alike, so that two neighbours are read in all four ways.
+    for named in (openers[::2], openers[1::2], openers) if len(openers) else ():
+        read = kind.copy()
+        read[named] = _NAME
+        rows.append(_one_reading(found.hash, text, read, bitmap))
+    return np.concatenate(rows)
+
+
+def _one_reading(hashes: np.ndarray, text: np.ndarray, kind: np.ndarray, bitmap: np.ndarray | None) -> np.ndarray:
+    """The rows of ``template_windows`` for words of given kinds."""
     # One token for each literal word and for each run of placeholders of one kind.
     begins = np.ones(len(text), bool)
     begins[1:] = (kind[1:] != kind[:-1]) | (kind[1:] == 0) | (text[1:] != text[:-1])
     first = np.flatnonzero(begins)
     text, kind = text[first], kind[first]
-    value = np.add.reduceat(found.hash, first)
+    value = np.add.reduceat(hashes, first)
     token = np.where(kind == 0, value, kind)
     n = len(token) - WINDOW + 1
     if n <= 0:
-        none = np.zeros(0, np.int64)
-        return none, none, none
-    template, literal = np.zeros(n, np.uint64), np.zeros(n, np.int8)
-    for k in range(WINDOW):
-        template = mixed(template * _JOIN + token[k : k + n])
-        literal += kind[k : k + n] == 0
-    good = (text[:n] == text[WINDOW - 1 :]) & (literal >= WINDOW // 2)
+        return np.zeros((0, 4), np.int64)
+    template = token[:n].copy()
+    for k in range(1, WINDOW):
+        template *= _JOIN
+        template += token[k : k + n]
+    template = mixed(template)
+    literal = np.concatenate([[0], np.cumsum(kind == 0)])
+    good = (text[:n] == text[WINDOW - 1 :]) & (literal[WINDOW:] - literal[:n] >= WINDOW // 2)
     if bitmap is not None:
         good &= (bitmap[(template >> np.uint64(6)) % np.uint64(BITMAP_WORDS)] >> (template & np.uint64(63))) & np.uint64(1) == 1
     at = np.flatnonzero(good)
@@ -86,22 +101,30 @@ def template_windows(data: np.ndarray, starts: np.ndarray, units: np.ndarray, bi
         for i in range(j - 1, -1, -1):
             same[(value[at + i] == value[at + j]) & (kind[at + i] > 0)] = i
         slots = slots * np.uint64(WINDOW + 1) + np.where(kind[at + j] > 0, same + np.uint64(1), np.uint64(0))
-    rows = np.unique(np.stack([text[at], template[at].view(np.int64), slots.view(np.int64)], 1), axis=0)
-    return rows[:, 0], rows[:, 1], rows[:, 2]
+    return np.stack([text[at], first[at], template[at].view(np.int64), slots.view(np.int64)], 1)
 
 
 def _windows(rows: DataFrame, id_col: str, bitmap: np.ndarray | None = None) -> DataFrame:
-    """``id, template, slots`` for the windows of ``rows(id, text)``."""
+    """``id, window, template, slots`` for each reading of the windows of ``rows(id, text)``.
+
+    Readings of one window share the number ``window``.  With a ``bitmap`` it is zero.
+    """
     units = _word_hashes(UNITS)
 
     def compute(data, starts):
-        text, template, slots = template_windows(data, starts, units, bitmap)
+        text, place, template, slots = template_windows(data, starts, units, bitmap).T
+        window = np.zeros(len(text), np.int64)
+        if bitmap is None:
+            _, literal, back = np.unique(place, return_index=True, return_inverse=True)
+            window = mixed(template[literal].view(np.uint64) * _JOIN + slots[literal].view(np.uint64)).view(np.int64)[back]
+        text, *columns = np.unique(np.stack([text, window, template, slots], 1), axis=0).T
         at = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(starts) - 1))])
-        return [lists(template, at, pa.int64()), lists(slots, at, pa.int64())]
+        return [lists(c, at, pa.int64()) for c in columns]
 
-    fields = [T.StructField(c, T.ArrayType(T.LongType())) for c in ("template", "slots")]
+    names = ("window", "template", "slots")
+    fields = [T.StructField(c, T.ArrayType(T.LongType())) for c in names]
     found = add_columns(rows, fields, compute, keep_text=False).where(F.size("template") > 0)
-    return found.select(id_col, F.explode(F.arrays_zip("template", "slots")).alias("w")).select(id_col, "w.template", "w.slots")
+    return found.select(id_col, F.explode(F.arrays_zip(*names)).alias("w")).select(id_col, *(f"w.{c}" for c in names))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.4) -> DataFrame:
@@ -117,12 +140,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.4) -> D
     bitmap = np.zeros(BITMAP_WORDS, np.uint64)
     for row in items.groupBy(spot.alias("word")).agg(F.bit_or(bit).alias("bits")).collect():
         bitmap[row.word] = row.bits & 0xFFFFFFFFFFFFFFFF
-    found = _windows(docs.select("doc_id", "text"), "doc_id", bitmap)
-    of_item = items.groupBy("item_id").agg(F.count("template").alias("windows"))
+    found = _windows(docs.select("doc_id", "text"), "doc_id", bitmap).drop("window")
+    of_item = items.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
     return (
         found.join(items, ["template", "slots"])
         .groupBy("doc_id", "item_id")
-        .agg(F.countDistinct("template", "slots").alias("n"))
+        .agg(F.countDistinct("window").alias("n"))
         .join(of_item, "item_id")
         .select("doc_id", "item_id", (F.col("n") / F.col("windows")).alias("matched"))
         .where(F.col("matched") >= share)

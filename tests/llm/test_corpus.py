@@ -24,6 +24,14 @@ def test_questions_with_other_values_are_found(spark):
     assert contaminated(docs, items.where("false")).count() == 0 and contaminated(docs.where("false"), items).count() == 0
 
 
+def test_questions_whose_sentences_open_with_another_name_are_found(spark):
+    question = "Lisa buys 3 pens for 2 dollars each. Lisa also buys 4 books. Lisa pays with a note. How much money does Lisa get back?"
+    docs = [(1, question), (2, question.replace("Lisa", "Omar")), (3, "So " + question.replace("Lisa", "Omar Haddad")), (4, "Lisa buys a note. Lisa also pays.")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {r.doc_id: r.matched for r in contaminated(docs, spark.createDataFrame([(10, question)], "item_id long, text string")).collect()}
+    assert set(found) == {1, 2, 3} and found[1] == 1 and found[2] > 0.8
+
+
 def test_sources_reach_their_targets(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(["w"] * rng.randint(1, 60)), rng.choice(["a"] * 12 + ["b"] * 3 + ["c"] * 5 + [None]), "x") for i in range(4000)]
