@@ -26,7 +26,11 @@ HEX = r"[0-9a-f]{32,}"
 
 #: Weak parts: an account's name, a random-looking string, and an address.
 IDENTIFIER = r"""\b(?i:user|username|login|account|account_?id|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
-RANDOM = r"\b[A-Za-z0-9+/]{24,}"
+#: The first group is the string.  It ends before an access key or hexadecimal string joined to it, and starts after one.
+RANDOM = (
+    r"(?:AKIA[A-Z0-9]{12,}|[0-9a-f]{32,})[_-]"
+    r"|((?<![A-Za-z0-9+/])(?:(?![_-](?:AKIA[A-Z0-9]{12}|[0-9a-f]{32}))[A-Za-z0-9+/_-]){24,})"
+)
 ENDPOINT = r"""\b(?:https?|wss?|ftp|sftp|ssh|s3|redis|amqps?|mongodb|mysql|postgres|postgresql|jdbc:[a-z]+)://[^\s"'<>]+"""
 
 SCOPE = 200
@@ -81,7 +85,7 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id", te
         spans("text", "assign", ASSIGN, 2, lambda value: F.length(value) >= 8), spans("text", "access", ACCESS), spans("text", "hex", HEX)
     )
     mixed = lambda value: value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
-    weak = F.concat(spans("text", "identifier", IDENTIFIER), spans("text", "random", RANDOM, 0, mixed), spans("text", "endpoint", ENDPOINT))
+    weak = F.concat(spans("text", "identifier", IDENTIFIER), spans("text", "random", RANDOM, 1, mixed), spans("text", "endpoint", ENDPOINT))
     # The number ties parts to their row, as ids may repeat; it is fixed once the table is written.
     found = saved(text.select(F.monotonically_increasing_id().alias("row"), id_col, strong.alias("strong"), weak.alias("weak")), "spans")
     apart = lambda w: ~F.exists("strong", lambda s: (s["start"] < w["stop"]) & (w["start"] < s["stop"]))

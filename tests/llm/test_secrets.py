@@ -45,3 +45,14 @@ def test_weak_parts_count_only_together(spark, workdir):
     got = found_in(spark, workdir, texts)
     assert {s.split(":")[0] for s in got[0].spans.split(",")} == {"identifier", "random"}
     assert [got[i].spans for i in (1, 2, 3)] == ["", "", ""]
+
+
+def test_tokens_with_prefixes_and_url_safe_characters(spark, workdir):
+    value = "aB3dE6gH9jK2mN5pQ8sT1vW4yZ7c"
+    tokens = ["ghp_" + value, "sk_live_" + value, "aB3dE6gH9j-K2mN5pQ8sT_1vW4yZ7c-Q", "-aB3dE6gH9jK2mN5pQ8sT_1v", value * 20_000]
+    key = "AKIA" + "Q7" * 8
+    got = found_in(spark, workdir, [f"user=alice {t}" for t in tokens] + [f"{key}-{value}", f"{value}-{key}", f"{value}_{'0a' * 16}_{value} user=bob"])
+    for i, token in enumerate(tokens):
+        assert got[i].spans == f"identifier:0:10,random:11:{11 + len(token)}"
+    assert got[5].spans == "access:0:20,random:21:49" and got[6].spans == "random:0:28,access:29:49"
+    assert got[7].spans == "random:0:28,hex:29:61,random:62:90,identifier:91:99"
