@@ -4,8 +4,9 @@ Three patterns are reported wherever they match: assignments to a secret's name,
 access keys and long hexadecimal strings.  A credential may also be split into parts that
 mean little alone: an account name, a random-looking string, an address to log in to.
 These weak parts are reported only where complementary ones stand together, within a
-scope of a few lines: a random string with an identifier, or an identifier or address with
-a secret of either strength.
+scope of a few lines: a random string with an identifier or address, or an identifier or
+address with a secret of either strength.  A random-looking piece of an address is no secret
+for addresses, or any two links would be reported.
 
 Everything is DataFrame functions.  Positions come from splitting a text by the pattern
 that found the matches, so that the lengths of gaps and matches add up to offsets.
@@ -74,6 +75,11 @@ def _listed(found: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(found), lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
 
+def _marked(parts: Column, free: bool) -> Column:
+    """``parts`` as ``array<struct<part, free>>``; ``free`` marks random strings outside addresses."""
+    return F.transform(parts, lambda p: F.struct(p.alias("part"), F.lit(free).alias("free")))
+
+
 def find_secrets(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every secret of every text, as ``id_col, strong, linked``: two arrays of spans.
 
@@ -86,18 +92,25 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id", te
     )
     mixed = lambda value: value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
     weak = F.concat(spans("text", "identifier", IDENTIFIER), spans("text", "random", RANDOM, 1, mixed), spans("text", "endpoint", ENDPOINT))
+    # Addresses use up their text here, so these random strings stand outside of them.
+    outside = spans("text", "random", f"{ENDPOINT}|{RANDOM}", 1, mixed)
     # The number ties parts to their row, as ids may repeat; it is fixed once the table is written.
-    found = saved(text.select(F.monotonically_increasing_id().alias("row"), id_col, strong.alias("strong"), weak.alias("weak")), "spans")
+    row = F.monotonically_increasing_id().alias("row")
+    found = saved(text.select(row, id_col, strong.alias("strong"), weak.alias("weak"), outside.alias("outside")), "spans")
     apart = lambda w: ~F.exists("strong", lambda s: (s["start"] < w["stop"]) & (w["start"] < s["stop"]))
-    some = found.where(F.size("weak") > 0).select("row", "strong", F.filter("weak", apart).alias("weak"))
-    parts = some.select("row", F.explode(F.concat("strong", "weak")).alias("other")).withColumn("bin", F.floor(F.col("other.start") / scope))
+    some = found.where(F.size("weak") > 0).select("row", "strong", F.filter("weak", apart).alias("weak"), "outside")
+    weak = F.concat(_marked(F.array_intersect("weak", "outside"), True), _marked(F.array_except("weak", "outside"), False))
+    some = some.select("row", _marked(F.col("strong"), False).alias("strong"), weak.alias("weak"))
+    parts = some.select("row", F.explode(F.concat("strong", "weak")).alias("p")).select("row", F.col("p.part").alias("other"), F.col("p.free").alias("other_free"))
+    parts = parts.withColumn("bin", F.floor(F.col("other.start") / scope))
     near = F.explode(F.array(*(F.floor(F.col("part.start") / scope) + i for i in (-1, 0, 1)))).alias("bin")
-    asked = some.select("row", F.explode("weak").alias("part")).select("row", "part", near)
+    asked = some.select("row", F.explode("weak").alias("p")).select("row", "p.part", "p.free").select("row", "part", "free", near)
     kind, other = F.col("part.kind"), F.col("other.kind")
     complete = (
         ((kind == "random") & other.isin("identifier", "access"))
         | ((kind == "identifier") & other.isin("assign", "hex", "random"))
-        | ((kind == "endpoint") & other.isin("assign", "hex"))
+        | ((kind == "random") & F.col("free") & (other == "endpoint"))
+        | ((kind == "endpoint") & (other.isin("assign", "hex") | F.col("other_free")))
     )
     close = F.abs(F.col("part.start") - F.col("other.start")) <= scope
     linked = (

@@ -56,3 +56,11 @@ def test_tokens_with_prefixes_and_url_safe_characters(spark, workdir):
         assert got[i].spans == f"identifier:0:10,random:11:{11 + len(token)}"
     assert got[5].spans == "access:0:20,random:21:49" and got[6].spans == "random:0:28,access:29:49"
     assert got[7].spans == "random:0:28,hex:29:61,random:62:90,identifier:91:99"
+
+
+def test_addresses_link_with_random_secrets(spark, workdir):
+    key, value, address = "AKIA" + "Q7" * 8, "aB3dE6gH9jK2mN5pQ8sT1vW4yZ7cF0hJ3kL6nP9r", "https://db.example.com/login"
+    links = "https://example.com/2024/How-To-Build-A-House and https://example.com/2025/How-To-Sell-A-House"
+    got = found_in(spark, workdir, [f"{key}\n{value}\n{address}", f"{address} {value}", f"{address} {'gap ' * 100} {value}", links, f"{links} {value}"])
+    kinds = [[s.split(":")[0] for s in got[i].spans.split(",")] for i in range(5)]
+    assert kinds == [["access", "random", "endpoint"], ["endpoint", "random"], [""], [""], ["endpoint", "endpoint", "random"]]
