@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisit.llm.decontamination import contaminated
-from revisit.llm.mixing import mixed_sources
+from revisit.llm.mixing import length_likelihood, mixed_sources
 from revisit.llm.neardup import near_duplicates
 from revisit.llm.sharding import sharded
 from revisit.llm.texts import saved
@@ -38,8 +38,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document as many times as the mix takes it."""
-    taken = mixed_sources(docs).where("mix_copies > 0")
+    """Each document as many times as the mix takes it; longer ones are likelier to be sampled."""
+    taken = mixed_sources(docs, likelihood=length_likelihood()).where("mix_copies > 0")
     return taken.withColumn("mix_copies", F.explode(F.sequence(F.lit(1).cast("long"), "mix_copies"))).select(docs.columns)
 
 

@@ -25,6 +25,12 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)).cast("long"), F.lit(0).cast("long"))
 
 
+def length_likelihood(text: str = "text") -> Column:
+    """Odds from 0.5 for an empty text to nearly 1.5 for a long one, so that samples favour connected text."""
+    size = word_count(text)
+    return 0.5 + size / (size + 200)
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0) -> DataFrame:
     """Words each source should give: ``source, source_size, target`` from ``sizes(source, size)``.
 
@@ -112,10 +118,10 @@ def mixed_sources(
 def document_mix(spark, tables_dir: str) -> DataFrame:
     """How many words the training mix takes from every document, with sources weighing 5, 2 and 1 in turn.
 
-    Returns ``doc_id, size, source_size, target, taken``.
+    Longer documents are likelier to join a source's sample.  Returns ``doc_id, size, source_size, target, taken``.
     """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "source")
-    return mixed_sources(docs).select(
+    return mixed_sources(docs, likelihood=length_likelihood()).select(
         "doc_id",
         F.col("mix_size").alias("size"),
         F.col("mix_source_size").alias("source_size"),

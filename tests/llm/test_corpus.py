@@ -6,9 +6,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from corpus_pipeline import mix_sources
 from revisit.llm.decontamination import contaminated
 from revisit.llm.extraction import extract_main_text, labelled_pages, trained_labeller
-from revisit.llm.mixing import mixed_sources
+from revisit.llm.mixing import document_mix, mixed_sources
 from revisit.llm.sharding import sharded
 
 QUESTION = "A farmer called Anna sells 12 baskets of apples at the market and gives 5 baskets to her neighbour before going home. How many baskets of apples does the farmer keep?"
@@ -50,6 +51,16 @@ def test_sources_reach_their_targets(spark):
     assert mixed_sources(docs.where("false")).count() == 0
 
 
+def test_samples_favour_longer_documents(spark, workdir):
+    rows = [(i, "w " * (1000 if i % 2 else 20), "abc"[i % 3]) for i in range(6000)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{workdir}/documents.parquet")
+    docs = spark.read.parquet(f"{workdir}/documents.parquet")
+    for taken in (document_mix(spark, workdir).where("taken > 0"), mix_sources(spark, docs, workdir)):
+        ids = [r.doc_id for r in taken.select("doc_id").collect() if r.doc_id % 3 == 2]
+        long = sum(i % 2 for i in ids)
+        assert long > 1.3 * (len(ids) - long) > 0
+
+
 def test_only_overflowing_shards_are_split(spark):
     rng = random.Random(5)
     rows = [(i, "é" * rng.randint(0, 400), "x") for i in range(3000)] + [(5000, "y" * 30_000, "x"), (5001, None, "x"), (None, "z", "x")]
