@@ -142,6 +142,7 @@ _SMALL[65:91] += 32
 #: Letters and digits of ASCII and every byte of a longer character.
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+_NO_SPACE = ~np.isin(np.arange(256), [*range(9, 14), 32])
 #: Added to the hash of a beginning of so many bytes, so that it differs from a whole word's.
 _LENGTH = np.arange(1, 65, dtype=np.uint64) * _ODD
 
@@ -171,15 +172,18 @@ def _inverse(at: np.ndarray) -> np.ndarray:
     return powers(n, pow(0xD6E8FEB86659FD93, -1, 1 << 64))[at]
 
 
-def words(data: np.ndarray, starts: np.ndarray) -> Words:
-    """Runs of letters and digits.  A word never reaches over the end of its text."""
+def words(data: np.ndarray, starts: np.ndarray, exact: bool = False) -> Words:
+    """Runs of letters and digits.  A word never reaches over the end of its text.
+
+    With ``exact``, words are whatever white space (ASCII) separates, and keep their capitals.
+    """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _IN_WORD[data]
+    inside[1:-1] = (_NO_SPACE if exact else _IN_WORD)[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[starts] = True
     begin = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((folded(data).astype(np.uint64) + np.uint64(1)) * powers(len(data)), out=sums[1:])
+    np.cumsum(((data if exact else folded(data)).astype(np.uint64) + np.uint64(1)) * powers(len(data)), out=sums[1:])
     hashes = mixed((sums[end] - sums[begin]) * _inverse(begin))
     return Words(hashes, begin, end, np.searchsorted(begin, starts), sums)
