@@ -126,13 +126,13 @@ def linked_vectors(vectors: DataFrame, similarity: float = 0.93, sample_rows: in
     )
     searches = placed.select("vec_id", "label", "copies", "v", F.explode("near").alias("cell"))
     stored = placed.select("vec_id", "label", "copies", "v", F.col("home").alias("cell"))
-    blocks = lambda n, size: F.ceil(F.count("cell") / size).cast("int").alias(n)
+    blocks = lambda n, size: F.ceil(F.count("cell") / size).cast("int").alias(n)
     sizes = saved(
         stored.groupBy("label", "cell").agg(blocks("stored_blocks", STORED_BLOCK))
         .join(searches.groupBy("label", "cell").agg(blocks("search_blocks", SEARCH_BLOCK)), ["label", "cell"]), "cells",
     )
-    slot = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    slot = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     searches = searches.join(sizes, ["label", "cell"]).withColumn("q", slot("search_blocks")).withColumn("s", every("stored_blocks"))
     stored = stored.join(sizes, ["label", "cell"]).withColumn("s", slot("stored_blocks")).withColumn("q", every("search_blocks"))
     keys = ["label", "cell", "s", "q"]

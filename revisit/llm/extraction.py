@@ -129,7 +129,7 @@ class Labeller:
     def __init__(self, seed: int = 11) -> None:
         rng = np.random.default_rng(seed)
         size = PATH_SIZE + TERM_SIZE + 1
-        normal = lambda scale, *shape: (rng.normal(0, scale, shape)).astype(np.float32)
+        normal = lambda scale, *shape: (rng.normal(0, scale, shape)).astype(np.float32)
         self.p = {"path": normal(0.3, PATHS, PATH_SIZE), "term": normal(0.1, TERMS, TERM_SIZE), "out": normal(0.3, 2 * HIDDEN), "bias": np.zeros(1, np.float32)}
         for way in ("ahead", "back"):
             self.p[way] = normal(0.2, size + HIDDEN + 1, 4 * HIDDEN)

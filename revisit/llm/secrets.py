@@ -90,14 +90,14 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id", te
     strong = F.concat(
         spans("text", "assign", ASSIGN, 2, lambda value: F.length(value) >= 8), spans("text", "access", ACCESS), spans("text", "hex", HEX)
     )
-    mixed = lambda value: value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
+    mixed = lambda value: value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
     weak = F.concat(spans("text", "identifier", IDENTIFIER), spans("text", "random", RANDOM, 1, mixed), spans("text", "endpoint", ENDPOINT))
     # Addresses use up their text here, so these random strings stand outside of them.
     outside = spans("text", "random", f"{ENDPOINT}|{RANDOM}", 1, mixed)
     # The number ties parts to their row, as ids may repeat; it is fixed once the table is written.
     row = F.monotonically_increasing_id().alias("row")
     found = saved(text.select(row, id_col, strong.alias("strong"), weak.alias("weak"), outside.alias("outside")), "spans")
-    apart = lambda w: ~F.exists("strong", lambda s: (s["start"] < w["stop"]) & (w["start"] < s["stop"]))
+    apart = lambda w: ~F.exists("strong", lambda s: (s["start"] < w["stop"]) & (w["start"] < s["stop"]))
     some = found.where(F.size("weak") > 0).select("row", "strong", F.filter("weak", apart).alias("weak"), "outside")
     weak = F.concat(_marked(F.array_intersect("weak", "outside"), True), _marked(F.array_except("weak", "outside"), False))
     some = some.select("row", _marked(F.col("strong"), False).alias("strong"), weak.alias("weak"))
@@ -128,7 +128,7 @@ def document_secrets(spark, tables_dir: str) -> DataFrame:
     ``base_sha256`` of their list, and ``spans``, the list with the linked weak parts.
     """
     found = find_secrets(spark.read.parquet(f"{tables_dir}/documents.parquet"))
-    count = lambda kind: F.size(F.filter("strong", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    count = lambda kind: F.size(F.filter("strong", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
         "doc_id", *map(count, KINDS[:3]), F.sha2(_listed(F.col("strong")), 256).alias("base_sha256"), _listed(F.concat("strong", "linked")).alias("spans")
     )

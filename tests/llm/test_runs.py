@@ -59,7 +59,7 @@ def test_runs_of_whole_texts(spark):
 def test_digests(spark):
     docs = spark.createDataFrame([(1, "x y " * 7 + "z " * 14), (2, "no loop here"), (3, None)], "doc_id long, text string")
     got = {r.doc_id: tuple(r)[1:] for r in run_digests(docs).collect()}
-    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
     assert got == {
         1: (2, 0, 14, 2, 7000, sha("0,14,2\n14,14,1\n"), sha("x y z")),
         2: (0, None, None, None, None, sha(""), sha("no loop here")),
