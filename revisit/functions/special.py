@@ -1,16 +1,13 @@
-"""Log-gamma and digamma for the model (Spark SQL has neither).
+"""Log-gamma for reports on the model (Spark SQL has none).
 
-Both shift the argument up by eight with the recurrences
-``lnG(z) = lnG(z + 8) - ln(z (z+1) ... (z+7))`` and
-``psi(z) = psi(z + 8) - sum 1/(z + i)``, then use the asymptotic (Stirling) series,
-whose truncation error is below 1e-12 for arguments of at least eight.  Arguments
-must be positive.
+The argument is shifted up by eight with the recurrence
+``lnG(z) = lnG(z + 8) - ln(z (z+1) ... (z+7))``; then follows the asymptotic (Stirling)
+series, whose truncation error is below 1e-12 for arguments of at least eight.
+Arguments must be positive.
 
 ``lgamma_sql`` produces SQL text over an argument expression (plain arithmetic that
 stays inside whole-stage code generation); a large expression is far cheaper to hand
 to Spark as one parsed string than as thousands of separate column operations.
-``offset_table`` gives the values at the few offsets a likelihood table needs for one
-parameter value, which plans take in as array literals.
 """
 
 from __future__ import annotations
@@ -32,22 +29,3 @@ def lgamma_sql(z: str) -> str:
         f"{inv} * (1D/12 - {inv2} * (1D/360 - {inv2} * (1D/1260 - {inv2} * (1D/1680 - {inv2} * (1D/1188)))))"
     )
     return f"(({y} - 0.5D) * ln({y}) - {y} + {_HALF_LOG_TWO_PI}D + {series} - ln({prod}))"
-
-
-def digamma_value(z: float) -> float:
-    """psi(z) = d/dz ln Gamma(z) for a positive float (shift by eight, then the asymptotic series)."""
-    recip = sum(1.0 / (z + i) for i in range(_SHIFT))
-    y = z + _SHIFT
-    inv2 = 1.0 / (y * y)
-    series = inv2 * (1.0 / 12 - inv2 * (1.0 / 120 - inv2 * (1.0 / 252 - inv2 * (1.0 / 240 - inv2 * (5.0 / 660)))))
-    return math.log(y) - 0.5 / y - series - recip
-
-
-def offset_table(base: float, count: int) -> tuple[list[float], list[float]]:
-    """ln Gamma(base + m) and psi(base + m) for m = 0 .. count - 1."""
-    return [math.lgamma(base + m) for m in range(count)], [digamma_value(base + m) for m in range(count)]
-
-
-def array_sql(rows: list[list[float]]) -> str:
-    """SQL text of a nested array literal of doubles (one inner array per row)."""
-    return "array(" + ", ".join("array(" + ", ".join(f"{v!r}D" for v in row) + ")" for row in rows) + ")"

@@ -3,23 +3,27 @@
 A fit needs only the pattern histogram: one row per (recency, frequency, n) with a
 client count.  Its size is bounded by the window length, not by the client count,
 so the fit is a short loop of Spark aggregations over a checkpointed histogram.
-Each step evaluates the count-weighted log-likelihood and its gradient for every
-group (cohort) in one job; the driver only keeps four numbers per group and runs
-BFGS on the logs of the parameters.
+Each step evaluates the count-weighted log-likelihood and its exact first and second
+derivatives for every group (cohort) in one job; the driver only keeps four numbers per
+group and takes a Newton step on their logarithms.  A thousand small groups are fitted in
+as many jobs as one.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revisit.functions.model import ModelParams
-from revisit.operators.likelihood import GRAD, pattern_likelihood
+from revisit.operators.likelihood import GRAD, HESSIAN, PAIRS, PARAMS, likelihood_sums, pattern_likelihood
 from revisit.sources.session import reliable_checkpoint
 
 HIST_KEYS = ("recency", "frequency", "n")
@@ -59,13 +63,16 @@ class TooFewClients(ValueError):
     """The sampled population does not exceed the minimum of a fit."""
 
 
+def too_few_clients(n_users: int, minimum: int) -> str:
+    """Why a fit with so many clients is refused."""
+    return f"not enough clients to fit: {n_users} sampled clients, need more than {int(minimum)}"
+
+
 def check_population(histogram: DataFrame, minimum: int = 50000, count_col: str = "n_users") -> int:
     """Raise ``TooFewClients`` naming both numbers unless the population exceeds ``minimum``."""
     row = training_population(histogram, minimum, count_col).first()
     if not row["passed"]:
-        raise TooFewClients(
-            f"not enough clients to fit: {row['n_users']} sampled clients, need more than {int(minimum)}"
-        )
+        raise TooFewClients(too_few_clients(row["n_users"], minimum))
     return int(row["n_users"])
 
 
@@ -98,125 +105,68 @@ def max_opportunities(histogram: DataFrame) -> int:
 def pattern_log_likelihood(histogram: DataFrame, params, count_col: str = "n_custs", max_n: int | None = None) -> DataFrame:
     """``ln L`` of each pattern (``ln_l``) and its count-weighted value (``weighted``)."""
     max_n = max_opportunities(histogram) if max_n is None else max_n
-    out = pattern_likelihood(histogram, [params], max_n, gradient=False)
+    out = pattern_likelihood(histogram, params, max_n, gradient=False)
     return out.withColumn("weighted", F.col(count_col) * F.col("ln_l"))
 
 
-def _sum_likelihood(scored: DataFrame, count_col: str, group_cols: Sequence[str]) -> DataFrame:
-    c = F.col(count_col)
-    return scored.groupBy(*group_cols).agg(
-        F.sum(c * F.col("ln_l")).alias("ll"),
-        F.sum(c).cast("long").alias("n_users"),
-        *[F.sum(c * F.col(g)).alias(g) for g in GRAD],
-    )
-
-
 def log_likelihood(histogram: DataFrame, params, count_col: str = "n_custs", max_n: int | None = None) -> DataFrame:
     """One row: count-weighted log-likelihood ``ll``, ``n_users`` and the gradient of ``ll``."""
     max_n = max_opportunities(histogram) if max_n is None else max_n
-    out = _sum_likelihood(pattern_likelihood(histogram, [params], max_n), count_col, ())
-    return out.select(
-        F.coalesce("ll", F.lit(0.0)).alias("ll"),
-        F.coalesce("n_users", F.lit(0).cast("long")).alias("n_users"),
-        *[F.coalesce(g, F.lit(0.0)).alias(g) for g in GRAD],
+    c = F.col(count_col)
+    return pattern_likelihood(histogram, params, max_n).agg(
+        F.coalesce(F.sum(c * F.col("ln_l")), F.lit(0.0)).alias("ll"),
+        F.coalesce(F.sum(c), F.lit(0)).cast("long").alias("n_users"),
+        *[F.coalesce(F.sum(c * F.col(g)), F.lit(0.0)).alias(g) for g in GRAD],
     )
 
 
 # --- fitting ----------------------------------------------------------------------
 
 
-def _evaluate(
-    histogram: DataFrame,
-    group_cols: Sequence[str],
-    points: dict,
-    penalty: float,
-    count_col: str,
-    max_n: int,
-    group_max_n: dict | None = None,
-):
-    """Objective and gradient at several points per group, in one Spark job.
-
-    ``points`` maps a group key to a list of log-parameter vectors.  Returns, per key,
-    a list of ``(value, gradient, n_users, ll)`` (objective and gradient taken in
-    log-parameters and divided by the client count), or ``None`` for an empty group.
-    """
-    keys = list(points)
-    flat, base, bounds = [], {}, []
-    for key in keys:
-        base[key] = len(flat)
-        flat.extend(np.exp(theta).tolist() for theta in points[key])
-        bounds.extend([group_max_n.get(key, max_n) if group_max_n else max_n] * len(points[key]))
-    # Every histogram row meets each point of its group: a fixed, small multiple.
-    if group_cols:
-        first = None
-        for key in keys:
-            cond = F.lit(True)
-            for c, v in zip(group_cols, key):
-                cond = cond & (F.col(c) == F.lit(v))
-            first = F.when(cond, F.lit(base[key])) if first is None else first.when(cond, F.lit(base[key]))
-        start = first
-    else:
-        start = F.lit(0)
-    width = len(points[keys[0]])
-    hist = histogram.withColumn("__first", start).where(F.col("__first").isNotNull()).withColumn(
-        "__pid", F.explode(F.sequence(F.col("__first"), F.col("__first") + (width - 1)))
-    ).drop("__first")
-    scored = pattern_likelihood(hist, flat, max_n, gradient=True, point_max_n=bounds)
-    rows = {r["__pid"]: r for r in _sum_likelihood(scored, count_col, ["__pid"]).collect()}
-    out = {}
-    for key, thetas in points.items():
-        res = []
-        for i, theta in enumerate(thetas):
-            row = rows.get(base[key] + i)
-            if row is None or not row["n_users"]:
-                res = None
-                break
-            p = np.exp(theta)
-            n = float(row["n_users"])
-            g = np.array([row[name] for name in GRAD], dtype=float)
-            value = (-row["ll"] + penalty * float(np.sum(p * p))) / n
-            grad = (-g * p + 2.0 * penalty * p * p) / n
-            res.append((value, grad, int(row["n_users"]), float(row["ll"])))
-        out[key] = res
-    return out
+class FitNotConverged(RuntimeError):
+    """A fit stopped before it reached the minimum of its objective."""
 
 
 @dataclass
-class _FitState:
-    theta: np.ndarray
-    value: float = math.nan
-    grad: np.ndarray | None = None
-    hess: np.ndarray | None = None
-    n_users: int = 0
-    ll: float = math.nan
-    done: bool = False
-    iterations: int = 0
-
-
-_FD_STEP = 1e-5
-
-
-def _with_hessian_points(theta: np.ndarray) -> list[np.ndarray]:
-    return [theta] + [theta + _FD_STEP * np.eye(4)[i] for i in range(4)]
+class _Point:
+    """A group's objective, with derivatives by the logs of the parameters, all divided by its clients."""
 
-
-def _hessian(res) -> np.ndarray:
-    g0 = res[0][1]
-    h = np.column_stack([(res[i + 1][1] - g0) / _FD_STEP for i in range(4)])
-    return 0.5 * (h + h.T)
-
-
-def _newton_direction(grad: np.ndarray, hess: np.ndarray) -> np.ndarray:
-    """Newton step, shifted towards gradient descent until the Hessian is positive definite."""
-    shift = 0.0
-    eye = np.eye(4)
-    scale = max(1e-12, float(np.max(np.abs(np.diag(hess)))))
-    for _ in range(60):
-        m = hess + shift * eye
-        if np.all(np.linalg.eigvalsh(m) > 1e-12 * scale):
-            return -np.linalg.solve(m, grad)
-        shift = max(2.0 * shift, 1e-6 * scale)
-    return -grad
+    theta: np.ndarray
+    value: float
+    grad: np.ndarray
+    hess: np.ndarray
+    ll: float
+    n_users: int
+    information: np.ndarray
+
+    def step(self) -> tuple[np.ndarray, bool]:
+        """The Newton step, and whether the objective curves upwards here.
+
+        Where it does not, the step is turned towards plain descent until it leads down.
+        """
+        values, axes = np.linalg.eigh(self.hess)
+        least = 1e-12 * max(1e-12, float(np.abs(values).max()))
+        convex = bool(values[0] > least)
+        return -axes @ ((axes.T @ self.grad) / np.maximum(np.abs(values), least)), convex
+
+
+def _evaluate(histogram: DataFrame, thetas: dict[int, np.ndarray], penalty: float) -> dict[int, _Point]:
+    """Every group's objective at its own parameters, in one Spark job; groups without clients are absent."""
+    groups, points = pa.array(thetas, pa.int32()), np.exp(np.array(list(thetas.values()))).T
+    table = histogram.sparkSession.createDataFrame(pa.table({"group": groups} | dict(zip(PARAMS, points))))
+    out = {}
+    for row in likelihood_sums(histogram, table).collect():
+        n, p = row["n_users"], np.exp(thetas[row["group"]])
+        if not n:
+            continue
+        grad, second = np.array([row[g] for g in GRAD]), np.zeros((4, 4))
+        for (i, j), name in zip(PAIRS, HESSIAN):
+            second[i, j] = second[j, i] = row[name]
+        value = (penalty * float(p @ p) - row["ll"]) / n
+        slope = 2 * penalty * p * p - grad * p
+        hess = np.diag(slope + 2 * penalty * p * p) - second * np.outer(p, p)
+        out[row["group"]] = _Point(thetas[row["group"]], value, slope / n, hess / n, row["ll"], n, -second)
+    return out
 
 
 def fit_histograms(
@@ -225,103 +175,68 @@ def fit_histograms(
     penalty: float = DEFAULT_PENALTY,
     start=START_VALUES,
     count_col: str = "n_custs",
-    max_iter: int = 100,
-    gtol: float = 1e-7,
-    log_bound: float = 25.0,
+    max_steps: int = 100,
+    accuracy: float = 1e-6,
 ) -> list[dict]:
     """Penalised maximum likelihood per group by damped Newton steps over log-parameters.
 
-    Minimises ``-sum n_custs ln L + penalty * (alpha^2 + beta^2 + gamma^2 + delta^2)``.
-    Each Spark job evaluates, for every group still running, the objective and
-    gradient at the trial point and at four nearby points, whose gradients give the
-    Hessian by finite differences.  Returns one dict per group with the parameters,
-    the unpenalised ``ll``, ``n_users``, the iteration count and whether the gradient
-    test converged.
+    Minimises ``-sum n_custs ln L + penalty * (alpha^2 + beta^2 + gamma^2 + delta^2)``.  Each
+    Spark job evaluates every group still running.  A group is done when its next step
+    would change no parameter by more than the share ``accuracy``.  Returns one dict per group
+    with clients: its key, the parameters, the unpenalised ``ll``, ``n_users``, ``converged``
+    and ``information``, the matrix of second derivatives of ``-ll`` by the parameters.
     """
-    group_cols = list(group_cols)
-    parallelism = histogram.sparkSession.sparkContext.defaultParallelism
-    hist = reliable_checkpoint(histogram.select(*group_cols, *HIST_KEYS, count_col).repartition(parallelism))
-    max_n = max_opportunities(hist)
-    if group_cols:
-        bounds = hist.groupBy(*group_cols).agg(F.max("n").alias("top")).collect()
-        group_max_n = {tuple(r[c] for c in group_cols): int(r["top"]) for r in bounds}
-        keys = list(group_max_n)
+    spark, keys = histogram.sparkSession, list(group_cols)
+    rows = histogram.select(*keys, *HIST_KEYS, F.col(count_col).alias("n_custs"))
+    names = [tuple(r) for r in rows.select(*keys).distinct().collect()] if keys else [()]
+    if keys:
+        schema = T.StructType([T.StructField(f"key_{c}", rows.schema[c].dataType) for c in keys] + [T.StructField("group", T.IntegerType())])
+        numbers = spark.createDataFrame([(*name, i) for i, name in enumerate(names)], schema)
+        same = [F.col(c).eqNullSafe(F.col(f"key_{c}")) for c in keys]
+        rows = rows.join(numbers, reduce(and_, same))
     else:
-        group_max_n = None
-        keys = [()]
-    theta0 = np.log(np.array(ModelParams.of(start).as_tuple(), dtype=float))
-    states = {k: _FitState(theta=theta0.copy()) for k in keys}
-    first = _evaluate(
-        hist, group_cols, {k: _with_hessian_points(s.theta) for k, s in states.items()}, penalty, count_col, max_n, group_max_n
-    )
-    for k, res in first.items():
-        if res is None:
-            states[k].done = True
-            continue
-        s = states[k]
-        s.value, s.grad, s.n_users, s.ll = res[0]
-        s.hess = _hessian(res)
-
-    steps = {k: 1.0 for k in keys}
-    directions = {}
-    for _ in range(max_iter):
-        active = [k for k, s in states.items() if not s.done]
-        if not active:
-            break
+        rows = rows.withColumn("group", F.lit(0))
+    rows = rows.select("group", *HIST_KEYS, "n_custs").repartition(spark.sparkContext.defaultParallelism)
+    hist = reliable_checkpoint(rows)
+    theta = np.log(np.array(ModelParams.of(start).as_tuple()))
+    at = _evaluate(hist, {i: theta for i in range(len(names))}, penalty)
+    share, done = dict.fromkeys(at, 1.0), set()
+    for _ in range(max_steps):
         trial = {}
-        for k in active:
-            s = states[k]
-            if k not in directions:
-                d = _newton_direction(s.grad, s.hess)
-                norm = float(np.max(np.abs(d)))
-                directions[k] = d * min(1.0, 3.0 / norm) if norm > 0 else d
-                steps[k] = 1.0
-            trial[k] = np.clip(s.theta + steps[k] * directions[k], -log_bound, log_bound)
-        results = _evaluate(
-            hist, group_cols, {k: _with_hessian_points(t) for k, t in trial.items()}, penalty, count_col, max_n, group_max_n
-        )
-        for k in active:
-            s = states[k]
-            res = results.get(k)
-            slope = float(directions[k] @ s.grad)
-            ok = (
-                res is not None
-                and all(math.isfinite(r[0]) and np.all(np.isfinite(r[1])) for r in res)
-                and res[0][0] <= s.value + 1e-4 * steps[k] * min(slope, 0.0) + 1e-13 * max(1.0, abs(s.value))
-            )
-            if not ok:
-                steps[k] *= 0.5
-                if steps[k] < 1e-10:
-                    s.done = True
+        for group, point in at.items():
+            if group in done:
                 continue
-            s.iterations += 1
-            change = s.value - res[0][0]
-            s.theta = trial[k]
-            s.value, s.grad, s.n_users, s.ll = res[0]
-            s.hess = _hessian(res)
-            del directions[k]
-            if float(np.max(np.abs(s.grad))) < gtol or abs(change) < 1e-15 * max(1.0, abs(s.value)):
-                s.done = True
-
-    results = []
-    for k, s in states.items():
-        if s.grad is None:
-            continue
-        alpha, beta, gamma, delta = np.exp(s.theta).tolist()
-        row = dict(zip(group_cols, k))
-        row.update(
-            alpha=alpha,
-            beta=beta,
-            gamma=gamma,
-            delta=delta,
-            ll=s.ll,
-            n_users=s.n_users,
-            iterations=s.iterations,
-            converged=bool(float(np.max(np.abs(s.grad))) < gtol),
-        )
-        results.append(row)
+            step, convex = point.step()
+            largest = float(np.abs(step).max())
+            if convex and largest < accuracy:
+                done.add(group)
+            else:
+                trial[group] = point.theta + step * share[group] * min(1.0, 3.0 / largest)
+        if not trial:
+            break
+        found = _evaluate(hist, trial, penalty)
+        for group in trial:
+            new, old = found[group], at[group]
+            # Near the minimum the objective changes by less than its own rounding.
+            if np.isfinite(new.value) and np.isfinite(new.hess).all() and new.value <= old.value + 1e-12 * abs(old.value):
+                at[group], share[group] = new, min(1.0, 2 * share[group])
+            else:
+                share[group] /= 4
     hist.unpersist()
-    return results
+    return [
+        dict(zip(keys, names[group]))
+        | dict(zip(PARAMS, np.exp(point.theta).tolist()))
+        | {"ll": point.ll, "n_users": point.n_users, "converged": group in done, "information": point.information}
+        for group, point in sorted(at.items())
+    ]
+
+
+def converged(fits: list[dict], group_cols: Sequence[str] = ()) -> list[dict]:
+    """``fits``, all of which reached their minimum; raises ``FitNotConverged`` naming those that did not."""
+    stopped = [", ".join(str(fit[c]) for c in group_cols) or "the histogram" for fit in fits if not fit["converged"]]
+    if stopped:
+        raise FitNotConverged(f"{len(stopped)} of {len(fits)} fits did not reach the minimum, first: {'; '.join(stopped[:10])}")
+    return fits
 
 
 def fit_parameters(
@@ -330,29 +245,48 @@ def fit_parameters(
     start=START_VALUES,
     count_col: str = "n_custs",
 ) -> DataFrame:
-    """One row ``alpha, beta, gamma, delta, ll, n_users``: the penalised estimate from one histogram."""
-    spark = histogram.sparkSession
-    res = fit_histograms(histogram, (), penalty, start, count_col)
-    if not res:
+    """One row ``alpha, beta, gamma, delta, ll, n_users``: the penalised estimate from one histogram.
+
+    Raises ``FitNotConverged`` when the fit stops before the minimum.
+    """
+    fits = converged(fit_histograms(histogram, (), penalty, start, count_col))
+    if not fits:
         raise ValueError("cannot fit an empty histogram")
-    r = res[0]
-    return spark.createDataFrame(
-        [(r["alpha"], r["beta"], r["gamma"], r["delta"], r["ll"], r["n_users"])],
+    return histogram.sparkSession.createDataFrame(
+        [tuple(fits[0][c] for c in (*PARAMS, "ll", "n_users"))],
         "alpha double, beta double, gamma double, delta double, ll double, n_users bigint",
     )
 
 
 def fit_cohorts(counts: DataFrame, cohort_col: str = "cohort", count_col: str = "n_custs", start=START_VALUES) -> DataFrame:
-    """Unpenalised estimate per cohort; each cohort is fitted independently."""
+    """Unpenalised estimate per cohort; each cohort is fitted independently.
+
+    Raises ``FitNotConverged`` naming the cohorts whose fit stops before the maximum.
+    """
     spark = counts.sparkSession
     hist = clean_histogram(counts, count_col, [cohort_col])
     n_patterns = {r[cohort_col]: r["n_patterns"] for r in hist.groupBy(cohort_col).agg(F.count(F.lit(1)).alias("n_patterns")).collect()}
-    res = fit_histograms(hist, [cohort_col], 0.0, start, "n_custs")
-    rows = [
-        (r[cohort_col], r["alpha"], r["beta"], r["gamma"], r["delta"], r["ll"], r["n_users"], n_patterns[r[cohort_col]])
-        for r in res
-    ]
+    fits = converged(fit_histograms(hist, [cohort_col], 0.0, start), [cohort_col])
+    rows = [(*(fit[c] for c in (cohort_col, *PARAMS, "ll", "n_users")), n_patterns[fit[cohort_col]]) for fit in fits]
     return spark.createDataFrame(
         rows,
         f"{cohort_col} string, alpha double, beta double, gamma double, delta double, ll double, n_users bigint, n_patterns bigint",
     )
+
+
+def cohort_param_errors(counts: DataFrame, cohort_col: str = "cohort", count_col: str = "n_custs", start=START_VALUES) -> DataFrame:
+    """Standard errors of every cohort's unpenalised estimates, one row for each parameter.
+
+    They are the roots of the diagonal of the inverse observed information, the second
+    derivatives of ``-ll`` by the parameters themselves at the maximum.  A parameter that the
+    cohort's histories do not determine has a null error.
+    """
+    hist = clean_histogram(counts, count_col, [cohort_col])
+    rows = []
+    for fit in converged(fit_histograms(hist, [cohort_col], 0.0, start, accuracy=1e-9), [cohort_col]):
+        try:
+            variance = np.diag(np.linalg.inv(fit["information"]))
+        except np.linalg.LinAlgError:
+            variance = np.full(4, np.nan)
+        rows += [(fit[cohort_col], p, fit[p], float(np.sqrt(v)) if v > 0 else None) for p, v in zip(PARAMS, variance)]
+    return counts.sparkSession.createDataFrame(rows, f"{cohort_col} string, parameter string, estimate double, std_error double")

@@ -1,4 +1,4 @@
-"""Log-likelihood of recency/frequency histograms, as joins against a per-window table.
+"""Likelihoods and scores of recency/frequency histories, as lookups of prefix sums.
 
 For a history with frequency ``x``, ``A(x, k)`` is the chance of the observed
 activity followed by ``k - x`` more inactive days while still active, and
@@ -7,158 +7,183 @@ a leave right after day ``k``.  The likelihood of pattern ``(x, t, n)`` is
 
     L(x, t, n) = A(x, n) + sum_{k=t}^{n-1} D(x, k).
 
-Every term depends on ``(x, k)`` only, so one table over ``0 <= x <= k <= max n``
-holds ``A``, its gradient and the suffix sums ``U(x, k) = sum_{k' >= k} D(x, k')`` (and
-the gradient-weighted ones).  A pattern then needs two lookups:
-``L = A(x, n) + U(x, t) - U(x, n)``.  ``D`` falls with ``k`` for fixed ``x``, so the
-difference loses at most a few digits of a double.  Each row is scaled by
-``A(x, x)``, the largest term of its ``x``, so long histories do not underflow.
-
-The table has ``(max_n + 1)(max_n + 2)/2`` rows per parameter set (7,381 for a
-120-day window), independent of the client count, and is computed with log-gamma
-and digamma expressions inside whole-stage code generation; only the suffix sums
-use a window, partitioned by ``x``.
+With the sums ``U(x, k) = sum_{k' >= k} D(x, k')`` this is ``(A - U)(x, n) + U(x, t)``: one
+value looked up by the length of the history and one by its last active day.  The
+same holds for the gradient and second derivatives of ``L`` and for every score, with
+other weights in the sums.  ``D`` falls with ``k``, so the difference loses at most a
+few digits, and each ``x`` is scaled by ``A(x, x)``, its largest term, so that long
+histories do not underflow.
+
+Every value follows from four parameters and the window length.  Clients join two
+tables of about ``W^2 / 2`` rows for a ``W``-day window, whose exact size Spark knows
+when it picks the join.  Fits look the values up inside the tasks that hold the
+histogram, for any number of parameter sets at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisit.functions.model import ModelParams
-from revisit.functions.special import array_sql, offset_table
+from revisit.functions.model import DEFAULT_HORIZONS, MAU_DAYS, ModelParams, expected_days_column
 
 PARAMS = ("alpha", "beta", "gamma", "delta")
-GRAD = ("d_alpha", "d_beta", "d_gamma", "d_delta")
-
-# Bytes per table row when deciding to broadcast it (about twenty doubles).
-TABLE_ROW_BYTES = 192
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-
-
-def table_rows(max_n: int) -> int:
-    return (max_n + 1) * (max_n + 2) // 2
+GRAD = tuple(f"d_{p}" for p in PARAMS)
+PAIRS = tuple(combinations_with_replacement(range(4), 2))
+HESSIAN = tuple(f"d_{PARAMS[i]}_{PARAMS[j]}" for i, j in PAIRS)
+
+#: About how many values of one kind a task holds at a time.
+CELLS = 200_000
+
+
+def _rising(c: float, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``ln(c (c+1) ... (c+m-1))`` for m = 0 .. top, and its first and second derivatives by ``c``."""
+    steps = c + np.arange(top)
+    return tuple(np.concatenate([[0.0], np.cumsum(v)]) for v in (np.log(steps), 1 / steps, -1 / steps**2))
+
+
+def _from_last(values: np.ndarray) -> np.ndarray:
+    """Sums over each column and all later ones."""
+    return np.cumsum(values[:, ::-1], axis=1)[:, ::-1]
+
+
+class Histories:
+    """``A`` and ``D`` of some frequencies ``xs`` (rows) for k = 0 .. top (columns), scaled by ``A(x, x)``."""
+
+    def __init__(self, params: ModelParams, xs: np.ndarray, top: int) -> None:
+        alpha, beta, gamma, delta = self.params = params.as_tuple()
+        self.k, self.x = np.arange(top + 1), xs[:, None]
+        self.since = np.maximum(self.k - self.x, 0)
+        self.seen, self.unseen, self.days = (_rising(c, top) for c in (alpha, beta, alpha + beta))
+        self.stay, self.either = _rising(delta, top), _rising(gamma + delta, top)
+        ln = self.seen[0][self.x] + self.unseen[0][self.since] - self.days[0] + self.stay[0] - self.either[0]
+        self.scale = ln[np.arange(len(xs)), xs]
+        self.active = np.where(self.k >= self.x, np.exp(np.minimum(ln - self.scale[:, None], 0)), 0.0)
+        self.left = self.active * gamma / (gamma + delta + self.k)
+
+    def sums(self, order: int) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+        """``(A - U, U)`` for ``L``, then its gradient (``order`` 1) and second derivatives (2)."""
+
+        def pair(by_active, by_left):
+            later = _from_last(self.left * by_left)
+            return self.active * by_active - later, later
+
+        yield pair(1.0, 1.0)
+        if order == 0:
+            return
+        _, _, gamma, delta = self.params
+        one = 1 / (gamma + delta + self.k)
+        active = [
+            self.seen[1][self.x] - self.days[1],
+            self.unseen[1][self.since] - self.days[1],
+            -self.either[1],
+            self.stay[1] - self.either[1],
+        ]
+        left = [active[0], active[1], active[2] + 1 / gamma - one, active[3] - one]
+        for a, b in zip(active, left):
+            yield pair(a, b)
+        if order == 1:
+            return
+        second = {
+            (0, 0): self.seen[2][self.x] - self.days[2],
+            (0, 1): -self.days[2],
+            (1, 1): self.unseen[2][self.since] - self.days[2],
+            (2, 2): -self.either[2],
+            (2, 3): -self.either[2],
+            (3, 3): self.stay[2] - self.either[2],
+        }
+        for i, j in PAIRS:
+            more = one**2 if i >= 2 else 0.0
+            if (i, j) == (2, 2):
+                more = more - 1 / gamma**2
+            h = second.get((i, j), 0.0)
+            yield pair(h + active[i] * active[j], h + more + left[i] * left[j])
 
 
-def _families(points: Sequence[ModelParams], top: int) -> dict[str, list[list[float]]]:
-    """Per point, ln Gamma and psi at alpha+m, beta+m, alpha+beta+m, delta+m, gamma+delta+m (m = 0..top)."""
-    out: dict[str, list[list[float]]] = {}
-    for p in points:
-        a, b, g, d = p.as_tuple()
-        for name, base in (("a", a), ("b", b), ("ab", a + b), ("d", d), ("gd", g + d)):
-            lg, dg = offset_table(base, top + 1)
-            out.setdefault(f"lg_{name}", []).append(lg)
-            out.setdefault(f"dg_{name}", []).append(dg)
-    out["par"] = [list(p.as_tuple()) for p in points]
-    return out
+def _local(spark: SparkSession, columns: dict[str, np.ndarray]) -> DataFrame:
+    return spark.createDataFrame(pa.table(columns))
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows * TABLE_ROW_BYTES <= MAX_BROADCAST_BYTES else df
+def _lookups(df: DataFrame, by_n: dict[str, np.ndarray], by_t: dict[str, np.ndarray], days: int) -> DataFrame:
+    """``df`` with the columns of ``by_n`` at its ``(frequency, n)`` and those of ``by_t`` at ``(frequency, recency)``.
 
+    Both hold matrices over frequency and day; only days below ``days`` are looked up.  Rows
+    outside of them get nulls.
+    """
+    x, k = np.triu_indices(days)
+    for key, columns in (("n", by_n), ("recency", by_t)):
+        table = _local(df.sparkSession, {"at_x": x, "at_k": k} | {name: v[x, k] for name, v in columns.items()})
+        df = df.join(table, (F.col("frequency") == F.col("at_x")) & (F.col(key) == F.col("at_k")), "left").drop("at_x", "at_k")
+    return df
 
-_TERMS = {
-    "scale": "lg(lg_a, x) - lg(lg_a, 0) - lg(lg_ab, x) + lg(lg_ab, 0) + lg(lg_d, x) - lg(lg_d, 0) - lg(lg_gd, x) + lg(lg_gd, 0)",
-    "rel": "lg(lg_b, k - x) - lg(lg_b, 0) - lg(lg_ab, k) + lg(lg_ab, x) + lg(lg_d, k) - lg(lg_d, x) - lg(lg_gd, k) + lg(lg_gd, x)",
-    "g_d_alpha": "lg(dg_a, x) - lg(dg_a, 0) - lg(dg_ab, k) + lg(dg_ab, 0)",
-    "g_d_beta": "lg(dg_b, k - x) - lg(dg_b, 0) - lg(dg_ab, k) + lg(dg_ab, 0)",
-    "g_d_gamma": "lg(dg_gd, 0) - lg(dg_gd, k)",
-    "g_d_delta": "lg(dg_d, k) - lg(dg_d, 0) - lg(dg_gd, k) + lg(dg_gd, 0)",
-}
 
+def pattern_likelihood(histogram: DataFrame, params, max_n: int, gradient: bool = True) -> DataFrame:
+    """Add ``ln_l`` (and ``d_alpha .. d_delta``, the gradient of ``ln L``) to each histogram row.
 
-def _lookup_sql(text: str) -> str:
-    # lg(name, i): value of family ``name`` at offset i for the row's parameter point.
-    import re
+    Every ``recency``, ``frequency`` and ``n`` must form a valid pattern with ``n <= max_n``.
+    """
+    top = int(max_n)
+    cells = Histories(ModelParams.of(params), np.arange(top + 1), top)
+    names = ["l", *(GRAD if gradient else ())]
+    by_n, by_t = {"scale_n": np.repeat(cells.scale[:, None], top + 1, 1)}, {}
+    for name, (at_n, at_t) in zip(names, cells.sums(int(gradient))):
+        by_n[f"{name}_n"], by_t[f"{name}_t"] = at_n, at_t
+    found = _lookups(histogram, by_n, by_t, top + 1)
+    total = F.col("l_n") + F.col("l_t")
+    grads = [((F.col(f"{g}_n") + F.col(f"{g}_t")) / total).alias(g) for g in names[1:]]
+    return found.select(*histogram.columns, (F.col("scale_n") + F.log(total)).alias("ln_l"), *grads)
+
+
+def _derivatives(params: ModelParams, x: np.ndarray, t: np.ndarray, n: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Count-weighted sums of ``ln L``, its gradient and second derivatives over some patterns."""
+    out, top = np.zeros(1 + len(GRAD) + len(PAIRS)), int(n.max())
+    order = np.argsort(x, kind="stable")
+    x, t, n, count = x[order], t[order], n[order], count[order]
+    xs, first = np.unique(x, return_index=True)
+    width = max(1, CELLS // (top + 1))
+    for low in range(0, len(xs), width):
+        end = first[low + width] if low + width < len(xs) else len(x)
+        some = slice(first[low], end)
+        row = np.searchsorted(xs[low : low + width], x[some])
+        cells = Histories(params, xs[low : low + width], top)
+        values = [at_n[row, n[some]] + at_t[row, t[some]] for at_n, at_t in cells.sums(2)]
+        total, c = values[0], count[some]
+        grad = [v / total for v in values[1:5]]
+        out[0] += c @ (cells.scale[row] + np.log(total))
+        out[1:5] += [c @ g for g in grad]
+        out[5:] += [c @ (v / total - grad[i] * grad[j]) for v, (i, j) in zip(values[5:], PAIRS)]
+    return out
 
-    return re.sub(r"lg\((\w+), ([^,()]+|k - x)\)", r"element_at(element_at(\1, __pid + 1), CAST((\2) + 1 AS INT))", text)
 
+def likelihood_sums(histogram: DataFrame, points: DataFrame) -> DataFrame:
+    """The log-likelihood of every group's histogram at the group's own parameters, with its derivatives.
 
-def pattern_likelihood(
-    histogram: DataFrame,
-    points: Sequence,
-    max_n: int,
-    gradient: bool = True,
-    point_max_n: Sequence[int] | None = None,
-) -> DataFrame:
-    """Add ``ln_l`` (and ``d_alpha .. d_delta``, the gradient of ``ln L``) to each histogram row.
+    ``histogram`` has ``group, recency, frequency, n, n_custs`` and ``points`` one row ``group,
+    alpha, beta, gamma, delta`` for each group wanted.  Returns one row per group: ``n_users``,
+    ``ll`` and the columns of ``GRAD`` and ``HESSIAN``.  Tasks sum what they hold before anything
+    is shuffled, so neither a large group nor many small ones end in one task.
+    """
+    sums = ("ll", *GRAD, *HESSIAN)
 
-    ``points`` are parameter sets; a histogram row is evaluated at the point named by
-    its ``__pid`` column (all at point 0 when the column is absent).  Every
-    ``recency``, ``frequency`` and ``n`` must form a valid pattern with ``n <= max_n``;
-    ``point_max_n`` may give a smaller bound per point, so each point's table is only
-    as large as its own histogram needs.
+    def run(batches):
+        for batch in batches:
+            group, x, t, n, count, *params = (np.array(batch.column(i)) for i in range(9))
+            order = np.argsort(group, kind="stable")
+            found, first = np.unique(group[order], return_index=True)
+            parts = np.split(order, first[1:])
+            rows = np.array([_derivatives(ModelParams(*(p[at[0]] for p in params)), x[at], t[at], n[at], count[at].astype(float)) for at in parts])
+            users = [int(count[at].sum()) for at in parts]
+            if len(found):
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(users, pa.int64()), *map(pa.array, rows.T)], names=["group", "n_users", *sums])
 
-    The whole evaluation is one SQL statement over the histogram, so it is parsed
-    and analysed once; the ``(x, k)`` table is built once and broadcast to both of
-    its lookups.
-    """
-    spark = histogram.sparkSession
-    points = [ModelParams.of(p) for p in points]
-    top = int(max_n)
-    hist = histogram if "__pid" in histogram.columns else histogram.withColumn("__pid", F.lit(0))
-    families = _families(points, top)
-    bounds = list(point_max_n) if point_max_n is not None else [top] * len(points)
-    tops = "array(" + ", ".join(f"{min(int(b), top)}L" for b in bounds) + ")"
-    arrays = ", ".join(f"{array_sql(rows)} AS {name}" for name, rows in families.items() if name != "par")
-    par = "element_at(element_at({par}, __pid + 1), {i})"
-    par_sql = array_sql(families["par"])
-    g = par.format(par=par_sql, i=3)
-    d = par.format(par=par_sql, i=4)
-    grad_cols = ""
-    grad_sums = ""
-    grad_at_n = ""
-    grad_at_t = ""
-    grad_out = ""
-    if gradient:
-        grad_cols = ", " + ", ".join(f"{_lookup_sql(_TERMS[f'g_{n}'])} AS g_{n}" for n in GRAD)
-        weights = {
-            "d_alpha": "g_d_alpha",
-            "d_beta": "g_d_beta",
-            "d_gamma": f"g_d_gamma + 1D / {g} - 1D / ({g} + {d} + k)",
-            "d_delta": f"g_d_delta - 1D / ({g} + {d} + k)",
-        }
-        grad_sums = ", " + ", ".join(
-            f"a * g_{n} AS ag_{n}, sum(dterm * ({w})) OVER suffix AS ug_{n}" for n, w in weights.items()
-        )
-        grad_at_n = ", " + ", ".join(f"tn.ag_{n} AS ag_n_{n}, tn.ug_{n} AS ug_n_{n}" for n in GRAD)
-        grad_at_t = ", " + ", ".join(f"tt.ug_{n} AS ug_t_{n}" for n in GRAD)
-        grad_out = ", " + ", ".join(f"(ag_n_{n} + (ug_t_{n} - ug_n_{n})) / total AS {n}" for n in GRAD)
-    keep = ", ".join(f"h.`{c}`" for c in histogram.columns)
-    out_cols = ", ".join(f"`{c}`" for c in histogram.columns)
-    sql = f"""
-    WITH grid AS (
-        SELECT /*+ REPARTITION({spark.sparkContext.defaultParallelism}, __pid, x) */ __pid, x, k, {arrays}
-        FROM (SELECT __pid, x, explode(sequence(x, __top)) AS k
-              FROM (SELECT __pid, __top, explode(sequence(0L, __top)) AS x
-                    FROM (SELECT CAST(id AS INT) AS __pid, element_at({tops}, CAST(id AS INT) + 1) AS __top FROM range({len(points)}))))
-    ),
-    cells AS (
-        SELECT __pid, x, k,
-            {_lookup_sql(_TERMS['scale'])} AS scale,
-            exp({_lookup_sql(_TERMS['rel'])}) AS a,
-            exp({_lookup_sql(_TERMS['rel'])}) * {g} / ({g} + {d} + k) AS dterm
-            {grad_cols}
-        FROM grid
-    ),
-    tbl AS (
-        SELECT __pid, x, k, scale, a, sum(dterm) OVER suffix AS u {grad_sums}
-        FROM cells
-        WINDOW suffix AS (PARTITION BY __pid, x ORDER BY k DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-    ),
-    joined AS (
-        SELECT /*+ BROADCAST(tn), BROADCAST(tt) */ {keep}, tn.scale AS scale_n, tn.a AS a_n, tn.u AS u_n, tt.u AS u_t
-            {grad_at_n} {grad_at_t}
-        FROM {{hist}} h
-        JOIN tbl tn ON tn.__pid = h.__pid AND tn.x = h.frequency AND tn.k = h.n
-        JOIN tbl tt ON tt.__pid = h.__pid AND tt.x = h.frequency AND tt.k = h.recency
-    )
-    SELECT {out_cols}, scale_n + ln(total) AS ln_l {grad_out}
-    FROM (SELECT *, a_n + (u_t - u_n) AS total FROM joined)
-    """
-    return spark.sql(sql, hist=hist)
+    rows = histogram.join(points, "group").select("group", "frequency", "recency", "n", "n_custs", *PARAMS)
+    found = rows.mapInArrow(run, "group int, n_users bigint, " + ", ".join(f"{c} double" for c in sums))
+    return found.groupBy("group").agg(F.sum("n_users").alias("n_users"), *(F.sum(c).alias(c) for c in sums))
 
 
 def all_patterns(spark, window_days: int) -> DataFrame:
@@ -177,89 +202,68 @@ def all_patterns(spark, window_days: int) -> DataFrame:
     )
 
 
-def score_table(spark, params, window_days: int, horizons=(7, 14, 21, 28), mau_days: int = 28, days_later: int = 0) -> DataFrame:
-    """Every pattern of a ``window_days``-day window with ``ln_l`` and all scores, by table lookups.
+def score_sums(
+    params, window_days: int, horizons: Iterable[int] = DEFAULT_HORIZONS, mau_days: int = MAU_DAYS, days_later: int = 0
+) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
+    """What every score of a window is made of, as matrices over frequency and day.
 
-    The ``(x, k)`` table is extended to ``k <= W - 1 + mau_days`` and carries scaled
-    suffix sums for the likelihood (``u``), the usage and leave posteriors (``uq``,
-    ``ul``) and the chance of a return within the next days (``um``).  Survival sums
-    over the horizons depend on ``n`` only and come from a table over ``n``.  Every
-    pattern then needs four broadcast lookups; the work depends on the window length,
-    not on the number of clients.
+    A score is a value of the first mapping at ``n``, plus by how much the second falls from
+    ``recency`` to ``n`` if it is there, over the same sum for ``total``, the scaled likelihood.
     """
-    p = ModelParams.of(params)
-    alpha, beta, gamma, delta = p.as_tuple()
     horizons = tuple(int(h) for h in horizons)
-    top = int(window_days) - 1
-    reach = max([mau_days, days_later, *horizons])
-    kmax = top + reach
-    families = {name: rows[0] for name, rows in _families([p], kmax).items() if name.startswith("lg_")}
-
-    def at(name: str, index) -> F.Column:
-        return F.element_at(F.col(f"__{name}"), (index + 1).cast("int"))
-
-    def with_arrays(df: DataFrame) -> DataFrame:
-        return df.selectExpr("*", *[f"{array_sql([rows])}[0] AS __{name}" for name, rows in families.items()])
-
-    def log_stay(index) -> F.Column:
-        # ln of the chance of staying through days 0 .. index - 1.
-        return at("lg_d", index) - at("lg_d", F.lit(0)) - at("lg_gd", index) + at("lg_gd", F.lit(0))
-
-    x, k, zero = F.col("x"), F.col("k"), F.lit(0)
-    a, b, g, d = (F.lit(v) for v in (alpha, beta, gamma, delta))
-    grid = (
-        spark.range(top + 1)
-        .select(F.col("id").alias("x"))
-        .withColumn("k", F.explode(F.sequence(F.col("x"), F.lit(kmax).cast("long"))))
-        .repartition(spark.sparkContext.defaultParallelism, "x")
-    )
-    grid = with_arrays(grid)
-    rel = (
-        at("lg_b", k - x) - at("lg_b", zero) - at("lg_ab", k) + at("lg_ab", x)
-        + at("lg_d", k) - at("lg_d", x) - at("lg_gd", k) + at("lg_gd", x)
-    )
-    scale = (
-        at("lg_a", x) - at("lg_a", zero) - at("lg_ab", x) + at("lg_ab", zero)
-        + at("lg_d", x) - at("lg_d", zero) - at("lg_gd", x) + at("lg_gd", zero)
-    )
-    q = (a + x) / (a + b + k)
-    stay = (d + k) / (g + d + k)
-    cells = grid.withColumns({"scale": scale, "a": F.exp(rel), "q": q, "stay": stay}).withColumn(
-        "dterm", F.col("a") * g / (g + d + k)
-    )
-    suffix = Window.partitionBy("x").orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    table = cells.withColumns(
-        {
-            "u": F.sum("dterm").over(suffix),
-            "uq": F.sum(F.col("dterm") * F.col("q")).over(suffix),
-            "ul": F.sum(F.col("dterm") * (g + 1.0) / (g + d + k + 1.0)).over(suffix),
-            "um": F.sum(F.col("a") * F.col("stay") * F.col("q")).over(suffix),
-        }
-    ).select("x", "k", "scale", "a", "q", "u", "uq", "ul", "um")
-    rows = table_rows(kmax)
-    at_n = _maybe_broadcast(
-        table.select(F.col("x").alias("frequency"), F.col("k").alias("n"), *[F.col(c).alias(f"{c}__n") for c in ("scale", "a", "q", "u", "uq", "ul", "um")]),
-        rows,
-    )
-    at_t = _maybe_broadcast(
-        table.select(F.col("x").alias("frequency"), F.col("k").alias("recency"), *[F.col(c).alias(f"{c}__t") for c in ("u", "uq", "ul")]),
-        rows,
-    )
-    at_h = _maybe_broadcast(
-        table.select(F.col("x").alias("frequency"), (F.col("k") - mau_days).alias("n"), F.col("um").alias("um__h")), rows
-    )
-    n = F.col("n")
-    survival = {f"c{h}": F.aggregate(F.sequence(F.lit(1), F.lit(h)), F.lit(0.0), lambda acc, m: acc + F.exp(log_stay(n + m) - log_stay(n))) for h in horizons}
-    survival["later"] = F.exp(log_stay(n + days_later) - log_stay(n))
-    by_n = F.broadcast(with_arrays(spark.range(top + 1).select(F.col("id").alias("n"))).withColumns(survival).select("n", *survival))
-    patterns = all_patterns(spark, window_days).repartition(spark.sparkContext.defaultParallelism)
-    joined = patterns.join(at_n, ["frequency", "n"]).join(at_t, ["frequency", "recency"]).join(at_h, ["frequency", "n"]).join(by_n, "n")
-    total = F.col("a__n") + (F.col("u__t") - F.col("u__n"))
-    alive = F.col("a__n") / total
-    out = {"ln_l": F.col("scale__n") + F.log(total), "prob_active": alive * F.col("later")}
+    if any(h < 1 for h in horizons) or mau_days < 1 or days_later < 0:
+        raise ValueError("horizons and mau_days must be >= 1 and days_later >= 0")
+    days, reach = int(window_days), max(mau_days, days_later, *horizons, 1)
+    cells = Histories(ModelParams.of(params), np.arange(days), days - 1 + reach)
+    alpha, beta, gamma, delta = cells.params
+    use = (alpha + cells.x) / (alpha + beta + cells.k)
+    leave = gamma / (gamma + delta + cells.k)
+    log_stay, n = cells.stay[0] - cells.either[0], np.arange(days)
+    stays = [np.exp(log_stay[n + m] - log_stay[n]) for m in range(reach + 1)]
+    later_use = _from_last(cells.left * use)
+    later_leave = _from_last(cells.left * (gamma + 1) / (gamma + delta + cells.k + 1))
+    seen_again = _from_last(cells.active * use * (delta + cells.k) / (gamma + delta + cells.k))
+    active = cells.active[:, :days]
+    by_n = {"total": cells.active, "scale": np.repeat(cells.scale[:, None], days, 1), "prob_active": active * stays[days_later]}
     for h in horizons:
-        out[f"e_total_days_in_next_{h}_days"] = F.col("q__n") * alive * F.col(f"c{h}")
-    out["prob_daily_usage"] = (F.col("a__n") * F.col("q__n") + (F.col("uq__t") - F.col("uq__n"))) / total
-    out["prob_daily_leave"] = (F.col("a__n") * g / (g + d + n) + (F.col("ul__t") - F.col("ul__n"))) / total
-    out["prob_mau"] = (F.col("um__n") - F.col("um__h")) / total
-    return joined.select("frequency", "recency", "n", *[e.alias(name) for name, e in out.items()])
+        by_n[expected_days_column(h)] = active * use[:, :days] * sum(stays[1 : h + 1])
+    by_n["prob_daily_usage"] = cells.active * use
+    by_n["prob_daily_leave"] = cells.active * leave
+    by_n["prob_mau"] = seen_again[:, :days] - seen_again[:, mau_days : mau_days + days]
+    return by_n, {"total": _from_last(cells.left), "prob_daily_usage": later_use, "prob_daily_leave": later_leave}
+
+
+def with_scores(
+    df: DataFrame,
+    params,
+    window_days: int,
+    scores: Iterable[str],
+    horizons: Iterable[int] = DEFAULT_HORIZONS,
+    mau_days: int = MAU_DAYS,
+    days_later: int = 0,
+) -> DataFrame:
+    """``df`` with the wanted ``scores`` of its ``frequency, recency, n``, one of which may be ``ln_l``.
+
+    ``window_days`` is the window that ``df`` was summarised over; rows outside it get nulls.
+    """
+    scores = list(scores)
+    by_n, by_t = score_sums(params, window_days, horizons, mau_days, days_later)
+    parts = ["total", *("scale" if s == "ln_l" else s for s in scores)]
+    later = {c: by_t[c] for c in parts if c in by_t}
+    at_n = {f"{c}__n": by_n[c] for c in parts} | {f"{c}__later": v for c, v in later.items()}
+    found = _lookups(df, at_n, {f"{c}__t": v for c, v in later.items()}, int(window_days))
+
+    def whole(name: str) -> Column:
+        # A client seen on the last day has equal terms here, which cancel exactly.
+        return F.col(f"{name}__n") + (F.col(f"{name}__t") - F.col(f"{name}__later")) if name in later else F.col(f"{name}__n")
+
+    def score(name: str) -> Column:
+        return F.col("scale__n") + F.log(whole("total")) if name == "ln_l" else whole(name) / whole("total")
+
+    return found.select(*df.columns, *(score(s).alias(s) for s in scores))
+
+
+def score_table(spark, params, window_days: int, horizons=DEFAULT_HORIZONS, mau_days: int = MAU_DAYS, days_later: int = 0) -> DataFrame:
+    """Every pattern of a ``window_days``-day window with ``ln_l`` and all scores."""
+    names = ["ln_l", "prob_active", *map(expected_days_column, horizons), "prob_daily_usage", "prob_daily_leave", "prob_mau"]
+    return with_scores(all_patterns(spark, window_days), params, window_days, names, horizons, mau_days, days_later)

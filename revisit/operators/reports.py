@@ -11,18 +11,21 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revisit.functions.dates import Windows
+from revisit.functions.dates import Windows, to_date
 from revisit.functions.model import ModelParams, add_scores, expected_days_column
 from revisit.functions.special import lgamma_sql
+from revisit.operators.likelihood import PARAMS, score_sums
 from revisit.operators.scoring import PATTERN_KEYS, score_clients
 
 # --- holdout checks ---------------------------------------------------------------
 
 
-def holdout_evaluation(rfn_with_holdout: DataFrame, params, horizon: int, window_days: int | None = None) -> DataFrame:
+def holdout_evaluation(rfn_with_holdout: DataFrame, params, horizon: int, window_days: int = 120) -> DataFrame:
     """Predicted against actual active days over a ``horizon``-day holdout, per client row.
 
     ``rfn_with_holdout`` must carry ``n_holdout`` counted over the same ``horizon`` days.
@@ -43,6 +46,41 @@ def holdout_evaluation(rfn_with_holdout: DataFrame, params, horizon: int, window
     )
 
 
+def param_set_backtest(rfn_with_holdout: DataFrame, params: DataFrame, run_date, horizon: int = 28, window_days: int = 120) -> DataFrame:
+    """How well each parameter set dated on or before ``run_date`` forecasts the same ``horizon`` days.
+
+    ``rfn_with_holdout`` must carry ``n_holdout`` counted over those days.  The clients are read
+    once, to count them by history and outcome; every parameter set is then judged on these
+    counts, whose number does not grow with the clients.
+    """
+    day, expected = to_date(run_date), expected_days_column(horizon)
+    sets = [(r[0], ModelParams.of(r)) for r in params.where(F.col("submission_date_s3") <= F.lit(day)).select("submission_date_s3", *PARAMS).collect()]
+    outcomes = rfn_with_holdout.groupBy("frequency", "recency", "n", "n_holdout").agg(F.count("n").alias("clients"))
+    measures = ("n_clients", "predicted_days", "actual_days", "mae", "predicted_active", "actual_active", "brier")
+
+    def judge(batches):
+        for batch in batches:
+            x, t, n, actual, clients = (np.array(batch.column(i)) for i in range(5))
+            seen, rows = actual >= 1, []
+            for _, values in sets:
+                by_n, by_t = score_sums(values, window_days, (horizon,), horizon)
+                total = by_n["total"][x, n] + (by_t["total"][x, t] - by_t["total"][x, n])
+                days, active = by_n[expected][x, n] / total, by_n["prob_mau"][x, n] / total
+                each = (1, days, actual, np.abs(days - actual), active, seen, (active - seen) ** 2)
+                rows.append([float((clients * v).sum()) for v in each])
+            dates = pa.array([date for date, _ in sets], pa.date32())
+            yield pa.RecordBatch.from_arrays([dates, *map(pa.array, np.array(rows).reshape(-1, len(measures)).T)], names=["submission_date_s3", *measures])
+
+    parts = outcomes.mapInArrow(judge, "submission_date_s3 date, " + ", ".join(f"{m} double" for m in measures))
+    total = parts.groupBy("submission_date_s3").agg(*(F.sum(m).alias(m) for m in measures))
+    count = lambda name: F.col(name).cast("long").alias(name)
+    mean = lambda name: (F.col(name) / F.col("n_clients")).alias(name)
+    return total.select(
+        "submission_date_s3", F.datediff(F.lit(day), "submission_date_s3").alias("age_days"),
+        count("n_clients"), "predicted_days", count("actual_days"), mean("mae"), "predicted_active", count("actual_active"), mean("brier"),
+    )
+
+
 def holdout_error_summary(evaluation: DataFrame) -> DataFrame:
     """Row count, totals, bias, mean absolute error and root mean squared error, in one row."""
     e = F.col("error")
@@ -116,7 +154,7 @@ def frequency_fit_check(histogram: DataFrame, params, count_col: str = "n_custs"
     )
 
 
-def mau_forecast_vs_actual(rfn_with_holdout: DataFrame, params, days: int = 28, window_days: int | None = None) -> DataFrame:
+def mau_forecast_vs_actual(rfn_with_holdout: DataFrame, params, days: int = 28, window_days: int = 120) -> DataFrame:
     """Per first-day country: rows, expected monthly actives (sum of prob_mau) and actual actives."""
     scored = score_clients(
         rfn_with_holdout, params, (), mau_days=days, window_days=window_days, scores=["prob_mau"], publish=False

@@ -1,13 +1,9 @@
-"""Scoring client summaries with the BG/BB model.
-
-Scores depend only on a client's ``(frequency, recency, n)`` pattern, and a W-day
-window has at most ``(W^3 - W)/6 + W`` patterns (288,100 for W = 120) however many
-clients there are.  So a population is scored by scoring every pattern of its
-window once (``likelihood.score_table``) and broadcast-joining the clients to it: a
-single pass over the client table with no shuffle of it.  The pattern table is
-broadcast only when that bound, times a generous row size, fits under
-``max_broadcast_bytes``; otherwise the distinct patterns present are counted,
-scored with the per-pattern folds of ``functions.model`` and joined back.
+"""Scoring clients with the BG/BB model.
+
+Scores depend only on a client's ``(frequency, recency, n)`` pattern.  Each is a ratio of
+two sums, and every sum has one part that follows from ``(frequency, n)`` and one from
+``(frequency, recency)`` (see ``likelihood``).  So clients are scored where they are, by two
+lookups, in the same way for windows of any length.
 """
 
 from __future__ import annotations
@@ -17,23 +13,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisit.functions.model import (
-    DEFAULT_HORIZONS,
-    MAU_DAYS,
-    ModelParams,
-    add_scores,
-    expected_days_column,
-    pattern_count_bound,
-)
-from revisit.operators.likelihood import score_table
+from revisit.functions.model import DEFAULT_HORIZONS, MAU_DAYS, expected_days_column
+from revisit.operators.likelihood import score_table, with_scores
 
 PATTERN_KEYS = ("frequency", "recency", "n")
 
-# Bytes per row of a scored pattern table: keys, count and eight doubles, with room
-# for hash-table overhead.
-SCORED_PATTERN_ROW_BYTES = 256
-DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-
 
 def score_names(horizons: Iterable[int] = DEFAULT_HORIZONS) -> list[str]:
     """Published score columns for a set of horizons."""
@@ -47,24 +31,15 @@ def score_names(horizons: Iterable[int] = DEFAULT_HORIZONS) -> list[str]:
 def score_patterns(
     rfn: DataFrame,
     params,
+    window_days: int,
     horizons: Iterable[int] = DEFAULT_HORIZONS,
     mau_days: int = MAU_DAYS,
     days_later: int = 0,
     scores: Iterable[str] | None = None,
-    window_days: int | None = None,
-    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """One row per distinct (frequency, recency, n) with ``n_users`` and the scores.
-
-    With ``window_days``, the scores come from the window's pattern table; otherwise
-    each distinct pattern is scored with the per-pattern folds.
-    """
+    """One row per distinct (frequency, recency, n) with ``n_users`` and the scores."""
     patterns = rfn.groupBy(*PATTERN_KEYS).agg(F.count(F.lit(1)).alias("n_users"))
-    wanted = list(scores) if scores is not None else score_names(horizons)
-    if window_days is not None and pattern_count_bound(window_days) * SCORED_PATTERN_ROW_BYTES <= max_broadcast_bytes:
-        table = score_table(rfn.sparkSession, params, window_days, tuple(horizons), mau_days, days_later)
-        return patterns.join(F.broadcast(table.select(*PATTERN_KEYS, *wanted)), list(PATTERN_KEYS), "left")
-    return add_scores(patterns, params, horizons, mau_days, days_later, scores=wanted)
+    return with_scores(patterns, params, window_days, scores or score_names(horizons), horizons, mau_days, days_later)
 
 
 def score_clients(
@@ -72,40 +47,20 @@ def score_clients(
     params,
     horizons: Iterable[int] = DEFAULT_HORIZONS,
     mau_days: int = MAU_DAYS,
-    window_days: int | None = None,
+    *,
+    window_days: int,
     days_later: int = 0,
     scores: Iterable[str] | None = None,
     publish: bool = True,
-    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
-    pattern_scores: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the model's scores to an R/F/N table.
-
-    With ``window_days`` (the W the table was built with), every possible pattern of
-    the window is scored once, independently of the data, and the clients are joined
-    to that broadcast table: one pass over the clients, whatever their number.  The
-    table has ``(W^3 - W)/6 + W`` rows and is broadcast only when that many rows fit
-    under ``max_broadcast_bytes``.  Otherwise the distinct patterns present are
-    scored and joined back.  ``pattern_scores`` may pass in a table already built by
-    ``window_score_table`` for the same parameters, so runs that share parameters
-    share it.  With ``publish``, ``n`` becomes ``num_opportunities``, names are lower
-    case and ``n_holdout`` is dropped.
+    """Add the model's scores to an R/F/N table built with a ``window_days``-day window.
+
+    Every client row stays: one outside the window (a window given shorter than the one the
+    summary used) has null scores.  With ``publish``, ``n`` becomes ``num_opportunities``,
+    names are lower case and ``n_holdout`` is dropped.
     """
     horizons = tuple(horizons)
-    ModelParams.of(params)
-    wanted = list(scores) if scores is not None else score_names(horizons)
-    fits = window_days is not None and pattern_count_bound(window_days) * SCORED_PATTERN_ROW_BYTES <= max_broadcast_bytes
-    if pattern_scores is not None:
-        side = F.broadcast(pattern_scores.select(*PATTERN_KEYS, *wanted))
-    elif fits:
-        table = score_table(rfn.sparkSession, params, window_days, horizons, mau_days, days_later)
-        side = F.broadcast(table.select(*PATTERN_KEYS, *wanted))
-    else:
-        side = score_patterns(rfn, params, horizons, mau_days, days_later, wanted).drop("n_users")
-    # A left join keeps every client row: a pattern outside the table (a window given
-    # shorter than the one the summary used) shows as null scores, never as a lost row.
-    joined = rfn.join(side, list(PATTERN_KEYS), "left")
-    out = joined.select(*rfn.columns, *wanted)
+    out = with_scores(rfn, params, window_days, scores or score_names(horizons), horizons, mau_days, days_later)
     return publish_columns(out) if publish else out
 
 
@@ -123,16 +78,3 @@ def publish_columns(df: DataFrame) -> DataFrame:
 def score_grid(spark: SparkSession, params, window_days: int = 120, horizons=DEFAULT_HORIZONS) -> DataFrame:
     """Log-likelihood and all scores for every possible pattern of a window."""
     return score_table(spark, params, window_days, horizons)
-
-
-def window_score_table(spark: SparkSession, params, window_days: int, horizons=DEFAULT_HORIZONS, mau_days: int = MAU_DAYS) -> DataFrame:
-    """The scores of every pattern of a window, computed once and kept for reuse.
-
-    The table derives from the parameters alone, so it is persisted rather than
-    checkpointed: if its blocks are lost, rebuilding it reads no data.
-    """
-    from pyspark import StorageLevel
-
-    table = score_table(spark, params, window_days, tuple(horizons), mau_days).persist(StorageLevel.MEMORY_AND_DISK)
-    table.count()
-    return table

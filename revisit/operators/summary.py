@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revisit.functions.dates import Windows
@@ -120,6 +120,42 @@ def rfn_table(
     )
 
 
+def client_histories(activity: DataFrame, dimensions: Iterable[str] = ()) -> DataFrame:
+    """Every client's active days in order, one row per (client_id, sample_id).
+
+    ``days`` is an array of structs: the day and, for each dimension, its smallest value that
+    day (null before any value).  Rows of one client-day are merged before they meet, so an
+    array holds at most one item for each day of the activity.
+    """
+    dims = list(dimensions)
+    # A struct of one null compares below every other value, which a plain minimum would skip.
+    days = activity.groupBy(*KEYS, "submission_date").agg(F.count("submission_date"), *[F.min(F.struct(d))[d].alias(d) for d in dims])
+    return days.groupBy(*KEYS).agg(F.array_sort(F.collect_list(F.struct("submission_date", *dims))).alias("days"))
+
+
+def history_summary(
+    histories: DataFrame, first: Column, end: Column, dimensions: Iterable[str] = (), keep: Iterable[str] = ()
+) -> DataFrame:
+    """What ``rfn_table`` gives for the window ``first <= day < end``, cut from ``client_histories``.
+
+    The bounds may be columns of ``histories``, so one table yields the summaries of many run
+    dates.  ``keep`` names further columns to carry along.
+    """
+    inside = F.filter("days", lambda d: (d["submission_date"] >= first) & (d["submission_date"] < end))
+    span = histories.withColumn("inside", inside).where(F.size("inside") > 0)
+    earliest, latest = F.element_at("inside", 1), F.element_at("inside", -1)["submission_date"]
+    return span.select(
+        *KEYS,
+        F.datediff(latest, earliest["submission_date"]).cast("long").alias("recency"),
+        (F.size("inside") - 1).cast("long").alias("frequency"),
+        (F.datediff(end, earliest["submission_date"]) - 1).cast("long").alias("n"),
+        latest.alias("max_day"),
+        earliest["submission_date"].alias("min_day"),
+        *[earliest[d].alias(d) for d in dimensions],
+        *keep,
+    )
+
+
 def span_with_holdout(
     activity: DataFrame, windows: Windows, dimensions: Iterable[str] = (), keep_days: bool = False
 ) -> DataFrame:

@@ -8,7 +8,8 @@
   (included), look up the newest parameters dated on or before it, add the eight
   scores and write them partitioned by bucket under the run date.
 * ``predict_backfill`` / ``fit_backfill``: run those for a range of dates, skipping
-  dates whose output already committed, so a stopped backfill resumes where it was.
+  dates whose output already committed, so a stopped backfill resumes where it was.  The
+  activity is read once into client histories, from which every date's summary is cut.
 """
 
 from __future__ import annotations
@@ -25,14 +26,16 @@ from revisit.functions.dates import Windows, to_date
 from revisit.functions.model import DEFAULT_HORIZONS, ModelParams, expected_days_column
 from revisit.operators.fitting import (
     DEFAULT_PENALTY,
+    HIST_KEYS,
     START_VALUES,
-    TooFewClients,
     check_population,
+    converged,
     fit_histograms,
     sample_clients,
+    too_few_clients,
 )
-from revisit.operators.scoring import score_clients, score_names, window_score_table
-from revisit.operators.summary import pattern_histogram, rfn_table
+from revisit.operators.scoring import score_clients, score_names
+from revisit.operators.summary import client_histories, history_summary, pattern_histogram, rfn_table
 from revisit.sources.activity import (
     DEFAULT_DIMENSIONS,
     DEFAULT_POPULATION,
@@ -141,26 +144,25 @@ def fit_job(
 ) -> DataFrame:
     """Fit the parameters for ``run_date`` and save them under ``<param_root>/submission_date_s3=<run_date>``.
 
-    Raises ``ValueError`` before writing anything unless strictly more than
-    ``minimum`` sampled clients are available.  Returns the saved row with
-    ``n_users``.
+    Saves nothing and raises ``TooFewClients`` unless strictly more than ``minimum`` sampled
+    clients are available, or ``FitNotConverged`` when the fit stops before the minimum.
+    Returns the saved row with ``n_users``.
     """
     day = to_date(run_date)
     activity.validate()
     normalize_buckets(buckets)
     hist = reliable_checkpoint(fit_summary(spark, day, activity, model_days, buckets, fraction, seed))
     n_users = check_population(hist, minimum, "n_custs")
-    result = fit_histograms(hist, (), penalty, start, "n_custs")[0]
-    if not result["converged"]:
-        log.warning("fit for %s stopped after %d steps without meeting the gradient test", day, result["iterations"])
-    row = spark.createDataFrame(
-        [(result["alpha"], result["beta"], result["gamma"], result["delta"], n_users)],
-        "alpha double, beta double, gamma double, delta double, n_users bigint",
-    )
-    write_params(row, param_root, day)
+    save_fit(spark, param_root, day, converged(fit_histograms(hist, (), penalty, start))[0] | {"n_users": n_users})
     return read_fit(spark, param_root, [day])
 
 
+def save_fit(spark: SparkSession, param_root: str, day: dt.date, fit: Mapping) -> None:
+    """Save one fit's parameters and client count under its date."""
+    row = [tuple(fit[c] for c in (*PARAM_NAMES, "n_users"))]
+    write_params(spark.createDataFrame(row, "alpha double, beta double, gamma double, delta double, n_users bigint"), param_root, day)
+
+
 def read_fit(spark: SparkSession, param_root: str, days: Iterable) -> DataFrame:
     """Saved fit rows (with ``n_users``) for the given dates."""
     wanted = [to_date(d) for d in days]
@@ -170,25 +172,6 @@ def read_fit(spark: SparkSession, param_root: str, days: Iterable) -> DataFrame:
     return df.where(F.col(DATE_COLUMN).isin(wanted)).select(DATE_COLUMN, *PARAM_NAMES, "n_users")
 
 
-class ScoreTables:
-    """Pattern score tables by parameter set, so dates scored with the same parameters share one."""
-
-    def __init__(self):
-        self._tables: dict[tuple, DataFrame] = {}
-
-    def get(self, spark: SparkSession, params, model_days: int, horizons: Iterable[int] = DEFAULT_HORIZONS) -> DataFrame:
-        key = (ModelParams.of(params).as_tuple(), int(model_days), tuple(horizons))
-        if key not in self._tables:
-            self._tables[key] = window_score_table(spark, params, model_days, tuple(horizons))
-        return self._tables[key]
-
-    def close(self) -> None:
-        """Release the kept tables."""
-        for table in self._tables.values():
-            table.unpersist()
-        self._tables.clear()
-
-
 @dataclass
 class BackfillResult:
     rows: DataFrame
@@ -205,25 +188,42 @@ def fit_backfill(
     activity: ActivityInput,
     every_days: int = 7,
     force: bool = False,
-    **fit_options,
+    model_days: int = 120,
+    buckets=(42,),
+    fraction: float = 0.1,
+    seed=0,
+    minimum: int = 50000,
+    penalty: float = DEFAULT_PENALTY,
+    start_values=START_VALUES,
 ) -> BackfillResult:
-    """Fit every ``every_days`` days from ``start`` through ``end``.
+    """Fit every ``every_days`` days from ``start`` through ``end``, each date as ``fit_job`` would.
 
-    Dates already saved are skipped unless ``force``; a date whose population guard
-    fails is reported and produces no row, and the other dates still run.
+    The activity is read once and all dates are fitted together.  Dates already saved are
+    skipped unless ``force``.  A date with too few clients, or whose fit stops before the
+    minimum, is reported and saves nothing, and the other dates still run.
     """
+    activity.validate()
+    normalize_buckets(buckets)
     ran, skipped, failed = [], [], {}
-    days = dates_between(start, end, every_days)
-    for day in days:
-        if not force and is_complete(spark, date_dir(param_root, day)):
-            skipped.append(day)
-            continue
-        try:
-            fit_job(spark, day, param_root, activity, **fit_options)
-            ran.append(day)
-        except TooFewClients as exc:
-            failed[day] = str(exc)
-            log.warning("fit for %s skipped: %s", day, exc)
+    for day in dates_between(start, end, every_days):
+        (skipped if not force and is_complete(spark, date_dir(param_root, day)) else ran).append(day)
+    if ran:
+        rows = activity.extract(spark, Windows(ran[0], model_days).model_start, ran[-1], buckets)
+        run_dates = F.explode(F.array(*map(F.lit, ran))).alias("run_date")
+        histories = sample_clients(client_histories(rows), fraction, seed).select("*", run_dates)
+        summaries = history_summary(histories, F.date_sub("run_date", model_days), F.col("run_date"), keep=["run_date"])
+        hist = reliable_checkpoint(summaries.groupBy("run_date", *HIST_KEYS).agg(F.count("n").alias("n_custs")))
+        clients = dict(hist.groupBy("run_date").agg(F.sum("n_custs")).collect())
+        failed = {day: too_few_clients(clients.get(day, 0), minimum) for day in ran if clients.get(day, 0) <= minimum}
+        enough = hist.where(~F.col("run_date").isin(list(failed))) if failed else hist
+        for fit in fit_histograms(enough, ["run_date"], penalty, start_values) if len(failed) < len(ran) else []:
+            if fit["converged"]:
+                save_fit(spark, param_root, fit["run_date"], fit)
+            else:
+                failed[fit["run_date"]] = "the fit did not reach the minimum"
+        for day, why in failed.items():
+            log.warning("fit for %s skipped: %s", day, why)
+        ran = [day for day in ran if day not in failed]
     if not ran and not skipped:
         rows = spark.createDataFrame(
             [], "submission_date_s3 date, alpha double, beta double, gamma double, delta double, n_users bigint"
@@ -260,21 +260,18 @@ def predictions(
     buckets=None,
     dimensions: Iterable[str] = DEFAULT_DIMENSIONS,
     horizons: Iterable[int] = DEFAULT_HORIZONS,
-    score_tables: ScoreTables | None = None,
 ) -> DataFrame:
     """Scores for every client as of ``run_date``, without writing them.
 
     ``params`` is a parameter store root or a DataFrame with the store's columns; the
-    newest row dated on or before the run date is used.  ``score_tables`` shares
-    pattern score tables between runs with the same parameters.
+    newest row dated on or before the run date is used.
     """
     activity.validate()
     normalize_buckets(buckets)
     table, store = _params_source(spark, params)
     values = latest_param_values(table, run_date, store)
-    shared = score_tables.get(spark, values, model_days, horizons) if score_tables is not None else None
     rfn = client_summary(spark, run_date, activity, model_days, buckets, dimensions)
-    return scored_summary(rfn, values, model_days, horizons, shared)
+    return scored_summary(rfn, values, model_days, horizons)
 
 
 def scored_summary(
@@ -282,11 +279,10 @@ def scored_summary(
     params,
     model_days: int,
     horizons: Iterable[int] = DEFAULT_HORIZONS,
-    pattern_scores: DataFrame | None = None,
 ) -> DataFrame:
     """Published scores for an R/F/N table built with a ``model_days`` window."""
     horizons = tuple(horizons)
-    scored = score_clients(rfn, ModelParams.of(params), horizons, window_days=model_days, pattern_scores=pattern_scores)
+    scored = score_clients(rfn, ModelParams.of(params), horizons, window_days=model_days)
     dims = [c for c in scored.columns if c not in PREDICTION_KEYS and c not in score_names(horizons)]
     return scored.select(*PREDICTION_KEYS, *dims, *score_names(horizons))
 
@@ -302,7 +298,6 @@ def predict_job(
     dimensions: Iterable[str] = DEFAULT_DIMENSIONS,
     horizons: Iterable[int] = DEFAULT_HORIZONS,
     preview_rows: int = 5,
-    score_tables: ScoreTables | None = None,
 ) -> DataFrame:
     """Score every client as of ``run_date`` and write ``<pred_root>/submission_date_s3=R/sample_id=k``.
 
@@ -310,7 +305,7 @@ def predict_job(
     Returns the rows read back from the written output (none if no client matched), and
     logs a short preview.
     """
-    scored = predictions(spark, run_date, params, activity, model_days, buckets, dimensions, horizons, score_tables)
+    scored = predictions(spark, run_date, params, activity, model_days, buckets, dimensions, horizons)
     columns = scored.columns
     write_predictions(scored, pred_root, run_date)
     back = read_predictions(spark, pred_root, run_date, scored.schema).select(*columns)
@@ -328,27 +323,32 @@ def predict_backfill(
     pred_root: str,
     activity: ActivityInput,
     force: bool = False,
-    **predict_options,
+    model_days: int = 120,
+    buckets=None,
+    dimensions: Iterable[str] = DEFAULT_DIMENSIONS,
+    horizons: Iterable[int] = DEFAULT_HORIZONS,
 ) -> BackfillResult:
-    """Run ``predict_job`` for each date ``start..end``, each with its own as-of parameters.
+    """Write what ``predict_job`` would for each date ``start..end``, each with its own as-of parameters.
 
-    A date counts as done only once its write committed; done dates are skipped
-    unless ``force``, and an interrupted date is redone in full.
+    The activity is read once.  A date counts as done only once its write committed; done
+    dates are skipped unless ``force``, and an interrupted date is redone in full.
     """
-    ran, skipped = [], []
-    days = dates_between(start, end)
-    tables = ScoreTables()
-    try:
-        for day in days:
-            if not force and is_complete(spark, date_dir(pred_root, day)):
-                skipped.append(day)
-                continue
-            predict_job(spark, day, params, pred_root, activity, preview_rows=0, score_tables=tables, **predict_options)
-            ran.append(day)
-    finally:
-        tables.close()
+    activity.validate()
+    normalize_buckets(buckets)
+    table, store = _params_source(spark, params)
+    dims, days = list(dimensions), dates_between(start, end)
+    ran = [day for day in days if force or not is_complete(spark, date_dir(pred_root, day))]
+    if ran:
+        first, last = (Windows.ending_on(day, model_days) for day in (ran[0], ran[-1]))
+        rows = activity.extract(spark, first.model_start, last.holdout_start, buckets, dims)
+        histories = reliable_checkpoint(client_histories(rows, dims))
+        for day in ran:
+            w = Windows.ending_on(day, model_days)
+            rfn = history_summary(histories, F.lit(w.model_start), F.lit(w.holdout_start), dims)
+            scored = scored_summary(rfn, latest_param_values(table, day, store), model_days, horizons)
+            write_predictions(scored, pred_root, day)
     rows = read_predictions(spark, pred_root).where(F.col(DATE_COLUMN).isin(days))
-    return BackfillResult(rows, ran, skipped, {})
+    return BackfillResult(rows, ran, [day for day in days if day not in ran], {})
 
 
 def score_client_days(
@@ -357,7 +357,6 @@ def score_client_days(
     params,
     model_days: int = 120,
     horizons: Iterable[int] = DEFAULT_HORIZONS,
-    score_tables: ScoreTables | None = None,
 ) -> DataFrame:
     """Scores as of ``run_date`` from a curated client-day table (one row per active client-day).
 
@@ -370,8 +369,7 @@ def score_client_days(
     rows = client_days.where(
         (F.col("submission_date") >= F.lit(windows.model_start)) & (F.col("submission_date") < F.lit(windows.holdout_start))
     ).select("client_id", "sample_id", "submission_date")
-    shared = score_tables.get(spark, values, model_days, horizons) if score_tables is not None else None
-    return scored_summary(rfn_table(rows, windows, (), with_holdout=False), values, model_days, horizons, shared)
+    return scored_summary(rfn_table(rows, windows, (), with_holdout=False), values, model_days, horizons)
 
 
 def fit_holdout_check(
@@ -385,7 +383,7 @@ def fit_holdout_check(
     """Fit with the last ``holdout_days`` before ``run_date`` held back, and set the activity it implies beside the actual one.
 
     All clients seen before the holdout count.  Nothing is saved to a parameter store.
-    Raises ``RuntimeError`` when the fit stops before it reaches the minimum.
+    Raises ``FitNotConverged`` when the fit stops before it reaches the minimum.
     """
     day = to_date(run_date)
     windows = Windows(day - dt.timedelta(days=holdout_days), model_days, holdout_days)
@@ -396,12 +394,10 @@ def fit_holdout_check(
         )
     )
     check_population(patterns, 0, "n_custs")
-    fit = fit_histograms(patterns.select("recency", "frequency", "n", "n_custs"), (), penalty, START_VALUES, "n_custs")[0]
-    if not fit["converged"]:
-        raise RuntimeError(f"the fit for {day} stopped after {fit['iterations']} steps without reaching the minimum")
+    fit = converged(fit_histograms(patterns, (), penalty))[0]
     expected = expected_days_column(holdout_days)
     scored = score_clients(
-        patterns, [fit[name] for name in PARAM_NAMES], (holdout_days,), holdout_days, model_days,
+        patterns, [fit[name] for name in PARAM_NAMES], (holdout_days,), holdout_days, window_days=model_days,
         scores=[expected, "prob_mau"], publish=False,
     )
     return scored.agg(

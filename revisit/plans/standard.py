@@ -90,8 +90,7 @@ def stage_activity(spark, tables_dir):
 
 def filter_sample_buckets(spark, tables_dir):
     """Rows of buckets 42 and 7 from the 2025-11-01..2026-02-28 extract."""
-    rows = act.scan_compact_dates(table(spark, tables_dir, "clients_daily"), SCAN_START, SCAN_END, dimensions=())
-    return act.filter_sample_buckets(rows, [42, "7"])
+    return act.scan_compact_dates(table(spark, tables_dir, "clients_daily"), SCAN_START, SCAN_END, [42, "7"], ())
 
 
 def split_windows(spark, tables_dir):
@@ -259,6 +258,11 @@ def fit_cohorts(spark, tables_dir):
     return fitting.fit_cohorts(table(spark, tables_dir, "pattern_counts"))
 
 
+def cohort_param_errors(spark, tables_dir):
+    """Standard errors of every cohort's unpenalised parameters."""
+    return fitting.cohort_param_errors(table(spark, tables_dir, "pattern_counts"))
+
+
 def frequency_fit_check(spark, tables_dir):
     """Observed against expected clients per frequency for the panel_six cohort."""
     return reports.frequency_fit_check(_clean_counts(spark, tables_dir, "panel_six"), ModelParams(1.0, 1.0, 0.5, 3.0))
@@ -295,9 +299,9 @@ def order_client_scores(spark, tables_dir):
         F.col("o_custkey").alias("client_id"),
         F.pmod(F.col("o_custkey"), F.lit(100)).cast("int").alias("sample_id"),
         F.to_date("o_orderdate").alias("submission_date"),
-    ).join(dims, "client_id", "left")
+    )
     w = Windows(dt.date(2001, 1, 1), 120, 7)
-    rfn = summary.rfn_table(rows, w, ["c_mktsegment", "country"], with_holdout=True)
+    rfn = summary.rfn_table(rows, w).join(dims, "client_id", "left")
     scored = scoring.score_clients(
         rfn, EXAMPLE_PARAMS, (28,), window_days=120, scores=["prob_active", "e_total_days_in_next_28_days", "prob_mau"], publish=False
     )
@@ -433,6 +437,12 @@ def holdout_error_summary(spark, tables_dir):
     return reports.holdout_error_summary(holdout_evaluation(spark, tables_dir))
 
 
+def param_set_backtest(spark, tables_dir):
+    """The 28-day forecasts made on 2026-02-14 by every parameter set known then, against what happened."""
+    rfn, _ = _evaluation_rfn(spark, tables_dir)
+    return reports.param_set_backtest(rfn, table(spark, tables_dir, "model_params"), EVALUATION_RUN_DATE)
+
+
 def conditional_expectations(spark, tables_dir):
     """Mean predicted against mean actual holdout days per past frequency."""
     return reports.conditional_expectations(holdout_evaluation(spark, tables_dir))

@@ -87,3 +87,47 @@ def test_log_likelihood_matches_pattern_sum(spark, donor):
     per = fitting.pattern_log_likelihood(donor, params).agg(F.sum("weighted")).first()[0]
     assert total.ll == pytest.approx(per, rel=1e-12)
     assert total.n_users == 11104
+
+
+def test_second_derivatives_match_gradient_differences(spark, donor):
+    from revisit.operators.likelihood import GRAD, HESSIAN, PAIRS, PARAMS, likelihood_sums
+
+    params, h = dict(zip(PARAMS, (0.62, 0.85, 0.28, 5.5))), 1e-5
+    schema = "group int, alpha double, beta double, gamma double, delta double"
+    rows = [(0, *params.values())]
+    for i, name in enumerate(PARAMS):
+        for sign in (1, -1):
+            rows.append((len(rows), *(params | {name: params[name] + sign * h}).values()))
+    groups = donor.select(F.explode(F.sequence(F.lit(0), F.lit(8))).alias("group"), "*")
+    got = {r["group"]: r for r in likelihood_sums(groups, spark.createDataFrame(rows, schema)).collect()}
+    for (i, j), name in zip(PAIRS, HESSIAN):
+        slope = (got[1 + 2 * i][GRAD[j]] - got[2 + 2 * i][GRAD[j]]) / (2 * h)
+        assert got[0][name] == pytest.approx(slope, rel=1e-5, abs=1e-3), name
+
+
+def test_standard_errors(spark, donor):
+    once = donor.withColumn("cohort", F.lit("once"))
+    both = once.unionByName(donor.withColumn("cohort", F.lit("twice")).withColumn("n_custs", 2 * F.col("n_custs")))
+    got = {(r.cohort, r.parameter): r for r in fitting.cohort_param_errors(both).collect()}
+    alone = {r.parameter: r for r in fitting.cohort_param_errors(once).collect()}
+    assert len(got) == 8
+    for name, r in alone.items():
+        assert got["once", name].std_error == pytest.approx(r.std_error, rel=1e-6) and r.std_error > 0
+        assert got["twice", name].estimate == pytest.approx(r.estimate, rel=1e-6)
+        assert got["twice", name].std_error == pytest.approx(r.std_error / 2**0.5, rel=1e-6)
+
+
+def test_many_small_cohorts_are_fitted_together(spark, donor):
+    many = donor.withColumn("c", F.explode(F.sequence(F.lit(1), F.lit(300)))).select(
+        F.when(F.col("c") > 1, F.col("c").cast("string")).alias("cohort"), "recency", "frequency", "n", (F.col("n_custs") * F.col("c")).alias("n_custs")
+    )
+    rows = fitting.fit_cohorts(many).collect()
+    assert len(rows) == 300 and None in {r.cohort for r in rows}
+    assert all((r.alpha, r.beta, r.gamma, r.delta) == pytest.approx((1.204, 0.750, 0.657, 2.783), abs=1e-3) for r in rows)
+
+
+def test_a_fit_without_a_maximum_raises(spark):
+    # Clients seen every day determine neither beta nor the chance to leave.
+    always = spark.createDataFrame([(9, 9, 9, 100)], "recency long, frequency long, n long, n_custs long")
+    with pytest.raises(fitting.FitNotConverged):
+        fitting.fit_parameters(always, penalty=0.0)

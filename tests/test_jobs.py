@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from revisit.plans import jobs, standard
 from revisit.sources.store import PARAM_SCHEMA
@@ -25,3 +26,38 @@ def test_backfill_reports_only_dates_with_too_few_clients(spark, workdir, data_r
 def test_fit_over_the_whole_population(spark, data_root):
     row = standard.fit_job_typed(spark, f"{data_root}/sf0.001").first()
     assert row.n_users > 1 and min(row.alpha, row.beta, row.gamma, row.delta) > 0
+
+
+def test_backfills_give_what_single_runs_give(spark, workdir, data_root):
+    tables = f"{data_root}/sf0.001"
+    source, params = standard.catalog_input(tables), standard.table(spark, tables, "model_params")
+    days = [dt.date(2026, 2, 20), dt.date(2026, 2, 21), dt.date(2026, 2, 22)]
+    jobs.predict_job(spark, days[1], params, f"{workdir}/scores", source)
+    result = jobs.predict_backfill(spark, days[0], days[-1], params, f"{workdir}/scores", source)
+    assert (result.ran, result.skipped) == ([days[0], days[2]], [days[1]])
+    for day in days:
+        single = jobs.predictions(spark, day, params, source)
+        written = result.rows.where(F.col("submission_date_s3") == day).select(*single.columns)
+        assert sorted(map(repr, written.collect())) == sorted(map(repr, single.collect()))
+    options = standard.WHOLE_POPULATION
+    fits = {r.submission_date_s3: r for r in jobs.fit_backfill(spark, "2026-02-09", "2026-02-23", f"{workdir}/fits", source, **options).rows.collect()}
+    single = jobs.fit_job(spark, "2026-02-16", f"{workdir}/one", source, **options).first()
+    assert len(fits) == 3 and fits[dt.date(2026, 2, 16)].n_users == single.n_users
+    assert fits[dt.date(2026, 2, 16)].alpha == pytest.approx(single.alpha, rel=1e-5)
+
+
+def test_a_backfill_reads_the_activity_once(spark, workdir, data_root, monkeypatch):
+    reads, extract = [], jobs.ActivityInput.extract
+    monkeypatch.setattr(jobs.ActivityInput, "extract", lambda self, *a, **k: reads.append(a) or extract(self, *a, **k))
+    tables = f"{data_root}/sf0.001"
+    jobs.predict_backfill(spark, "2026-02-22", "2026-02-24", standard.table(spark, tables, "model_params"), workdir, standard.catalog_input(tables))
+    assert len(reads) == 1
+
+
+def test_parameter_sets_are_judged_like_the_evaluation(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    rows = sorted(standard.param_set_backtest(spark, tables).collect())
+    summary = standard.holdout_error_summary(spark, tables).first()
+    assert rows[-1].predicted_days == pytest.approx(summary.predicted_total, rel=1e-9) and rows[-1].mae == pytest.approx(summary.mae, rel=1e-9)
+    assert {(r.n_clients, r.actual_days) for r in rows} == {(summary.n_clients, summary.actual_total)}
+    assert max(r.submission_date_s3 for r in rows) <= standard.EVALUATION_RUN_DATE and all(0 <= r.brier <= 1 for r in rows)

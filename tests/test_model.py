@@ -108,7 +108,7 @@ def test_table_likelihood_and_gradient(spark):
     params = ModelParams(0.62, 0.85, 0.28, 5.5)
     patterns = [(t, x, n, 1) for n in (0, 1, 7, 30) for t in range(n + 1) for x in ([0] if t == 0 else range(1, t + 1))]
     hist = spark.createDataFrame(patterns, "recency long, frequency long, n long, n_custs long")
-    out = pattern_likelihood(hist, [params], 30).collect()
+    out = pattern_likelihood(hist, params, 30).collect()
     assert len(out) == len(patterns)
     h = 1e-6
     for r in out[:: max(1, len(out) // 25)]:
@@ -180,3 +180,15 @@ def test_scoring_keeps_rows_outside_the_window(spark):
     out = {r.client_id: r for r in score_clients(rfn, P, window_days=10, publish=False).collect()}
     assert set(out) == {"a", "b"}
     assert out["a"].prob_active is not None and out["b"].prob_active is None
+
+
+@pytest.mark.parametrize("window", [21, 120, 365])
+def test_scores_of_any_window_match_the_closed_form(spark, window):
+    from revisit.operators.scoring import score_clients
+
+    last = window - 1
+    patterns = [(0, 0, 0), (0, 0, last), (1, 1, last), (5, 9, 14), (10, last - 3, last), (last, last, last), (last // 2, last - 1, last)]
+    df = spark.createDataFrame(patterns, "frequency long, recency long, n long")
+    for r in score_clients(df, P, window_days=window, scores=["ln_l", *SCORES], publish=False).collect():
+        for name, value in closed_scores(P, r.frequency, r.recency, r.n).items():
+            assert r[name] == pytest.approx(value, rel=1e-7, abs=1e-10), (r.frequency, r.recency, r.n, name)
