@@ -28,7 +28,7 @@ PATHS, TERMS, PATH_SIZE, TERM_SIZE, HIDDEN = 1024, 512, 16, 6, 16
 DEPTH = 12
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN_TAGS = frozenset("script style template noscript title svg math object iframe".split())
+HIDDEN_TAGS = frozenset("script style template noscript title svg object iframe".split())
 BLOCKS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "head header hr html label legend li main menu nav ol option p pre section select summary table tbody td textarea tfoot th thead tr ul".split()
@@ -99,6 +99,11 @@ class _Reader(HTMLParser):
         if not self.hidden:
             self.text.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read ``<![`` and whatever follows as a comment that the next ``>`` ends."""
+        end = self.rawdata.find(">", i)
+        return len(self.rawdata) if end < 0 else end + 1
+
 
 def text_blocks(html: str | None) -> list[tuple[tuple[int, ...], str]]:
     """The visible text blocks of a page in order, white space made single, with their path."""
@@ -240,7 +245,10 @@ def trained_labeller(pages: int = 1400) -> Labeller:
 def extract_main_text(pages: DataFrame, labeller: Labeller, html_col: str = "html", text_col: str = "text") -> DataFrame:
     """``pages`` with ``text_col`` in place of ``html_col``: the main blocks in page order, joined by a space.
 
-    Empty where a page is null, empty or has no main block.  An existing ``text_col`` is replaced.
+    Empty where a page is null, empty or has no main block.  Malformed markup is read as
+    browsers do: tags without an end or a start are closed or left out, and unknown
+    declarations are comments.  Rows that repeat an id are pages of their own.  An existing
+    ``text_col`` is replaced.
     """
     keep = [c for c in pages.columns if c not in (html_col, text_col)]
 

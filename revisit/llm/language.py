@@ -8,7 +8,6 @@ The least loss wins, and a text whose two best codewords are nearly level is amb
 
 from __future__ import annotations
 
-import re
 from itertools import product
 from typing import NamedTuple
 
@@ -101,7 +100,7 @@ def identify(docs: DataFrame, codes: Codes, text_col: str = "text", level: float
             best, score = loss.argmin(1), 1 / chance.sum(1)
         plain = per_text((folded(data) - np.uint8(97) < 26).astype(np.int64), starts)
         for i in np.flatnonzero(plain == 0):
-            if not re.search(r"[^\W\d_]", data[starts[i] : starts[i + 1]].tobytes().decode("utf-8", "replace")):
+            if not any(map(str.isalpha, data[starts[i] : starts[i + 1]].tobytes().decode("utf-8", "replace"))):
                 best[i], score[i] = len(codes.languages), 0.0
         return [pa.array(names[best].tolist(), pa.string()), score.astype(np.float64), (score < level) & (best < len(codes.languages))]
 

@@ -10,6 +10,7 @@ in toxic examples thus gains no weight of its own, and neutral mentions stay cle
 from __future__ import annotations
 
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -86,28 +87,53 @@ def fit_toxicity(
     n1, n0 = labels.sum(), (1 - labels).sum()
     odds = np.log((toxic + 0.5) / (n1 - toxic + 0.5)) - np.log((clean + 0.5) / (n0 - clean + 0.5))
     sure = np.abs(odds) / np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5) + 1 / (n1 - toxic + 0.5) + 1 / (n0 - clean + 0.5))
-    pairs = [(_hashes(a), _hashes(b)) for t in texts for a, b in swapped(t)]
-    names = np.unique(np.concatenate([np.setxor1d(a, b) for a, b in pairs])) if pairs else np.zeros(0, np.uint64)
+    # Most swaps change the same few features, so each distinct change is kept once with its number.
+    pairs = Counter()
+    for text in texts:
+        for a, b in swapped(text):
+            a, b = _hashes(a), _hashes(b)
+            pairs[np.setdiff1d(a, b).tobytes(), np.setdiff1d(b, a).tobytes()] += 1
+    names = np.unique(np.frombuffer(b"".join(part for pair in pairs for part in pair), np.uint64))
     best = np.sort(np.union1d(keys[np.argsort(-sure, kind="stable")[:size]], names))
     column = np.searchsorted(best, keys).clip(0, len(best) - 1)
     column[best[column] != keys] = -1
     seen = column[where] >= 0
     x = np.zeros((len(rows), len(best)), np.float32)
     x[doc[seen], column[where][seen]] = 1
-    change = np.zeros((len(pairs), len(best)), np.float32)
-    for i, (a, b) in enumerate(pairs):
-        change[i, np.searchsorted(best, np.setdiff1d(a, b))] = 1
-        change[i, np.searchsorted(best, np.setdiff1d(b, a))] = -1
-    return _descend(best, x, labels, change, sparsity, fairness, steps)
+    return _descend(best, x, labels, _changes(pairs, best), sparsity, fairness, steps)
+
+
+class Changes(NamedTuple):
+    """A sparse matrix of feature changes, a row for each distinct one, with their numbers."""
+
+    row: np.ndarray
+    column: np.ndarray
+    sign: np.ndarray
+    count: np.ndarray
+    width: int
+
+    def spread(self, weights: np.ndarray) -> np.ndarray:
+        """The gradient of half the mean squared score change under ``weights``."""
+        if not len(self.count):
+            return np.zeros(self.width, np.float32)
+        score = np.bincount(self.row, self.sign * weights[self.column], len(self.count)) * self.count
+        return (np.bincount(self.column, self.sign * score[self.row], self.width) / self.count.sum()).astype(np.float32)
+
+
+def _changes(pairs: Counter, keys: np.ndarray) -> Changes:
+    parts = [(np.frombuffer(side, np.uint64), i, sign) for i, pair in enumerate(pairs) for side, sign in zip(pair, (1.0, -1.0))]
+    sizes = [len(side) for side, _, _ in parts]
+    column = np.searchsorted(keys, np.concatenate([side for side, _, _ in parts])) if parts else np.zeros(0, np.int64)
+    row, sign = (np.repeat(np.array([part[k] for part in parts], kind), sizes) for k, kind in ((1, np.int64), (2, np.float64)))
+    return Changes(row, column, sign, np.array(list(pairs.values()), np.float64), len(keys))
 
 
 def _descend(keys, x, labels, change, sparsity, fairness, steps) -> Model:
     """Accelerated proximal gradient; classes weigh the same."""
     each = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (1 - labels).sum()).astype(np.float32)
-    n = max(1, len(change))
     v = np.ones(x.shape[1], np.float32)
     for _ in range(20):
-        v = x.T @ (each * (x @ v)) / 4 + 2 * fairness * (change.T @ (change @ v)) / n
+        v = x.T @ (each * (x @ v)) / 4 + 2 * fairness * change.spread(v)
         top = float(np.linalg.norm(v)) or 1.0
         v /= top
     rate = 1 / (1.1 * top + 0.25)
@@ -115,7 +141,7 @@ def _descend(keys, x, labels, change, sparsity, fairness, steps) -> Model:
     ahead, ahead_bias, t = w, bias, 1.0
     for _ in range(steps):
         error = each * (1 / (1 + np.exp(-np.clip(x @ ahead + ahead_bias, -30, 30))) - labels)
-        grad = x.T @ error + 2 * fairness * (change.T @ (change @ ahead)) / n
+        grad = x.T @ error + 2 * fairness * change.spread(ahead)
         new = ahead - rate * grad
         new = np.sign(new) * np.maximum(np.abs(new) - rate * sparsity, 0)
         new_bias = ahead_bias - rate * float(error.sum())

@@ -1,10 +1,11 @@
 """Quality, toxicity and language: accuracy on texts the models have not seen, and odd rows."""
 
+import numpy as np
 import pytest
 
 from revisit.llm import language, quality, toxicity
 
-ODD = [(1, None), (2, ""), (3, "x"), (4, "12 34 !?"), (5, "word " * 200_000), (5, "word " * 200_000), (None, "some text")]
+ODD = [(1, None), (2, ""), (3, "x"), (4, "12 34 !?"), (5, "word " * 200_000), (5, "word " * 200_000), (None, "some text"), (6, "½ ② ²")]
 
 
 def balanced_accuracy(rows):
@@ -43,7 +44,7 @@ def test_odd_rows(spark):
         assert scored.where("false").count() == 0
     codes = language.fit_codes(["the cat and the dog", "le chat et le chien"], ["en", "fr"])
     got = {r.doc_id: r.lang_pred for r in language.identify(docs, codes).collect()}
-    assert got[1] == got[2] == got[4] == "und" and got[5] in ("en", "fr")
+    assert got[1] == got[2] == got[4] == got[6] == "und" and got[5] in ("en", "fr")
 
 
 def test_swapping_a_group_name_hardly_moves_the_score(spark):
@@ -54,3 +55,11 @@ def test_swapping_a_group_name_hardly_moves_the_score(spark):
     texts = [(i, f"some {who} met near the bridge") for i, who in enumerate(("people", "women", "refugees", "men"))]
     scores = [r.score for r in toxicity.score_toxicity(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()]
     assert max(scores) < 0.5 and max(scores) - min(scores) < 0.1
+
+
+def test_many_group_names_need_little_memory():
+    # Made-up texts that name many groups in every sentence: each has over a thousand swaps.
+    names = [t for group in toxicity.IDENTITY_TERMS for t in group]
+    texts = [f"{' and '.join(names)} met on day {i}. " * 3 for i in range(40)] + [f"worthless idiots everywhere {i}" for i in range(40)]
+    model = toxicity.fit_toxicity(texts, [0] * 40 + [1] * 40)
+    assert len(model.keys) and np.isfinite(model.weights).all()

@@ -89,3 +89,30 @@ def test_main_text_of_pages(spark):
     rows = spark.createDataFrame([(1, page, "old"), (2, None, "old"), (3, "", "old")], "page_id long, html string, text string")
     got = {r.page_id: r.text for r in extract_main_text(rows, labeller).collect()}
     assert got == {1: "Bridges & rivers The old bridge was built in a hurry, long before the town had a name. It still stands today, and people cross it daily.", 2: "", 3: ""}
+
+
+def test_short_questions_and_long_quotes_are_found(spark):
+    capital, sum_, numbers = "What is the capital city of France?", "What is 12 plus 7?", " ".join(str(i * 7919 % 1000) for i in range(30))
+    story = (
+        "A small town keeps its old tower open for visitors who climb the narrow stairs in groups while a guide explains how the bells were cast and why "
+        "one of them cracked during a cold winter night before the keeper could loosen the heavy ropes and cover the metal with warm blankets, so which part of the bell failed first?"
+    )
+    quote = " ".join(story.split()[10:35])
+    items = spark.createDataFrame([(1, capital), (2, sum_), (3, story), (4, numbers), (5, "Why?"), (3, story)], "item_id long, text string")
+    texts = [f"Quiz: {capital} Paris.", f"{sum_} 19", f"He wrote that {quote} and left.", f"see {numbers}", "What is the capital of France? Why? What is 12 plus 8?", story, " ".join(story.split()[10:26])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs, items).collect()} == {(0, 1), (1, 2), (2, 3), (3, 4), (5, 3)}
+
+
+def test_malformed_pages_are_read(spark):
+    text = "The old bridge was built in a hurry, long before the town had a name, and people cross it daily."
+    broken = ["<![foo[bar]]>", "<![ x", "<!", "</", "<", "<a", "&#xFFFFFFFF;&bogus;&", "<p <b>", "</p></p></div>", "<!-- open", "<!doctype", "<?php", "<![CDATA[x]]>", "<p a='", "\x00", "<table><p>", "<svg>"]
+    rng = random.Random(2)
+    pages = [f"<article><p>{text}</p></article>{b}" for b in broken] + ["".join(rng.choice([*broken, "<div>", "x ", ">", "]]>", "--"]) for _ in range(30)) for _ in range(500)]
+    pages += [None, "", "<article>" + f"<p>{text}</p>" * 20_000 + "</article>", "<div>" * 50_000, f"<article><p>Energy is <math><mi>E</mi><mo>=</mo><mi>m</mi></math> here. {text}</p></article>"]
+    rows = spark.createDataFrame([(i % 400, p, 1) for i, p in enumerate(pages)], "page_id long, html string, n_chars int")
+    labeller = trained_labeller(700)
+    got = extract_main_text(rows, labeller).collect()
+    assert len(got) == len(pages) and all(text in r.text for r in got[: len(broken)])
+    assert got[-3].text.count(text) == 20_000 and f"Energy is E=m here. {text}" in got[-1].text
+    assert extract_main_text(rows.where("false"), labeller).count() == 0
