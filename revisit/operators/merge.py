@@ -12,10 +12,12 @@ arrival times.  The curated table is the merge of all committed batches.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisit.sources.store import committed_folders, is_complete
+from revisit.sources.store import committed_at, committed_folders, is_complete
 
 KEY = ("client_id", "sample_id", "submission_date")
 VALUES = ("app_name", "channel", "locale", "normalized_channel", "os", "normalized_os_version", "country")
@@ -44,10 +46,38 @@ def merge_batch(batch: DataFrame, path: str, batch_id: str) -> None:
     latest_deliveries(rows).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/batch={batch_id}")
 
 
+def _stored(spark: SparkSession, path: str, still_open: int = 0) -> tuple[str | None, list[str], str]:
+    """The newest stored table that is still right, the batches it lacks, and where the complete one belongs.
+
+    The last ``still_open`` batches are not looked at.
+    """
+    batches = [f for f in committed_folders(spark, path) if "/batch=" in f]
+    batches = batches[: len(batches) - still_open]
+    mark, tables = hashlib.sha256(), []
+    for batch in batches:
+        mark.update(f"{batch.rsplit('/', 1)[-1]} {committed_at(spark, batch)}\n".encode())
+        tables.append(f"{path}/merged={mark.hexdigest()[:24]}")
+    for known in range(len(batches), 0, -1):
+        if is_complete(spark, tables[known - 1]):
+            return tables[known - 1], batches[known:], tables[-1]
+    return None, batches, tables[-1] if tables else ""
+
+
+def fold_batches(spark: SparkSession, path: str, still_open: int = 0) -> None:
+    """Fold the committed batches that the stored table lacks into it, but for the last ``still_open`` ones."""
+    table, batches, complete = _stored(spark, path, still_open)
+    if batches:
+        merged = latest_deliveries(spark.read.schema(SCHEMA).parquet(*filter(None, [table]), *batches))
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(complete)
+
+
 def merged_client_days(spark: SparkSession, path: str) -> DataFrame:
     """The curated table: the latest delivery of every key over all committed batches."""
-    folders = committed_folders(spark, path)
-    return latest_deliveries(spark.read.schema(SCHEMA).parquet(*folders)) if folders else spark.createDataFrame([], SCHEMA)
+    table, batches, _ = _stored(spark, path)
+    if not (table or batches):
+        return spark.createDataFrame([], SCHEMA)
+    rows = spark.read.schema(SCHEMA).parquet(*filter(None, [table]), *batches)
+    return latest_deliveries(rows) if batches else rows
 
 
 def last_merged(spark: SparkSession, path: str):
@@ -75,4 +105,5 @@ def merge_in_batches(typed: DataFrame, path: str, unit: str = "month") -> DataFr
         if period.id not in done[:-1]:
             within = (arrived >= F.lit(period.begin).cast("timestamp_ntz")) & (arrived < F.lit(period.end).cast("timestamp_ntz"))
             merge_batch(typed.where(within), path, f"{unit}{period.id}")
+    fold_batches(spark, path, still_open=1)
     return merged_client_days(spark, path)

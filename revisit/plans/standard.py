@@ -504,20 +504,20 @@ def activity_quality_report(spark, tables_dir):
     return quality.activity_quality_report(table(spark, tables_dir, "clients_daily"))
 
 
-def quarantine_bad_rows(spark, tables_dir):
-    """Catalog rows failing validation, written to their own table and read back."""
+def _curated(spark, tables_dir, name: str) -> DataFrame:
     root = scratch_root(spark, "curated")
-    bad, good = quality.quarantine_split(table(spark, tables_dir, "clients_daily"))
-    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+    quality.curate_activity(table(spark, tables_dir, "clients_daily"), root)
+    return spark.read.parquet(f"{root}/{name}")
+
+
+def quarantine_bad_rows(spark, tables_dir):
+    """Catalog rows failing validation, set aside by the job that curates the others."""
+    return _curated(spark, tables_dir, "quarantine").select(*quality.CATALOG_COLUMNS, "reason")
 
 
 def clean_client_days(spark, tables_dir):
-    """Curated one-row-per-client-day table, written by day and read back."""
-    root = scratch_root(spark, "curated")
-    days = quality.clean_client_days(table(spark, tables_dir, "clients_daily"))
-    quality.write_client_days(days, f"{root}/client_days")
-    return spark.read.parquet(f"{root}/client_days").select(
+    """Curated one-row-per-client-day table of the rows that pass validation, written by day and read back."""
+    return _curated(spark, tables_dir, "client_days").select(
         "client_id", "sample_id", "submission_date", *act.DEFAULT_DIMENSIONS, "n_rows"
     )
 

@@ -62,6 +62,12 @@ def is_complete(spark: SparkSession, directory: str) -> bool:
     return path_exists(spark, f"{directory.rstrip('/')}/_SUCCESS")
 
 
+def committed_at(spark: SparkSession, directory: str) -> int:
+    """When a write into ``directory`` committed, in milliseconds."""
+    fs, hpath = _fs_path(spark, f"{directory.rstrip('/')}/_SUCCESS")
+    return fs.getFileStatus(hpath).getModificationTime()
+
+
 def committed_folders(spark: SparkSession, root: str) -> list[str]:
     """The folders directly below ``root`` whose write committed, by name; none if there is no ``root``."""
     if not path_exists(spark, root):

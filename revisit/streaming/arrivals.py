@@ -2,9 +2,12 @@
 
 Rows of the warehouse form land as files in a folder, in arrival (``ingested_at``)
 order.  A row is **accepted** when it has a bucket, belongs to the population and
-landed before ``submission_date + lateness + 1`` days (00:00); other population rows
-with a bucket are **late** and never change the curated results.  Acceptance depends
-only on the row, so results do not depend on how arrivals are split into batches.
+landed before ``submission_date + lateness + 1`` days (00:00); later ones are **late** and
+never change the curated results.  Neither do rows dated more than a day after they
+landed: no client can have been active then, and one such row would move the watermark
+past days that are still open.  Late and future-dated rows go to a side table.
+Acceptance depends only on the row, so results do not depend on how arrivals are split
+into batches.
 
 Every query checkpoints its progress and state; sinks are written per micro-batch
 into ``batch_id=N`` folders with overwrite, so a batch replayed after a failure
@@ -20,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +53,14 @@ def accept_before(lateness_days: int) -> Column:
 
 
 def classify(rows: DataFrame, lateness_days: int = 3, population: Mapping[str, str] | None = DEFAULT_POPULATION) -> DataFrame:
-    """Keep population rows with a bucket and add ``accepted`` (landed before the deadline)."""
-    return rows.where(F.col("sample_id").isNotNull() & population_filter(population)).withColumn(
-        "accepted", F.col("ingested_at") < accept_before(lateness_days)
+    """Keep population rows with a bucket and add ``late`` (landed after the deadline) and ``accepted``.
+
+    A row dated more than a day after it landed is neither: the day allows for clocks ahead of ours.
+    """
+    late = F.col("ingested_at") >= accept_before(lateness_days)
+    future = F.col("submission_date") > F.date_add(F.to_date("ingested_at"), 1)
+    return rows.where(F.col("sample_id").isNotNull() & population_filter(population)).withColumns(
+        {"late": late, "accepted": ~(late | future)}
     )
 
 
@@ -61,6 +70,21 @@ def _with_event_time(rows: DataFrame, lateness_days: int, slack_days: int) -> Da
     )
 
 
+class ArrivalQueries(NamedTuple):
+    """The query of accepted rows and that of rejected ones, which run side by side."""
+
+    accepted: StreamingQuery
+    rejected: StreamingQuery
+
+    def awaitTermination(self) -> None:
+        for query in self:
+            query.awaitTermination()
+
+    def stop(self) -> None:
+        for query in self:
+            query.stop()
+
+
 def _start(
     query_df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], mode: str, available_now: bool
 ) -> StreamingQuery:
@@ -120,29 +144,27 @@ def run_clean_client_days(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     on_batch: Callable[[DataFrame, int], None] | None = None,
-) -> StreamingQuery:
+) -> ArrivalQueries:
     """Maintain the curated client-day table from arriving rows; late rows go to a side table.
 
     Sink layout: ``<out_root>/client_days/batch_id=N`` (keys updated by batch N, with
     their current values) and ``<out_root>/late/batch_id=N`` (rejected rows).
     """
     classified = classify(arrivals(spark, landing, max_files_per_trigger), lateness_days)
-    late_rows = classified.where(~F.col("accepted")).drop("accepted")
+    late_rows = classified.where(~F.col("accepted")).drop("accepted", "late")
     updates = client_day_updates(classified, lateness_days, slack_days)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, f"{out_root}/client_days", batch_id)
         if on_batch is not None:
-            on_batch(batch, batch_id)
+            # What was written, so that the batch's aggregation does not run again.
+            on_batch(spark.read.schema(CLIENT_DAY_SCHEMA).parquet(_batch_dir(f"{out_root}/client_days", batch_id)), batch_id)
 
     def handle_late(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, f"{out_root}/late", batch_id)
 
     late_query = _start(late_rows, f"{checkpoint}/late", handle_late, "append", available_now)
-    query = _start(updates, f"{checkpoint}/client_days", handle, "update", available_now)
-    if available_now:
-        late_query.awaitTermination()
-    return query
+    return ArrivalQueries(_start(updates, f"{checkpoint}/client_days", handle, "update", available_now), late_query)
 
 
 def read_clean_client_days(spark: SparkSession, out_root: str) -> DataFrame:
@@ -169,7 +191,7 @@ def run_daily_active_counts(
     slack_days: int = 1,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> StreamingQuery:
+) -> ArrivalQueries:
     """Count each day's distinct accepted clients and late rows as rows arrive.
 
     A client-day is counted the first time it is seen (streaming de-duplication,
@@ -179,7 +201,7 @@ def run_daily_active_counts(
     firsts = _with_event_time(classified.where("accepted"), lateness_days, slack_days).dropDuplicates(
         ["submission_date", "client_id", "event_day"]
     )
-    late = classified.where(~F.col("accepted"))
+    late = classified.where("late")
 
     def handle_new(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("submission_date").agg(F.count(F.lit(1)).cast("long").alias("dau"))
@@ -190,10 +212,7 @@ def run_daily_active_counts(
         _write_batch(counts, f"{out_root}/late", batch_id)
 
     late_query = _start(late, f"{checkpoint}/late", handle_late, "append", available_now)
-    query = _start(firsts, f"{checkpoint}/dau", handle_new, "append", available_now)
-    if available_now:
-        late_query.awaitTermination()
-    return query
+    return ArrivalQueries(_start(firsts, f"{checkpoint}/dau", handle_new, "append", available_now), late_query)
 
 
 def read_daily_active_counts(spark: SparkSession, out_root: str, closed_through: dt.date | None = None) -> DataFrame:
@@ -290,7 +309,7 @@ def run_rfn_scores(
     slack_days: int = 1,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> StreamingQuery:
+) -> ArrivalQueries:
     """Keep the curated client-day table and score each run date once its activity is closed.
 
     ``score(client_days, run_date)`` turns the curated client-day rows into that

@@ -83,6 +83,24 @@ def test_write_client_days_replaces_only_present_days(spark, workdir):
     assert back == {D(2026, 1, 5): 9, D(2026, 1, 6): 1}
 
 
+def test_curation_keeps_every_row_and_replaces_only_the_given_days(spark, workdir):
+    raw = spark.createDataFrame(RAW, CATALOG_SCHEMA)
+    quality.curate_activity(raw, workdir, population=None)
+
+    def tables():
+        bad = spark.read.parquet(f"{workdir}/quarantine").collect()
+        return bad, {(r.client_id, r.submission_date): r.n_rows for r in spark.read.parquet(f"{workdir}/client_days").collect()}
+
+    bad, good = tables()
+    assert len(bad) + sum(good.values()) == len(RAW)
+    # One day is delivered again with a single row, and another one with none at all.
+    again = raw.where("submission_date_s3 = '20260105'").limit(1).withColumn("client_id", F.lit(OTHER))
+    quality.curate_activity(again, workdir, ["2026-01-05", "2026-01-06"], population=None)
+    bad_later, later = tables()
+    assert later == {k: n for k, n in good.items() if k[1] not in (D(2026, 1, 5), D(2026, 1, 6))} | {(OTHER, D(2026, 1, 5)): 1}
+    assert sorted(map(repr, bad_later)) == sorted(repr(r) for r in bad if r.day not in ("2026-01-05", "2026-01-06"))
+
+
 def _typed_rows():
     # Made-up arrivals: redeliveries, ties on arrival time, rows without a bucket.
     base = (GOOD, 5, D(2026, 1, 5), "Lumen", "release", "en-US", "release", "Linux", "6.1", "US")
@@ -129,6 +147,22 @@ def test_merge_keeps_rows_that_share_an_arrival_time_over_two_batches(spark, wor
     assert {(r.client_id, r.n_versions) for r in merge.merged_client_days(spark, workdir).collect()} == {("a", 1), ("b", 1)}
 
 
+def test_merge_reads_only_new_batches(spark, workdir):
+    typed = spark.createDataFrame(_typed_rows(), TYPED_SCHEMA)
+
+    def read():
+        return {f.rsplit("/", 2)[-2].split("=")[0 if "/merged=" in f else 1] for f in merge.merged_client_days(spark, workdir).inputFiles()}
+
+    merge.merge_in_batches(typed.where(F.col("ingested_at") < T(2026, 3, 1)), workdir, "month")
+    # More rows may still arrive in the newest month, so it is not stored yet.
+    assert read() == {"merged", "month20260201000000"}
+    merge.merge_in_batches(typed, workdir, "month")
+    assert read() == {"merged", "month20260301000000"}
+    merge.fold_batches(spark, workdir)
+    assert read() == {"merged"}
+    assert sorted(merge.merged_client_days(spark, workdir).collect()) == sorted(merge.merge_in_batches(typed, f"{workdir}/whole", "year").collect())
+
+
 def test_merge_counts_only_committed_batches(spark, workdir):
     typed = spark.createDataFrame(_typed_rows(), TYPED_SCHEMA)
     whole = merge.merge_in_batches(typed, workdir, "month").collect()

@@ -89,3 +89,16 @@ def test_clean_client_days_and_late_side_table(spark, workdir):
     pop = [r for r in rows if r[1] is not None and r[3] == "Lumen" and r[4] == "release"]
     assert late.count() == len(pop) - len(acc)
     assert late.where(F.col("ingested_at") < F.date_add("submission_date", 4).cast("timestamp_ntz")).count() == 0
+
+
+def test_future_dated_rows_go_aside_and_close_no_day(spark, workdir):
+    landing, out, ckpt = (os.path.join(workdir, x) for x in ("landing", "out", "ckpt"))
+    row = lambda client, day, landed: (client, 1, day, "Lumen", "release", *["x"] * 5, landed)
+    # Made-up arrivals: the second row is dated years ahead of its arrival.
+    for rows in ([row("a", D(2026, 1, 1), T(2026, 1, 2))], [row("b", D(2031, 1, 1), T(2026, 1, 2))], [row("c", D(2026, 1, 1), T(2026, 1, 3))]):
+        _land(spark, landing, rows, 1)
+        queries = arrivals.run_clean_client_days(spark, landing, out, ckpt)
+        queries.awaitTermination()
+        assert not queries.accepted.isActive and not queries.rejected.isActive
+    assert {r.client_id for r in arrivals.read_clean_client_days(spark, out).collect()} == {"a", "c"}
+    assert [r.client_id for r in arrivals.read_late_rows(spark, out).collect()] == ["b"]
