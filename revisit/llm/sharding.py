@@ -7,7 +7,7 @@ shard therefore changes only when it overflows, as data is added.
 
 Sizes are summed per hash cell, twelve bits finer than the directory, and buckets are
 decided from these cells.  One decision thus never sees more than 4,096 rows, however
-many documents a bucket holds.
+many documents a bucket holds.  The directory itself has one item for each shard.
 """
 
 from __future__ import annotations
@@ -43,7 +43,10 @@ def _split(cells: DataFrame, start: int, limit: int) -> DataFrame:
 
 
 def _directory(sizes: DataFrame, start: int, limit: int) -> list[tuple[int, DataFrame]]:
-    """``(bits, cell -> bucket)`` tables; each further one splits the cells that were still too large."""
+    """``(bits, entry -> buckets)`` tables; each further one splits the cells that were still too large.
+
+    An entry stands for the first ``bits`` of a hash and lists the shards that begin with them.
+    """
     levels = []
     while True:
         bits = min(start + FINER, HASH_BITS)
@@ -51,8 +54,11 @@ def _directory(sizes: DataFrame, start: int, limit: int) -> list[tuple[int, Data
             F.sum("bytes").alias("bytes"), (F.min("shard_hash") < F.max("shard_hash")).alias("divisible")
         )
         cells = saved(cells, "cells")
-        buckets = saved(_split(cells.select("cell", "bytes"), bits - FINER, limit), "buckets")
-        levels.append((bits, buckets))
+        buckets = _split(cells.select("cell", "bytes"), bits - FINER, limit).select(
+            F.shiftright("cell", FINER).alias("entry"), "depth", F.expr(f"shiftright(cell, {bits} - depth)").alias("prefix"), "shard_bytes"
+        )
+        buckets = buckets.distinct().groupBy("entry").agg(F.collect_list(F.struct("depth", "prefix", "shard_bytes")).alias("buckets"))
+        levels.append((bits - FINER, saved(buckets, "buckets")))
         over = cells.where(F.col("divisible") & (F.col("bytes") > limit)).select("cell")
         if bits == HASH_BITS or over.isEmpty():
             return levels
@@ -75,9 +81,10 @@ def sharded(docs: DataFrame, limit: int = 64 << 20, id_col: str = "doc_id", text
     start = max(0, -(-total // limit) - 1).bit_length()
     found = F.lit(None)
     for level, (bits, buckets) in enumerate(_directory(sizes, start, limit)):
-        rule = buckets.select(F.col("cell").alias(f"shard_cell{level}"), F.struct("depth", "shard_bytes").alias(f"shard_bucket{level}"))
-        docs = docs.join(rule, _first_bits(bits) == F.col(f"shard_cell{level}"), "left")
-        found = F.coalesce(F.col(f"shard_bucket{level}"), found)
+        rule = buckets.select(F.col("entry").alias(f"shard_entry{level}"), F.col("buckets").alias(f"shard_buckets{level}"))
+        docs = docs.join(rule, _first_bits(bits) == F.col(f"shard_entry{level}"), "left")
+        own = f"filter(shard_buckets{level}, b -> b.prefix = shiftright(shard_hash, {HASH_BITS} - b.depth))"
+        found = F.coalesce(F.get(F.expr(own), F.lit(0)), found)
     bits = F.expr(f"bin(shiftright(shard_hash, {HASH_BITS} - int(shard_bucket.depth)))")
     name = F.when(F.col("shard_bucket.depth") > 0, F.lpad(bits, F.col("shard_bucket.depth"), F.lit("0"))).otherwise("")
     return docs.withColumn("shard_bucket", found).select(

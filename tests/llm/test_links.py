@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from revisit.llm.embeddings import linked_vectors
+from revisit.llm.embeddings import Index, linked_vectors, nearest_cells
 from revisit.llm.graph import components
 from revisit.llm.neardup import near_duplicates
 
@@ -87,5 +87,22 @@ def test_vector_links_match_brute_force(spark):
     assert all((out[i].n_links, out[i].component_id, out[i].kept) == (0, i, True) for i in range(600, 604))
 
 
+def test_nearest_cells_match_the_whole_grid():
+    rng = np.random.default_rng(3)
+    x, books = rng.normal(size=(50, 8)), (rng.normal(size=(20, 4)), rng.normal(size=(15, 4)))
+    grid = (((x[:, None, :4] - books[0]) ** 2).sum(2)[:, :, None] + ((x[:, None, 4:] - books[1]) ** 2).sum(2)[:, None]).reshape(50, -1)
+    for visits in (1, 7, 60, 300, 1000):
+        cells, _ = nearest_cells(x, Index(books, visits))
+        assert all(set(found) == set(np.argsort(row)[:visits]) for found, row in zip(cells, grid))
+
+
+def test_vectors_of_two_lengths_link_among_their_own(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, (rng.normal(size=1 + i % 3 * 7) * 0.01 + 1).tolist(), 0) for i in range(90)] + [(3, [1.0] * 8, 0), (95, [], 0)]
+    docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "vec_id long, embedding array<double>, label int, copies int, cell string")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in linked_vectors(docs).collect()}
+    assert got == {i: (29, i % 3) for i in range(90)} | {95: (0, 95)}
+
+
 def test_no_vectors(spark):
     assert linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
