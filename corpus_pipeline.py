@@ -26,7 +26,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """The document with the smallest id of each group of near copies.
+
+    Rows that repeat an id are one document and stay or go together; rows without an id stay.
+    """
     copies = saved(near_duplicates(docs).where("not kept").select("doc_id"), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
