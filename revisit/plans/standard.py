@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from revisit.functions.dates import Windows
 from revisit.functions.model import ModelParams
-from revisit.operators import fitting, quality, reports, retention, scoring, summary
+from revisit.operators import fitting, periods, quality, reports, retention, scoring, summary
 from revisit.operators.merge import merge_in_batches
 from revisit.plans import jobs
 from revisit.sources import activity as act
@@ -522,6 +522,15 @@ def clean_client_days(spark, tables_dir):
     )
 
 
+def client_dimension_history(spark, tables_dir):
+    """Validity periods of every client's dimensions, stored through 2026-02-28 and then extended by the days since."""
+    days, root = _curated(spark, tables_dir, "client_days"), scratch_root(spark, "periods")
+    last = days.agg(F.max("submission_date")).first()[0] or PREDICT_RUN_DATE
+    for until in sorted({min(PREDICT_RUN_DATE, last), last}):
+        periods.extend_history(days, root, until)
+    return periods.read_history(spark, root)
+
+
 def upsert_client_days(spark, tables_dir):
     """Warehouse rows merged month by month of arrival into a curated client-day table."""
     root = scratch_root(spark, "merged")
