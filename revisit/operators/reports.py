@@ -21,6 +21,7 @@ from revisit.functions.model import ModelParams, add_scores, expected_days_colum
 from revisit.functions.special import lgamma_sql
 from revisit.operators.likelihood import PARAMS, score_sums
 from revisit.operators.scoring import PATTERN_KEYS, score_clients
+from revisit.operators.summary import rfn_table
 
 # --- holdout checks ---------------------------------------------------------------
 
@@ -215,6 +216,64 @@ def expected_daily_active_forecast(activity: DataFrame, windows: Windows, params
     )
 
 
+def total_active_forecast(activity: DataFrame, windows: Windows, params, days: int = 28) -> DataFrame:
+    """Clients expected to be active on each coming day, newcomers included, beside those that were.
+
+    ``activity`` holds the normalised rows from ``model_days + days`` days before the forecast to
+    ``days`` days after its start.  A daily figure counts clients active on that day, a monthly
+    one those active on any of the ``days`` days that end on it.  As many new clients are taken
+    to arrive each day as did on average over the last ``days`` days: client_ids seen in these
+    but on none of the ``model_days`` days before them.
+
+    Known clients count by history, so the model is evaluated once for each pattern.  What
+    happened follows from one bitmap of days per client_id.
+    """
+    if not 1 <= days <= 31:
+        raise ValueError("days must be between 1 and 31, as two such spans share a bitmap")
+    p, start = ModelParams.of(params), windows.holdout_start
+    patterns = rfn_table(activity, windows, (), with_holdout=False).groupBy(*PATTERN_KEYS).agg(F.count("n").alias("clients"))
+    offsets = np.arange(1, days + 1)
+
+    def expect(batches):
+        by_n, by_t = score_sums(p, windows.model_days, offsets, 1)
+        monthly = [score_sums(p, windows.model_days, (), int(m))[0]["prob_mau"] for m in offsets]
+        for batch in batches:
+            x, t, n, clients = (np.array(batch.column(i)) for i in range(4))
+            total = by_n["total"][x, n] + (by_t["total"][x, t] - by_t["total"][x, n])
+            until = [clients @ (by_n[expected_days_column(m)][x, n] / total) for m in offsets]
+            # Whoever was last seen within the month counts already; the others have to return.
+            month = [clients @ np.where(n - t < days - m, 1.0, again[x, n] / total) for m, again in zip(offsets, monthly)]
+            yield pa.RecordBatch.from_arrays([pa.array(offsets, pa.int32()), pa.array(np.diff(until, prepend=0.0)), pa.array(month)], names=["day_offset", "dau", "mau"])
+
+    known = patterns.select(*PATTERN_KEYS, "clients").mapInArrow(expect, "day_offset int, dau double, mau double")
+    known = known.groupBy("day_offset").agg(F.sum("dau").alias("dau"), F.sum("mau").alias("mau"))
+
+    first, day = start - dt.timedelta(days=days), F.col("submission_date")
+    inside = activity.where((day >= F.lit(first - dt.timedelta(days=windows.model_days))) & (day < F.lit(start + dt.timedelta(days=days))))
+    bit = F.when(day >= F.lit(first), F.expr(f"shiftleft(1L, date_diff(submission_date, date'{first}'))")).otherwise(0)
+    clients = inside.groupBy("client_id").agg(F.bit_or(bit).alias("seen"), F.min(day).alias("since")).where("client_id is not null")
+    month = (1 << days) - 1
+    within = lambda mask: F.count_if(F.col("seen").bitwiseAND(F.lit(mask)) != 0)
+    actual = clients.agg(
+        F.count_if((F.col("since") >= F.lit(first)) & (F.col("seen").bitwiseAND(F.lit(month)) != 0)).alias("newcomers"),
+        F.array(*(F.struct(F.lit(m).alias("day_offset"), within(1 << (days + m - 1)).alias("dau"), within(month << m).alias("mau")) for m in offsets.tolist())).alias("actual"),
+    ).select((F.col("newcomers") / days).alias("arrivals"), F.inline("actual").alias("day_offset", "actual_dau", "actual_mau"))
+
+    # A newcomer of j days ago is still there with this chance, and then active with the mean rate of use.
+    later = np.arange(days - 1)
+    stays = np.cumprod((p.delta + later) / (p.gamma + p.delta + later))
+    active = 1 + p.alpha / (p.alpha + p.beta) * np.concatenate([[0.0], np.cumsum(stays)])
+    per_arrival = F.element_at(F.array(*map(F.lit, active.tolist())), F.col("day_offset"))
+    return actual.join(known, "day_offset", "left").select(
+        "day_offset",
+        F.date_add(F.lit(start), F.col("day_offset") - 1).alias("day"),
+        (F.coalesce("dau", F.lit(0.0)) + F.col("arrivals") * per_arrival).alias("expected_dau"),
+        "actual_dau",
+        (F.coalesce("mau", F.lit(0.0)) + F.col("arrivals") * F.col("day_offset")).alias("expected_mau"),
+        "actual_mau",
+    )
+
+
 # --- segments of a scored population -----------------------------------------------------
 
 

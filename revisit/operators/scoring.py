@@ -8,13 +8,16 @@ lookups, in the same way for windows of any length.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import lru_cache
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisit.functions.model import DEFAULT_HORIZONS, MAU_DAYS, expected_days_column
-from revisit.operators.likelihood import score_table, with_scores
+from revisit.functions.model import DEFAULT_HORIZONS, MAU_DAYS, ModelParams, expected_days_column
+from revisit.operators.likelihood import score_sums, score_table, with_scores
 
 PATTERN_KEYS = ("frequency", "recency", "n")
 
@@ -64,6 +67,37 @@ def score_clients(
     return publish_columns(out) if publish else out
 
 
+@lru_cache(maxsize=8)
+def _recent_sums(params: ModelParams, window_days: int, horizons: tuple[int, ...]):
+    """``score_sums``, kept by a worker for the parameter sets that it used last."""
+    return score_sums(params, window_days, horizons)
+
+
+def score_by_set(
+    rfn: DataFrame, set_col: str, params: Mapping[int, ModelParams], horizons: Iterable[int] = DEFAULT_HORIZONS, *, window_days: int
+) -> DataFrame:
+    """``score_clients`` for clients that have different parameters: those of the number in ``set_col``.
+
+    One pass over the clients, however many sets there are; each partition is sorted by set, so
+    that a worker needs the sums of few sets at a time.  Every row must have a number of
+    ``params`` and a history inside the window.
+    """
+    horizons, names = tuple(horizons), score_names(horizons)
+
+    @F.pandas_udf(", ".join(f"{name} double" for name in names))
+    def scores(which: pd.Series, x: pd.Series, t: pd.Series, n: pd.Series) -> pd.DataFrame:
+        out = np.empty((len(which), len(names)))
+        for number, at in which.groupby(which).indices.items():
+            by_n, by_t = _recent_sums(params[number], window_days, horizons)
+            i, j, k = (v.to_numpy()[at] for v in (x, t, n))
+            whole = lambda name: by_n[name][i, k] + (by_t[name][i, j] - by_t[name][i, k] if name in by_t else 0)
+            out[at] = np.column_stack([whole(name) for name in names]) / whole("total")[:, None]
+        return pd.DataFrame(out, columns=names)
+
+    found = rfn.sortWithinPartitions(set_col).withColumn("scores", scores(set_col, "frequency", "recency", "n"))
+    return publish_columns(found.select(*rfn.columns, "scores.*"))
+
+
 def publish_columns(df: DataFrame) -> DataFrame:
     """Published names: ``n`` -> ``num_opportunities``, lower case, without ``n_holdout``."""
     cols = []

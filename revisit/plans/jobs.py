@@ -19,6 +19,7 @@ import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ from revisit.operators.fitting import (
     sample_clients,
     too_few_clients,
 )
-from revisit.operators.scoring import score_clients, score_names
+from revisit.operators.scoring import score_by_set, score_clients, score_names
 from revisit.operators.summary import client_histories, history_summary, pattern_histogram, rfn_table
 from revisit.sources.activity import (
     DEFAULT_DIMENSIONS,
@@ -351,6 +352,62 @@ def predict_backfill(
     return BackfillResult(rows, ran, [day for day in days if day not in ran], {})
 
 
+def predict_by_country(
+    spark: SparkSession,
+    run_date,
+    param_root: str,
+    pred_root: str,
+    activity: ActivityInput,
+    minimum: int = 50000,
+    model_days: int = 120,
+    penalty: float = DEFAULT_PENALTY,
+    dimensions: Iterable[str] = DEFAULT_DIMENSIONS,
+    horizons: Iterable[int] = DEFAULT_HORIZONS,
+) -> DataFrame:
+    """``predict_job`` with parameters fitted to each client's own country.
+
+    All clients of the ``model_days`` days before the run date are fitted, once together and
+    once for each country with more than ``minimum`` of them.  Clients of other countries are
+    scored with the common parameters, and so are those of a country whose clients have no best
+    fit (all may have used it once, say), which is logged.  A client's country is that of its
+    first day; countries are compared exactly, and null is one of them.
+
+    All parameters are saved under the run date in ``param_root``, with ``country``,
+    ``own_parameters`` (false for the common set) and ``n_users``.  Returns the scores read back,
+    where ``own_parameters`` tells whose were used.
+    """
+    day, dims, horizons = to_date(run_date), list(dict.fromkeys([*dimensions, "country"])), tuple(horizons)
+    activity.validate()
+    windows = Windows(day, model_days, 0)
+    rows = activity.extract(spark, windows.model_start, windows.holdout_start, None, ["country"])
+    hist = reliable_checkpoint(rfn_table(rows, windows, ["country"], with_holdout=False).groupBy("country", *HIST_KEYS).agg(F.count("n").alias("n_custs")))
+    check_population(hist, 0, "n_custs")
+    large = hist.groupBy("country").agg(F.sum("n_custs").alias("clients")).where(F.col("clients") > minimum).select(F.col("country").alias("of"))
+    own = hist.join(large, F.col("country").eqNullSafe(F.col("of")), "left_semi").withColumn("own_parameters", F.lit(True))
+    common = hist.groupBy(*HIST_KEYS).agg(F.sum("n_custs").alias("n_custs")).select(
+        F.lit(None).cast("string").alias("country"), *HIST_KEYS, "n_custs", F.lit(False).alias("own_parameters")
+    )
+    fits = fit_histograms(own.unionByName(common), ["country", "own_parameters"], penalty)
+    # The common set comes first and must have converged.
+    fits = converged([fit for fit in fits if not fit["own_parameters"]]) + [fit for fit in fits if fit["own_parameters"]]
+    for fit in fits:
+        if not fit["converged"]:
+            log.warning("clients of %s get the common parameters: their fit did not reach a minimum", fit["country"])
+    fits = [fit for fit in fits if fit["converged"]]
+    saved = [tuple(fit[c] for c in (*PARAM_NAMES, "country", "own_parameters", "n_users")) for fit in fits]
+    schema = ", ".join(f"{c} double" for c in PARAM_NAMES) + ", country string, own_parameters boolean, n_users bigint"
+    write_params(spark.createDataFrame(saved, schema), param_root, day)
+
+    own = [fit["country"] for fit in fits[1:]]
+    numbers = spark.createDataFrame(pa.table({"of": pa.array(own, pa.string()), "number": pa.array(range(1, len(fits)), pa.int32())}))
+    clients = client_summary(spark, day, activity, model_days, None, dims)
+    clients = clients.join(numbers, F.col("country").eqNullSafe(F.col("of")), "left").drop("of").withColumn("number", F.coalesce("number", F.lit(0)))
+    scored = score_by_set(clients, "number", {i: ModelParams.of(fit) for i, fit in enumerate(fits)}, horizons, window_days=model_days)
+    scored = scored.select(*PREDICTION_KEYS, *dims, (F.col("number") > 0).alias("own_parameters"), *score_names(horizons))
+    write_predictions(scored, pred_root, day)
+    return read_predictions(spark, pred_root, day, scored.schema).select(*scored.columns)
+
+
 def score_client_days(
     client_days: DataFrame,
     run_date,

@@ -15,13 +15,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisit.functions.dates import Windows
+from revisit.functions.dates import Windows, parse_compact_day
 from revisit.functions.model import ModelParams
 from revisit.operators import fitting, periods, quality, reports, retention, scoring, summary
 from revisit.operators.merge import merge_in_batches
 from revisit.plans import jobs
 from revisit.sources import activity as act
-from revisit.sources import store
+from revisit.sources import erasure, store
 from revisit.sources.session import scratch_root
 
 # Fixed parameters used by the scoring examples (a typical desktop population).
@@ -392,6 +392,29 @@ def predict_backfill(spark, tables_dir):
     )
 
 
+def predict_by_country(spark, tables_dir):
+    """Nightly scoring for 2026-02-28 with parameters fitted to each country of more than 30 clients."""
+    roots = [scratch_root(spark, name) for name in ("params", "predictions")]
+    return jobs.predict_by_country(spark, PREDICT_RUN_DATE, *roots, catalog_input(tables_dir), minimum=30)
+
+
+def erase_clients(spark, tables_dir):
+    """Deletion requests carried out on a store of the activity and on that of a week's scores.
+
+    The requests stand in for real ones: all clients whose id has an MD5 sum that begins with 0.
+    """
+    raw, root = table(spark, tables_dir, "clients_daily"), scratch_root(spark, "stores")
+    erasure.write_days(raw.withColumn("day", parse_compact_day(F.col("submission_date_s3"))), f"{root}/activity", "day")
+    params = table(spark, tables_dir, "model_params")
+    jobs.predict_backfill(spark, dt.date(2026, 2, 22), PREDICT_RUN_DATE, params, f"{root}/predictions", catalog_input(tables_dir))
+    requests = raw.where(F.md5("client_id").startswith("0"))
+    records = (
+        erasure.erase_clients(spark, f"{root}/activity", requests, "day", "submission_date_s3").withColumn("store", F.lit("activity")),
+        erasure.erase_clients(spark, f"{root}/predictions", requests, store.DATE_COLUMN, subfolders=["sample_id"]).withColumn("store", F.lit("predictions")),
+    )
+    return records[0].unionByName(records[1]).select("store", "day", "n_before", "n_erased", "n_clients")
+
+
 def asof_arrival_scores(spark, tables_dir):
     """Scores for 2026-02-28 from the warehouse rows that had arrived by 2026-03-01 06:00."""
     cutoff = dt.datetime(2026, 3, 1, 6, 0)
@@ -467,6 +490,14 @@ def expected_daily_active_forecast(spark, tables_dir):
     return reports.expected_daily_active_forecast(_activity(spark, tables_dir, w), w, params, 28)
 
 
+def total_active_forecast(spark, tables_dir):
+    """Clients active daily and monthly over the 28 days after 2026-02-14, newcomers included: forecast and outcome."""
+    params, w = _params_as_of(spark, tables_dir, EVALUATION_RUN_DATE), Windows.ending_on(EVALUATION_RUN_DATE, 120, 28)
+    first = w.model_start - dt.timedelta(days=28)
+    activity = act.scan_compact_dates(table(spark, tables_dir, "clients_daily"), first, w.extract_end, None, ())
+    return reports.total_active_forecast(activity, w, params, 28)
+
+
 def _predictions(spark, tables_dir, run_date=PREDICT_RUN_DATE) -> DataFrame:
     return jobs.predictions(spark, run_date, table(spark, tables_dir, "model_params"), catalog_input(tables_dir))
 

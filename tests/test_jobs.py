@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revisit.plans import jobs, standard
-from revisit.sources.store import PARAM_SCHEMA
+from revisit.sources.store import PARAM_SCHEMA, params_frame
 
 
 def test_a_run_without_clients_reads_back_no_rows(spark, workdir, data_root):
@@ -61,3 +61,23 @@ def test_parameter_sets_are_judged_like_the_evaluation(spark, data_root):
     assert rows[-1].predicted_days == pytest.approx(summary.predicted_total, rel=1e-9) and rows[-1].mae == pytest.approx(summary.mae, rel=1e-9)
     assert {(r.n_clients, r.actual_days) for r in rows} == {(summary.n_clients, summary.actual_total)}
     assert max(r.submission_date_s3 for r in rows) <= standard.EVALUATION_RUN_DATE and all(0 <= r.brier <= 1 for r in rows)
+
+
+def test_scores_by_country_use_the_fit_of_the_country(spark, workdir, data_root):
+    source, day = standard.catalog_input(f"{data_root}/sf0.01"), standard.PREDICT_RUN_DATE
+    rows = jobs.predict_by_country(spark, day, f"{workdir}/params", f"{workdir}/scores", source, minimum=30).cache()
+    saved = {r.country if r.own_parameters else "common": r for r in spark.read.parquet(f"{workdir}/params").collect()}
+    assert {r.country for r in rows.where("own_parameters").collect()} == set(saved) - {"common"} and len(saved) > 2
+    assert all(r.n_users > 30 for r in saved.values())
+    single = jobs.fit_job(spark, day, f"{workdir}/one", source, **standard.WHOLE_POPULATION).first()
+    assert saved["common"].alpha == pytest.approx(single.alpha, rel=1e-4) and saved["common"].n_users == single.n_users
+
+    key, scores = ("client_id", "sample_id"), ("prob_active", "prob_mau", "prob_daily_leave", "e_total_days_in_next_28_days")
+    for name, part in (("common", rows.where("not own_parameters")), ("US", rows.where("own_parameters and country = 'US'"))):
+        params = params_frame(spark, saved[name], day)
+        plain = {tuple(r[c] for c in key): r for r in jobs.predictions(spark, day, params, source).collect()}
+        assert len(plain) == rows.count()
+        for row in part.collect():
+            other = plain[tuple(row[c] for c in key)]
+            assert [row[c] for c in scores] == pytest.approx([other[c] for c in scores], rel=1e-7, abs=1e-12)
+            assert (row.country, row.recency, row.min_day) == (other.country, other.recency, other.min_day)
