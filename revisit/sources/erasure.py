@@ -23,6 +23,9 @@ from revisit.sources.store import is_complete
 #: Days that are replaced at the same time.
 PARALLEL_DAYS = 4
 
+#: Hash values that ids are told apart by before they are compared: at most so many numbers are broadcast.
+SLOTS = 1 << 22
+
 #: The folder of rows whose day is null.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -43,6 +46,17 @@ def _overwrite(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     rows.write.partitionBy(*folders).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
+def _candidates(rows: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows that may be of an ``asked`` client, all others), told apart by a hash of the id.
+
+    Only the first, few where few clients are asked for, need a join by id, which may shuffle them.
+    """
+    slot = F.pmod(F.xxhash64("client_id"), F.lit(SLOTS))
+    slots = F.broadcast(asked.select(slot.alias("slot")).distinct())
+    same = slot == slots["slot"]
+    return rows.join(slots, same, "left_semi"), rows.join(slots, same, "left_anti")
+
+
 def finish_erasure(spark: SparkSession, root: str, day_col: str, subfolders: Sequence[str] = ()) -> DataFrame | None:
     """Replace the days put aside below ``root``, and return their record; None if there are none."""
     kept, listed = f"{root}/_pending/kept", f"{root}/_pending/record"
@@ -58,7 +72,8 @@ def finish_erasure(spark: SparkSession, root: str, day_col: str, subfolders: Seq
     def replace(day) -> None:
         path = f"{root}/{day_col}={NULL_FOLDER if day is None else day.isoformat()}"
         of_day = rows.where(F.col(day_col).eqNullSafe(F.lit(day).cast("date"))).drop(day_col)
-        _overwrite(of_day.hint("rebalance", *subfolders), path, subfolders)
+        # Without subfolders, the files put aside are written again as they are read.
+        _overwrite(of_day.hint("rebalance", *subfolders) if subfolders else of_day, path, subfolders)
 
     with ThreadPoolExecutor(PARALLEL_DAYS) as pool:
         list(pool.map(replace, days))
@@ -83,9 +98,10 @@ def erase_clients(
     earlier = finish_erasure(spark, root, day_col, subfolders)
     rows = _stored_rows(spark, root, day_col, subfolders)
     asked = reliable_checkpoint(requests.select("client_id").where("client_id is not null").distinct())
-    marked = rows.join(asked.select("client_id", F.lit(True).alias("asked")), "client_id", "left")
     label = F.col(label_col or day_col).cast("string").alias("day")
-    record = marked.groupBy(F.col(day_col).alias("folder"), label).agg(
+    maybe, others = _candidates(rows.select("client_id", F.col(day_col).alias("folder"), label), asked)
+    marked = maybe.join(asked.withColumn("asked", F.lit(True)), "client_id", "left").unionByName(others.withColumn("asked", F.lit(None).cast("boolean")))
+    record = marked.groupBy("folder", "day").agg(
         F.count(F.lit(1)).alias("n_before"),
         F.count_if("asked").alias("n_erased"),
         F.count_distinct(F.when(F.col("asked"), F.col("client_id"))).alias("n_clients"),
@@ -95,12 +111,15 @@ def erase_clients(
     if days:
         touched = F.col(day_col).isin([d for d in days if d is not None])
         touched = touched | F.col(day_col).isNull() if None in days else touched
-        kept = rows.where(touched).join(asked, "client_id", "left_anti").select(rows.columns)
-        _overwrite(kept.hint("rebalance", day_col), f"{root}/_pending/kept", [day_col])
+        maybe, others = _candidates(rows.where(touched), asked)
+        # The others are read day by day, as they are stored, and need no shuffle.
+        kept = others.unionByName(maybe.join(asked, "client_id", "left_anti").hint("rebalance", day_col))
+        _overwrite(kept, f"{root}/_pending/kept", [day_col])
         # The store alone may not tell its columns while a run replaces its only day.
         _overwrite(record.withColumn("schema", F.lit(rows.schema.json())), f"{root}/_pending/record")
         finish_erasure(spark, root, day_col, subfolders)
-        if not spark.read.schema(rows.schema).parquet(root).join(asked, "client_id", "left_semi").isEmpty():
+        maybe, _ = _candidates(spark.read.schema(rows.schema).parquet(root).select("client_id"), asked)
+        if not maybe.join(asked, "client_id", "left_semi").isEmpty():
             raise RuntimeError(f"{root} still holds clients that were to be erased")
     record = record if earlier is None else earlier.unionByName(record)
     return record.drop("folder")

@@ -80,3 +80,27 @@ def test_a_stopped_run_is_finished_by_the_next(spark, workdir, requests, monkeyp
     else:
         assert erasure.erase_clients(spark, root, requests, "day").count() == 3
     assert _stored(spark, root) == sorted(map(repr, spark.createDataFrame([r for r in rows if r[0] != "gone"], SCHEMA).collect()))
+
+
+def test_rows_that_stay_are_not_shuffled(spark, workdir, requests, monkeypatch):
+    root, overwrite, plans = f"{workdir}/store", erasure._overwrite, {}
+    erasure.write_days(spark.createDataFrame(ROWS, SCHEMA), root, "day")
+
+    def keep_plan(rows, path, folders=()):
+        plans[path.removeprefix(root)] = plans.get(path.removeprefix(root)) or rows._jdf.queryExecution().optimizedPlan().toString()
+        overwrite(rows, path, folders)
+
+    monkeypatch.setattr(erasure, "_overwrite", keep_plan)
+    assert erasure.erase_clients(spark, root, requests, "day").count() == 3
+    assert "Rebalance" not in plans["/day=2026-01-01"]
+    # Of the rows put aside, only those that share a hash with a requested id are dealt out anew.
+    assert plans["/_pending/kept"].startswith("Union")
+    assert _stored(spark, root) == _left(spark)
+
+
+def test_ids_that_share_a_hash_are_told_apart(spark, workdir, requests, monkeypatch):
+    monkeypatch.setattr(erasure, "SLOTS", 1)
+    root = f"{workdir}/store"
+    erasure.write_days(spark.createDataFrame(ROWS, SCHEMA), root, "day")
+    assert erasure.erase_clients(spark, root, requests, "day").count() == 3
+    assert _stored(spark, root) == _left(spark)
