@@ -74,6 +74,18 @@ def test_clean_client_days_merges_repeats(spark):
     assert set(days) == {(GOOD, D(2026, 1, 5)), (GOOD, D(2026, 1, 6)), (OTHER, D(2026, 1, 8))}
 
 
+def _before_shuffle(rows):
+    """The plan of what each task does with its input split."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" in plan
+    return plan.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_clean_client_days_sorts_no_whole_input_split(spark):
+    below = _before_shuffle(quality.clean_client_days(spark.createDataFrame(RAW, CATALOG_SCHEMA)))
+    assert "Aggregate" not in below and "Sort" not in below
+
+
 def test_write_client_days_replaces_only_present_days(spark, workdir):
     path = os.path.join(workdir, "days")
     first = quality.clean_client_days(spark.createDataFrame(RAW, CATALOG_SCHEMA))
