@@ -95,6 +95,20 @@ def test_write_client_days_replaces_only_present_days(spark, workdir):
     assert back == {D(2026, 1, 5): 9, D(2026, 1, 6): 1}
 
 
+def test_curation_sorts_no_whole_input_split(spark, workdir, monkeypatch):
+    written, write = {}, quality.write_client_days
+
+    def keep_plan(rows, path, *args):
+        written[os.path.basename(path)] = _before_shuffle(rows.hint("rebalance", args[1] if len(args) > 1 else "submission_date"))
+        write(rows, path, *args)
+
+    monkeypatch.setattr(quality, "write_client_days", keep_plan)
+    quality.curate_activity(spark.createDataFrame(RAW, CATALOG_SCHEMA), workdir)
+    assert set(written) == {"quarantine", "client_days"}
+    assert not [name for name, below in written.items() if "Aggregate" in below or "Sort" in below]
+    assert spark.read.parquet(f"{workdir}/quarantine").count() == 7
+
+
 def test_curation_keeps_every_row_and_replaces_only_the_given_days(spark, workdir):
     raw = spark.createDataFrame(RAW, CATALOG_SCHEMA)
     quality.curate_activity(raw, workdir, population=None)
