@@ -95,6 +95,23 @@ def test_write_client_days_replaces_only_present_days(spark, workdir):
     assert back == {D(2026, 1, 5): 9, D(2026, 1, 6): 1}
 
 
+def test_large_day_is_written_by_several_small_tasks(spark, workdir):
+    # Made-up ids that hardly compress: about 20 MB of one day, less than Spark's usual size of a shuffle partition.
+    rows = spark.range(0, 500_000, 1, 8).select(F.sha2(F.col("id").cast("string"), 256).alias("client_id"), F.lit(D(2026, 1, 5)).alias("submission_date"))
+    settings = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        quality.write_client_days(rows, workdir)
+        assert {key: spark.conf.get(key) for key in settings} == settings
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    written = spark.read.parquet(workdir)
+    assert written.count() == 500_000
+    assert len(written.inputFiles()) > 1
+
+
 def test_curation_sorts_no_whole_input_split(spark, workdir, monkeypatch):
     written, write = {}, quality.write_client_days
 
